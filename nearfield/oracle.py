@@ -1,0 +1,9 @@
+"""Independent DuckDB SQL stating what each query returns.
+
+The SQL reads the raw tables as views named after them and computes each
+result by brute force (no grid: pairs come from a plain distance predicate),
+so it checks the Spark plans rather than repeating them. Parameterised
+queries use the catalog's default parameters.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
