@@ -1,9 +1,524 @@
 """Independent DuckDB SQL stating what each query returns.
 
 The SQL reads the raw tables as views named after them and computes each
-result by brute force (no grid: pairs come from a plain distance predicate),
-so it checks the Spark plans rather than repeating them. Parameterised
-queries use the catalog's default parameters.
+result the plain way: pairs come from a distance predicate over all point
+pairs (no grid), survivors from ``row_number`` windows, sets from
+``list(DISTINCT ...)``. It therefore checks the Spark plans instead of
+repeating them. Parameterised queries use the catalog's default parameters.
+Rounding half up is written ``floor(x * 10^p + 0.5) / 10^p`` on both sides.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+# Valid point: easting in [100000, 900000], northing in [4500000, 9500000].
+_VALID_PT = "latitud BETWEEN 100000 AND 900000 AND longitud BETWEEN 4500000 AND 9500000"
+_OOR = (
+    "((latitud IS NOT NULL AND NOT (latitud BETWEEN 100000 AND 900000))"
+    " OR (longitud IS NOT NULL AND NOT (longitud BETWEEN 4500000 AND 9500000)))"
+)
+_LATE = (
+    "epoch(landed_at) >= ((load_date - DATE '1970-01-01') + 1) * 86400 + 6 * 3600"
+)
+
+VALID = f"valid AS (SELECT * FROM geo_records WHERE ID IS NOT NULL AND {_VALID_PT})"
+CLEAN = """clean AS (
+  SELECT ID, comuna, latitud AS east, longitud AS north FROM (
+    SELECT *, row_number() OVER (PARTITION BY ID ORDER BY load_date, landed_at,
+           comuna IS NULL, comuna, latitud, longitud) AS rn FROM valid) WHERE rn = 1)"""
+SETS = """sets AS (
+  SELECT ID, list_sort(list(DISTINCT event)) AS events FROM label_records
+  WHERE ID IS NOT NULL AND event IS NOT NULL GROUP BY ID)"""
+POINTS = """points AS (
+  SELECT c.ID, c.comuna, c.east, c.north, s.events FROM clean c JOIN sets s ON c.ID = s.ID)"""
+PAIRS = """pairs AS (
+  SELECT a.ID AS customer_id, a.east AS east_m, a.north AS north_m, a.comuna,
+         a.events AS customer_events, b.ID AS nearby_customer_id, b.events AS nearby_events,
+         sqrt((a.east - b.east) * (a.east - b.east) + (a.north - b.north) * (a.north - b.north))
+           AS distance_m,
+         b.comuna AS nearby_comuna
+  FROM points a JOIN points b ON a.ID < b.ID
+   AND (a.east - b.east) * (a.east - b.east) + (a.north - b.north) * (a.north - b.north) <= 2500)"""
+BOTH = """both_ways AS (
+  SELECT customer_id AS me, comuna AS my_comuna, customer_events AS my_events,
+         nearby_customer_id AS other, nearby_events AS other_events, distance_m FROM pairs
+  UNION ALL
+  SELECT nearby_customer_id, nearby_comuna, nearby_events, customer_id, customer_events,
+         distance_m FROM pairs)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+CORE = _with(VALID, CLEAN, SETS, POINTS, PAIRS)
+CORE_BOTH = _with(VALID, CLEAN, SETS, POINTS, PAIRS, BOTH)
+
+RUN_DATE = "DATE '2025-03-30'"
+
+
+def _r(expr: str, places: int) -> str:
+    scale = 10**places
+    return f"floor(({expr}) * {scale} + 0.5) / {scale}"
+
+
+NEIGHBOR_SUMMARY_SQL = CORE + f"""
+, per AS (SELECT customer_id, any_value(comuna) AS comuna, any_value(customer_events) AS events,
+         count(*) AS n, avg(distance_m) AS a, min(distance_m) AS m FROM pairs GROUP BY customer_id)
+SELECT customer_id, comuna, CAST(unnest(events) AS INTEGER) AS event_type, n AS nearby_count,
+       {_r('a', 2)} AS avg_distance_m, {_r('m', 2)} AS min_distance_m,
+       {RUN_DATE} AS processing_date, CAST(date_trunc('week', {RUN_DATE}) AS DATE) AS week_start
+FROM per"""
+
+PAIR_FEATURES_SQL = CORE + f"""
+SELECT customer_id, east_m, north_m, comuna, customer_events, nearby_customer_id, nearby_events,
+       distance_m, {RUN_DATE} AS processing_date,
+       CAST(date_trunc('week', {RUN_DATE}) AS DATE) AS week_start
+FROM pairs"""
+
+DAILY = f"""dvalid AS (SELECT * FROM geo_records WHERE ID IS NOT NULL AND {_VALID_PT}),
+dclean AS (SELECT load_date, ID, comuna, latitud AS east, longitud AS north FROM (
+  SELECT *, row_number() OVER (PARTITION BY load_date, ID ORDER BY landed_at, comuna IS NULL,
+         comuna, latitud, longitud) AS rn FROM dvalid) WHERE rn = 1),
+dsets AS (SELECT load_date, ID, list_sort(list(DISTINCT event)) AS events FROM label_records
+  WHERE ID IS NOT NULL AND event IS NOT NULL GROUP BY load_date, ID),
+dpoints AS (SELECT c.*, s.events FROM dclean c JOIN dsets s ON c.load_date = s.load_date AND c.ID = s.ID),
+dpairs AS (SELECT a.load_date, a.ID AS customer_id, a.comuna, a.events,
+  sqrt((a.east - b.east) * (a.east - b.east) + (a.north - b.north) * (a.north - b.north)) AS d
+  FROM dpoints a JOIN dpoints b ON a.load_date = b.load_date AND a.ID < b.ID
+   AND (a.east - b.east) * (a.east - b.east) + (a.north - b.north) * (a.north - b.north) <= 2500),
+dper AS (SELECT load_date, customer_id, any_value(comuna) AS comuna, any_value(events) AS events,
+  count(*) AS n, avg(d) AS a, min(d) AS m, max(d) AS x FROM dpairs GROUP BY load_date, customer_id)"""
+
+BACKFILL_SQL = "WITH " + DAILY + f"""
+SELECT customer_id, comuna, CAST(unnest(events) AS INTEGER) AS event_type, n AS nearby_count,
+       {_r('a', 2)} AS avg_distance_m, {_r('m', 2)} AS min_distance_m,
+       load_date AS processing_date, CAST(date_trunc('week', load_date) AS DATE) AS week_start
+FROM dper WHERE load_date BETWEEN DATE '2025-03-03' AND DATE '2025-03-30'"""
+
+WEEKLY_UPSERT_SQL = "WITH " + DAILY + f""",
+upd AS (
+  SELECT customer_id, comuna, CAST(unnest(events) AS INTEGER) AS event_type, n AS nearby_count,
+         {_r('a', 2)} AS avg_distance_m, {_r('m', 2)} AS min_distance_m, {_r('x', 2)} AS max_distance_m,
+         load_date AS processing_date, CAST(date_trunc('week', load_date) AS DATE) AS week_start
+  FROM dper WHERE load_date = DATE '2025-03-03')
+SELECT h.* FROM summary_history h
+WHERE NOT EXISTS (SELECT 1 FROM upd u WHERE u.customer_id = h.customer_id
+  AND u.event_type = h.event_type AND u.processing_date = h.processing_date)
+UNION ALL
+SELECT customer_id, comuna, event_type, nearby_count, avg_distance_m, min_distance_m,
+       max_distance_m, processing_date, week_start FROM upd"""
+
+ORACLE_SQL: dict[str, str] = {
+    "summary_null_audit": """
+SELECT count(*) FILTER (WHERE customer_id IS NULL) AS null_customer_id,
+       count(*) FILTER (WHERE comuna IS NULL) AS null_comuna,
+       count(*) FILTER (WHERE event_type IS NULL) AS null_event_type
+FROM summary_history""",
+    "summary_duplicate_audit": """
+SELECT customer_id, event_type, count(*) AS occurrences FROM summary_history
+GROUP BY customer_id, event_type HAVING count(*) > 1
+ORDER BY occurrences DESC, customer_id, event_type LIMIT 20""",
+    "commune_bbox": """
+SELECT comuna,
+       min(CASE WHEN NOT isnan(latitud) THEN latitud END) AS min_lat,
+       max(CASE WHEN NOT isnan(latitud) THEN latitud END) AS max_lat,
+       min(CASE WHEN NOT isnan(longitud) THEN longitud END) AS min_lon,
+       max(CASE WHEN NOT isnan(longitud) THEN longitud END) AS max_lon
+FROM geo_records GROUP BY comuna""",
+    "bbox_outliers": """
+SELECT g.ID AS customer_id, g.latitud, g.longitud, g.comuna,
+       b.min_east, b.max_east, b.min_north, b.max_north
+FROM geo_records g JOIN commune_boxes b ON g.comuna = b.comuna
+WHERE (NOT isnan(g.latitud) AND (g.latitud < b.min_east OR g.latitud > b.max_east))
+   OR (NOT isnan(g.longitud) AND (g.longitud < b.min_north OR g.longitud > b.max_north))""",
+    "commune_event_counts": """
+WITH c AS (SELECT g.comuna, count(*) AS n FROM label_records l JOIN geo_records g ON l.ID = g.ID
+           WHERE l.event = 2 GROUP BY g.comuna)
+SELECT comuna, n AS total_type2_events, CAST(sum(n) OVER () AS BIGINT) AS national_total FROM c""",
+    "top_communes": f"""
+WITH c AS (SELECT g.comuna, count(*) AS n FROM label_records l JOIN geo_records g ON l.ID = g.ID
+           WHERE l.event = 2 GROUP BY g.comuna),
+t AS (SELECT comuna, n, sum(n) OVER () AS tot FROM c)
+SELECT comuna, n AS total_type2_events,
+       CAST(dense_rank() OVER (ORDER BY n DESC) AS INTEGER) AS national_rank,
+       {_r('100.0 * n / tot', 4)} AS pct_of_national_total
+FROM t ORDER BY n DESC, comuna NULLS LAST LIMIT 20""",
+    "top_communes_rank": f"""
+WITH c AS (SELECT g.comuna, count(*) AS n FROM label_records l JOIN geo_records g ON l.ID = g.ID
+           WHERE l.event = 2 GROUP BY g.comuna),
+t AS (SELECT comuna, n, sum(n) OVER () AS tot, rank() OVER (ORDER BY n DESC) AS r FROM c)
+SELECT comuna, n AS total_type2_events, CAST(r AS INTEGER) AS national_rank,
+       {_r('100.0 * n / tot', 4)} AS pct_of_national_total
+FROM t WHERE r <= 20""",
+    "commune_geo_stats": """
+WITH j AS (SELECT g.comuna,
+                  CASE WHEN NOT isnan(g.latitud) THEN g.latitud END AS x,
+                  CASE WHEN NOT isnan(g.longitud) THEN g.longitud END AS y
+           FROM label_records l JOIN geo_records g ON l.ID = g.ID WHERE l.event = 1)
+SELECT comuna, avg(x) AS avg_lat, max(x) AS max_lat, min(x) AS min_lat,
+       avg(y) AS avg_lon, max(y) AS max_lon, min(y) AS min_lon,
+       count(*) AS event_count, max(x) - min(x) AS lat_range
+FROM j GROUP BY comuna""",
+    "commune_deviation": f"""
+WITH j AS (SELECT g.comuna,
+                  CASE WHEN NOT isnan(g.latitud) THEN g.latitud END AS x,
+                  CASE WHEN NOT isnan(g.longitud) THEN g.longitud END AS y
+           FROM label_records l JOIN geo_records g ON l.ID = g.ID WHERE l.event = 1),
+s AS (SELECT comuna, avg(x) AS avg_lat, max(x) AS max_lat, min(x) AS min_lat,
+       avg(y) AS avg_lon, max(y) AS max_lon, min(y) AS min_lon,
+       count(*) AS event_count, max(x) - min(x) AS lat_range FROM j GROUP BY comuna),
+n AS (SELECT *, avg(avg_lat) OVER () AS national_avg_lat FROM s)
+SELECT *, {_r('100.0 * abs(avg_lat - national_avg_lat) / national_avg_lat', 2)} AS deviation_pct
+FROM n WHERE abs(avg_lat - national_avg_lat) / national_avg_lat > 0.10
+ORDER BY deviation_pct DESC""",
+    "commune_event_ratio": f"""
+WITH c AS (SELECT comuna, count(*) FILTER (WHERE event_type = 1) AS type1_count,
+                  count(*) FILTER (WHERE event_type = 2) AS type2_count
+           FROM summary_history GROUP BY comuna)
+SELECT comuna, type1_count, type2_count,
+       CASE WHEN type1_count > 0 THEN {_r('type2_count / type1_count', 4)} END AS type2_type1_ratio
+FROM c ORDER BY type2_type1_ratio DESC NULLS LAST""",
+    "bounds_filter": f"SELECT * FROM geo_records WHERE {_VALID_PT}",
+    "clean_geo": _with(VALID, CLEAN) + "SELECT * FROM clean",
+    "clean_geo_latest": _with(VALID)
+    + """
+SELECT ID, comuna, latitud AS east, longitud AS north FROM (
+  SELECT *, row_number() OVER (PARTITION BY ID ORDER BY load_date DESC, landed_at DESC,
+         comuna IS NULL, comuna, latitud, longitud) AS rn FROM valid) WHERE rn = 1""",
+    "clean_geo_most_frequent": _with(VALID)
+    + """
+, f AS (SELECT ID, comuna, latitud, longitud, count(*) AS frequency,
+               min((load_date, landed_at, comuna IS NULL, comuna, latitud, longitud)) AS first_seen
+        FROM valid GROUP BY ID, comuna, latitud, longitud)
+SELECT ID, comuna, latitud AS east, longitud AS north, frequency FROM (
+  SELECT *, row_number() OVER (PARTITION BY ID ORDER BY frequency DESC, first_seen) AS rn FROM f)
+WHERE rn = 1""",
+    "label_sets": _with(SETS) + "SELECT * FROM sets",
+    "label_counts": """
+SELECT ID, event, count(*) AS label_rows FROM label_records WHERE ID IS NOT NULL GROUP BY ID, event""",
+    "cleaning_ledger": f"""
+WITH g AS (SELECT count(*) AS rows_in,
+                  count(*) FILTER (WHERE NOT coalesce({_VALID_PT}, false)) AS dropped_bounds,
+                  count(*) FILTER (WHERE coalesce({_VALID_PT}, false) AND ID IS NULL) AS dropped_null_key,
+                  count(DISTINCT ID) FILTER (WHERE coalesce({_VALID_PT}, false)) AS rows_out
+           FROM geo_records),
+l AS (SELECT count(*) AS rows_in,
+             count(*) FILTER (WHERE ID IS NULL OR event IS NULL) AS dropped_null_key,
+             count(DISTINCT ID) FILTER (WHERE ID IS NOT NULL AND event IS NOT NULL) AS rows_out
+      FROM label_records)
+SELECT 'geo_records' AS table_name, rows_in, dropped_bounds, dropped_null_key,
+       rows_in - dropped_bounds - dropped_null_key - rows_out AS dropped_duplicate, rows_out FROM g
+UNION ALL
+SELECT 'label_records', rows_in, 0, dropped_null_key, rows_in - dropped_null_key - rows_out,
+       rows_out FROM l""",
+    "commune_lookup": _with(VALID, CLEAN)
+    + """
+, busiest AS (SELECT comuna FROM geo_records WHERE comuna IS NOT NULL GROUP BY comuna
+              ORDER BY count(*) DESC, comuna LIMIT 1)
+SELECT c.ID, c.comuna, c.east, c.north FROM clean c JOIN busiest b ON c.comuna = b.comuna
+ORDER BY c.ID LIMIT 10""",
+    "orphan_labels": _with(VALID, CLEAN)
+    + """
+SELECT l.ID, count(*) AS label_rows,
+       EXISTS (SELECT 1 FROM geo_records g WHERE g.ID = l.ID) AS has_raw_location
+FROM label_records l WHERE l.ID IS NOT NULL AND l.ID NOT IN (SELECT ID FROM clean)
+GROUP BY l.ID""",
+    "position_conflicts": _with(VALID)
+    + """
+, pos AS (SELECT ID, latitud AS x, longitud AS y, count(*) AS n FROM valid GROUP BY ID, latitud, longitud),
+per AS (SELECT ID, sum(n) AS valid_rows, count(*) AS positions FROM pos GROUP BY ID HAVING count(*) >= 2),
+spread AS (SELECT a.ID, max(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) AS max_spread_m
+           FROM pos a JOIN pos b ON a.ID = b.ID GROUP BY a.ID),
+sd AS (SELECT ID, max(k) > 1 AS same_day FROM (
+         SELECT ID, load_date, count(DISTINCT (latitud, longitud)) AS k FROM valid GROUP BY ID, load_date)
+       GROUP BY ID)
+SELECT per.ID, CAST(valid_rows AS BIGINT) AS valid_rows, positions, max_spread_m, same_day
+FROM per JOIN spread USING (ID) JOIN sd USING (ID)""",
+    "proximity_job": NEIGHBOR_SUMMARY_SQL,
+    "neighbor_summary": NEIGHBOR_SUMMARY_SQL,
+    "daily_staging_job": f"""
+SELECT load_date, ID, comuna, latitud AS east, longitud AS north FROM (
+  SELECT *, row_number() OVER (PARTITION BY load_date, ID ORDER BY landed_at, comuna IS NULL,
+         comuna, latitud, longitud) AS rn
+  FROM geo_records WHERE ID IS NOT NULL AND {_VALID_PT}
+    AND load_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-30') WHERE rn = 1""",
+    "backfill_job": BACKFILL_SQL,
+    "weekly_upsert_job": WEEKLY_UPSERT_SQL,
+    "late_arrival_check": """
+WITH span AS (SELECT min(load_date) AS lo, max(load_date) AS hi FROM landings),
+cal AS (SELECT s.source, CAST(d AS DATE) AS load_date
+        FROM (SELECT DISTINCT source FROM landings) s, span,
+             generate_series(span.lo, span.hi, INTERVAL 1 DAY) AS t(d)),
+per AS (SELECT source, load_date, min(landed_at) AS first_landed_at, count(*) AS file_count
+        FROM landings GROUP BY source, load_date)
+SELECT c.source, c.load_date, p.first_landed_at, coalesce(p.file_count, 0) AS file_count,
+       CASE WHEN p.first_landed_at IS NULL THEN 'missing'
+            WHEN epoch(p.first_landed_at) < ((c.load_date - DATE '1970-01-01') + 1) * 86400 + 6 * 3600
+            THEN 'on_time' ELSE 'late' END AS status
+FROM cal c LEFT JOIN per p ON c.source = p.source AND c.load_date = p.load_date""",
+    "curated_summary_job": """
+SELECT comuna, event_type, count(DISTINCT customer_id) AS customer_count,
+       CAST(sum(nearby_count) AS BIGINT) AS proximity_events
+FROM summary_history WHERE processing_date >= DATE '2025-02-17'
+GROUP BY comuna, event_type ORDER BY proximity_events DESC, comuna NULLS LAST, event_type""",
+    "weekly_history_read": """
+SELECT *, strftime(processing_date, '%G-W%V') AS iso_week FROM summary_history
+WHERE strftime(processing_date, '%G-W%V') = '2025-W08'""",
+    "snapshot_as_of": """
+SELECT * FROM summary_history WHERE processing_date =
+  (SELECT max(processing_date) FROM summary_history WHERE processing_date <= DATE '2025-02-23')""",
+    "surplus_rows": """
+SELECT 'geo_records' AS table_name, count(*) AS total_rows,
+       count(DISTINCT ID) + max(CASE WHEN ID IS NULL THEN 1 ELSE 0 END) AS distinct_ids,
+       count(*) - count(DISTINCT ID) - max(CASE WHEN ID IS NULL THEN 1 ELSE 0 END) AS surplus_rows
+FROM geo_records
+UNION ALL
+SELECT 'label_records', count(*), count(DISTINCT ID) + max(CASE WHEN ID IS NULL THEN 1 ELSE 0 END),
+       count(*) - count(DISTINCT ID) - max(CASE WHEN ID IS NULL THEN 1 ELSE 0 END)
+FROM label_records""",
+    "null_counts": """
+SELECT 'geo_records' AS table_name, column_name, null_count FROM (
+  SELECT count(*) FILTER (WHERE ID IS NULL) AS "ID", count(*) FILTER (WHERE comuna IS NULL) AS comuna,
+         count(*) FILTER (WHERE latitud IS NULL) AS latitud, count(*) FILTER (WHERE longitud IS NULL) AS longitud,
+         count(*) FILTER (WHERE load_date IS NULL) AS load_date,
+         count(*) FILTER (WHERE landed_at IS NULL) AS landed_at, count(*) FILTER (WHERE file_id IS NULL) AS file_id
+  FROM geo_records) UNPIVOT (null_count FOR column_name IN ("ID", comuna, latitud, longitud, load_date, landed_at, file_id))
+UNION ALL
+SELECT 'label_records', column_name, null_count FROM (
+  SELECT count(*) FILTER (WHERE ID IS NULL) AS "ID", count(*) FILTER (WHERE event IS NULL) AS event,
+         count(*) FILTER (WHERE load_date IS NULL) AS load_date,
+         count(*) FILTER (WHERE landed_at IS NULL) AS landed_at, count(*) FILTER (WHERE file_id IS NULL) AS file_id
+  FROM label_records) UNPIVOT (null_count FOR column_name IN ("ID", event, load_date, landed_at, file_id))""",
+    "coordinate_extent": """
+SELECT min(CASE WHEN NOT isnan(latitud) THEN latitud END) AS lat_min,
+       max(CASE WHEN NOT isnan(latitud) THEN latitud END) AS lat_max,
+       min(CASE WHEN NOT isnan(longitud) THEN longitud END) AS lon_min,
+       max(CASE WHEN NOT isnan(longitud) THEN longitud END) AS lon_max
+FROM geo_records""",
+    "out_of_range_count": f"SELECT count(*) FILTER (WHERE {_OOR}) AS out_of_range FROM geo_records",
+    "event_distribution": "SELECT event, count(*) AS label_rows FROM label_records GROUP BY event",
+    "geo_profile": f"""
+SELECT count(*) AS total_rows,
+       count(*) - count(DISTINCT ID) - max(CASE WHEN ID IS NULL THEN 1 ELSE 0 END) AS surplus_rows,
+       count(*) FILTER (WHERE ID IS NULL) AS null_id, count(*) FILTER (WHERE comuna IS NULL) AS null_comuna,
+       count(*) FILTER (WHERE latitud IS NULL) AS null_latitud,
+       count(*) FILTER (WHERE longitud IS NULL) AS null_longitud,
+       min(CASE WHEN NOT isnan(latitud) THEN latitud END) AS lat_min,
+       max(CASE WHEN NOT isnan(latitud) THEN latitud END) AS lat_max,
+       min(CASE WHEN NOT isnan(longitud) THEN longitud END) AS lon_min,
+       max(CASE WHEN NOT isnan(longitud) THEN longitud END) AS lon_max,
+       count(*) FILTER (WHERE {_OOR}) AS out_of_range
+FROM geo_records""",
+    "label_profile": """
+SELECT count(*) AS total_rows,
+       count(*) - count(DISTINCT ID) - max(CASE WHEN ID IS NULL THEN 1 ELSE 0 END) AS surplus_rows,
+       count(*) FILTER (WHERE ID IS NULL) AS null_id, count(*) FILTER (WHERE event IS NULL) AS null_event,
+       count(*) FILTER (WHERE event = 1) AS type1_rows, count(*) FILTER (WHERE event = 2) AS type2_rows,
+       count(*) FILTER (WHERE event IS NOT NULL AND event NOT IN (1, 2)) AS other_rows
+FROM label_records""",
+    "numeric_summary": """
+SELECT 'latitud' AS column_name, count(x) AS value_count, min(x) AS min_value, max(x) AS max_value,
+       avg(x) AS mean_value, stddev_samp(x) AS stddev_value
+FROM (SELECT CASE WHEN NOT isnan(latitud) THEN latitud END AS x FROM geo_records)
+UNION ALL
+SELECT 'longitud', count(x), min(x), max(x), avg(x), stddev_samp(x)
+FROM (SELECT CASE WHEN NOT isnan(longitud) THEN longitud END AS x FROM geo_records)""",
+    "duplicated_keys": """
+SELECT 'geo_records' AS table_name, count(*) FILTER (WHERE n > 1) AS repeated_ids
+FROM (SELECT ID, count(*) AS n FROM geo_records GROUP BY ID)
+UNION ALL
+SELECT 'label_records', count(*) FILTER (WHERE n > 1) FROM (SELECT ID, count(*) AS n FROM label_records GROUP BY ID)""",
+    "key_overlap": """
+SELECT (SELECT count(DISTINCT ID) FROM geo_records) AS geo_ids,
+       (SELECT count(DISTINCT ID) FROM label_records) AS label_ids,
+       (SELECT count(*) FROM (SELECT DISTINCT ID FROM geo_records WHERE ID IS NOT NULL
+                              INTERSECT SELECT DISTINCT ID FROM label_records WHERE ID IS NOT NULL)) AS shared_ids""",
+    "extreme_point_distance": """
+WITH j AS (SELECT g.comuna, g.latitud AS x, g.longitud AS y
+           FROM label_records l JOIN geo_records g ON l.ID = g.ID
+           WHERE l.event = 1 AND g.latitud IS NOT NULL AND g.longitud IS NOT NULL
+             AND NOT isnan(g.latitud) AND NOT isnan(g.longitud)),
+hi AS (SELECT comuna, x, y FROM (SELECT *, row_number() OVER (PARTITION BY comuna ORDER BY x DESC, y) AS rn FROM j) WHERE rn = 1),
+lo AS (SELECT comuna, x, y FROM (SELECT *, row_number() OVER (PARTITION BY comuna ORDER BY x, y) AS rn FROM j) WHERE rn = 1)
+SELECT hi.comuna, hi.x AS max_lat, hi.y AS max_lat_lon, lo.x AS min_lat, lo.y AS min_lat_lon,
+       sqrt((hi.x - lo.x) * (hi.x - lo.x) + (hi.y - lo.y) * (hi.y - lo.y)) AS distance_m
+FROM hi JOIN lo ON hi.comuna IS NOT DISTINCT FROM lo.comuna""",
+    "commune_outliers": """
+WITH u AS (SELECT ID, comuna, latitud, longitud FROM geo_records
+           WHERE comuna IS NOT NULL AND latitud IS NOT NULL AND longitud IS NOT NULL
+             AND NOT isnan(latitud) AND NOT isnan(longitud)),
+q AS (SELECT comuna, quantile_cont(latitud, 0.25) AS x1, quantile_cont(latitud, 0.75) AS x3,
+             quantile_cont(longitud, 0.25) AS y1, quantile_cont(longitud, 0.75) AS y3
+      FROM u GROUP BY comuna),
+f AS (SELECT comuna, x1 - 1.5 * (x3 - x1) AS lx, x3 + 1.5 * (x3 - x1) AS ux,
+             y1 - 1.5 * (y3 - y1) AS ly, y3 + 1.5 * (y3 - y1) AS uy FROM q)
+SELECT u.ID, u.comuna, u.latitud, u.longitud,
+       CASE WHEN u.latitud < lx OR u.latitud > ux THEN 'latitud' ELSE 'longitud' END AS axis,
+       CASE WHEN u.latitud < lx OR u.latitud > ux THEN lx ELSE ly END AS lower_fence,
+       CASE WHEN u.latitud < lx OR u.latitud > ux THEN ux ELSE uy END AS upper_fence
+FROM u JOIN f USING (comuna)
+WHERE u.latitud < lx OR u.latitud > ux OR u.longitud < ly OR u.longitud > uy""",
+    "commune_metrics": CORE
+    + """
+, lab AS (SELECT comuna, count(*) AS labelled_customers FROM points GROUP BY comuna),
+members AS (SELECT customer_id AS m, comuna AS c FROM pairs UNION ALL
+            SELECT nearby_customer_id, nearby_comuna FROM pairs),
+paired AS (SELECT c, count(DISTINCT m) AS paired_customers FROM members GROUP BY c),
+pc AS (SELECT comuna AS c, distance_m FROM pairs
+       UNION ALL SELECT nearby_comuna, distance_m FROM pairs
+       WHERE nearby_comuna IS DISTINCT FROM comuna),
+ps AS (SELECT c, count(*) AS pair_count, avg(distance_m) AS avg_distance_m FROM pc GROUP BY c)
+SELECT lab.comuna, labelled_customers, coalesce(paired_customers, 0) AS paired_customers,
+       coalesce(pair_count, 0) AS pair_count, avg_distance_m
+FROM lab LEFT JOIN paired ON lab.comuna IS NOT DISTINCT FROM paired.c
+LEFT JOIN ps ON lab.comuna IS NOT DISTINCT FROM ps.c""",
+    "clustered_pair_store": PAIR_FEATURES_SQL,
+    "cross_commune_pairs": CORE
+    + """
+SELECT least(comuna, nearby_comuna) AS comuna_a, greatest(comuna, nearby_comuna) AS comuna_b,
+       count(*) AS pair_count, min(distance_m) AS min_distance_m, avg(distance_m) AS avg_distance_m
+FROM pairs WHERE comuna IS NOT NULL AND nearby_comuna IS NOT NULL AND comuna <> nearby_comuna
+GROUP BY 1, 2""",
+    "labelled_coverage_by_commune": _with(VALID, CLEAN, SETS)
+    + """
+SELECT c.comuna, count(*) AS customers, count(s.ID) AS labelled, count(s.ID) / count(*) AS labelled_share
+FROM clean c LEFT JOIN sets s ON c.ID = s.ID GROUP BY c.comuna""",
+    "daily_profile_trend": f"""
+SELECT load_date, count(*) AS total_rows, count(*) FILTER (WHERE ID IS NULL) AS null_id,
+       count(*) FILTER (WHERE {_OOR}) AS out_of_range,
+       count(*) - count(DISTINCT ID) - max(CASE WHEN ID IS NULL THEN 1 ELSE 0 END) AS surplus_rows,
+       count(*) FILTER (WHERE {_LATE}) AS late_rows
+FROM geo_records GROUP BY load_date""",
+    "pairs_by_distance_band": CORE
+    + """
+SELECT comuna, CAST(least(10 * floor(distance_m / 10), 40) AS INTEGER) AS band_start, count(*) AS pair_count
+FROM pairs GROUP BY 1, 2""",
+    "manifest_reconciliation": """
+WITH r AS (SELECT 'geo' AS source, file_id, count(*) AS n FROM geo_records GROUP BY file_id
+           UNION ALL SELECT 'labels', file_id, count(*) FROM label_records GROUP BY file_id)
+SELECT l.file_id, l.source, l.load_date, l.row_count, coalesce(r.n, 0) AS actual_rows,
+       CASE WHEN l.row_count IS NULL THEN 'no_manifest'
+            WHEN l.row_count = coalesce(r.n, 0) THEN 'match' ELSE 'mismatch' END AS status
+FROM landings l LEFT JOIN r ON l.source = r.source AND l.file_id = r.file_id""",
+    "redelivered_files": """
+WITH r AS (SELECT 'geo' AS source, file_id, count(*) AS n FROM geo_records GROUP BY file_id
+           UNION ALL SELECT 'labels', file_id, count(*) FROM label_records GROUP BY file_id),
+f AS (SELECT *, row_number() OVER (PARTITION BY source, file_path ORDER BY landed_at, file_id) AS k
+      FROM landings)
+SELECT f.source, f.file_path, count(*) AS deliveries, min(f.landed_at) AS first_landed_at,
+       max(f.landed_at) AS last_landed_at,
+       CAST(coalesce(sum(CASE WHEN k > 1 THEN r.n ELSE 0 END), 0) AS BIGINT) AS repeat_rows
+FROM f LEFT JOIN r ON f.source = r.source AND f.file_id = r.file_id
+GROUP BY f.source, f.file_path HAVING count(*) > 1""",
+    "labelled_points": _with(VALID, CLEAN, SETS, POINTS) + "SELECT * FROM points",
+    "radius_pairs": CORE
+    + """
+SELECT customer_id, east_m, north_m, comuna, customer_events, nearby_customer_id, nearby_events, distance_m
+FROM pairs""",
+    "radius_pairs_all_customers": _with(VALID, CLEAN, SETS)
+    + """
+, p AS (SELECT c.*, s.events FROM clean c LEFT JOIN sets s ON c.ID = s.ID)
+SELECT a.ID AS customer_id, a.comuna, a.events AS customer_events, b.ID AS nearby_customer_id,
+       b.comuna AS nearby_comuna, b.events AS nearby_events,
+       sqrt((a.east - b.east) * (a.east - b.east) + (a.north - b.north) * (a.north - b.north)) AS distance_m
+FROM p a JOIN p b ON a.ID < b.ID
+ AND (a.east - b.east) * (a.east - b.east) + (a.north - b.north) * (a.north - b.north) <= 2500""",
+    "radius_pairs_manhattan": _with(VALID, CLEAN, SETS, POINTS)
+    + """
+SELECT a.ID AS customer_id, b.ID AS nearby_customer_id,
+       abs(a.east - b.east) + abs(a.north - b.north) AS distance_m
+FROM points a JOIN points b ON a.ID < b.ID AND abs(a.east - b.east) + abs(a.north - b.north) <= 50""",
+    "pair_features": PAIR_FEATURES_SQL,
+    "neighbor_summary_symmetric": CORE_BOTH
+    + """
+, per AS (SELECT me, any_value(my_comuna) AS comuna, any_value(my_events) AS events, count(*) AS n,
+                 avg(distance_m) AS a, min(distance_m) AS m FROM both_ways GROUP BY me)
+SELECT me AS customer_id, comuna, CAST(unnest(events) AS INTEGER) AS event_type, n AS nearby_count,
+       a AS avg_distance_m, m AS min_distance_m FROM per""",
+    "events_within_radius": _with(VALID, CLEAN, SETS, POINTS)
+    + """
+, j AS (SELECT c.ID, unnest(p.events) AS t,
+               sqrt((c.east - p.east) * (c.east - p.east) + (c.north - p.north) * (c.north - p.north)) AS d
+        FROM clean c JOIN points p ON c.ID <> p.ID
+         AND (c.east - p.east) * (c.east - p.east) + (c.north - p.north) * (c.north - p.north) <= 2500)
+SELECT ID AS customer_id, CAST(t AS INTEGER) AS event_type, count(*) AS count_events, avg(d) AS avg_distance
+FROM j GROUP BY ID, t""",
+    "pair_volume_estimate": _with(VALID, CLEAN, SETS, POINTS)
+    + """
+, c AS (SELECT CAST(floor(east / 50) AS BIGINT) AS cx, CAST(floor(north / 50) AS BIGINT) AS cy, count(*) AS n
+        FROM points GROUP BY 1, 2),
+cand AS (SELECT count(*) AS k FROM points a JOIN points b ON a.ID < b.ID
+         AND abs(floor(a.east / 50) - floor(b.east / 50)) <= 1
+         AND abs(floor(a.north / 50) - floor(b.north / 50)) <= 1)
+SELECT (SELECT count(*) FROM points) AS points,
+       CAST((SELECT count(*) FROM points) * ((SELECT count(*) FROM points) - 1) / 2 AS BIGINT) AS naive_pairs,
+       (SELECT k FROM cand) AS grid_candidates,
+       coalesce((SELECT max(n) FROM c), 0) AS fullest_cell_points,
+       (SELECT count(*) FROM c) AS occupied_cells""",
+    "nearest_labelled_neighbor": CORE_BOTH
+    + """
+SELECT me AS customer_id, arg_min(other, (distance_m, other)) AS nearest_id, min(distance_m) AS distance_m,
+       count(*) AS neighbours
+FROM both_ways GROUP BY me""",
+    "top3_neighbors": CORE_BOTH
+    + """
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance_m, neighbour_events FROM (
+  SELECT me AS customer_id, other AS neighbour_id, distance_m, other_events AS neighbour_events,
+         row_number() OVER (PARTITION BY me ORDER BY distance_m, other) AS rank FROM both_ways)
+WHERE rank <= 3""",
+    "hot_cells_topk": _with(VALID, CLEAN)
+    + """
+SELECT cell_x, cell_y, customers, comuna_count,
+       CAST(row_number() OVER (ORDER BY customers DESC, cell_x, cell_y) AS INTEGER) AS cell_rank
+FROM (SELECT CAST(floor(east / 50) AS BIGINT) AS cell_x, CAST(floor(north / 50) AS BIGINT) AS cell_y,
+             count(*) AS customers, count(DISTINCT comuna) AS comuna_count FROM clean GROUP BY 1, 2)
+ORDER BY customers DESC, cell_x, cell_y LIMIT 20""",
+    "cell_occupancy": _with(VALID)
+    + """
+SELECT load_date, CAST(floor(latitud / 50) AS BIGINT) AS cell_x, CAST(floor(longitud / 50) AS BIGINT) AS cell_y,
+       count(DISTINCT ID) AS customers, count(*) AS records
+FROM valid GROUP BY 1, 2, 3""",
+    "event_colocation": CORE
+    + """
+, combos AS (SELECT DISTINCT p.customer_id, p.nearby_customer_id, p.distance_m,
+                    least(s.s, t.t) AS a, greatest(s.s, t.t) AS b
+             FROM pairs p, unnest(p.customer_events) AS s(s), unnest(p.nearby_events) AS t(t))
+SELECT CAST(a AS INTEGER) AS type_a, CAST(b AS INTEGER) AS type_b, count(*) AS pairs,
+       avg(distance_m) AS avg_distance_m FROM combos GROUP BY a, b""",
+    "customer_movement": _with(VALID)
+    + """
+, f AS (SELECT ID, latitud AS x, longitud AS y FROM (SELECT *, row_number() OVER (PARTITION BY ID ORDER BY
+          load_date, landed_at, comuna IS NULL, comuna, latitud, longitud) AS rn FROM valid) WHERE rn = 1),
+l AS (SELECT ID, latitud AS x, longitud AS y FROM (SELECT *, row_number() OVER (PARTITION BY ID ORDER BY
+          load_date DESC, landed_at DESC, comuna IS NULL, comuna, latitud, longitud) AS rn FROM valid) WHERE rn = 1),
+d AS (SELECT ID, count(DISTINCT load_date) AS days_seen FROM valid GROUP BY ID)
+SELECT d.ID, days_seen, f.x AS first_east, f.y AS first_north, l.x AS latest_east, l.y AS latest_north,
+       sqrt((l.x - f.x) * (l.x - f.x) + (l.y - f.y) * (l.y - f.y)) AS displacement_m
+FROM d JOIN f USING (ID) JOIN l USING (ID)""",
+    "customer_activity_days": _with(VALID)
+    + """
+SELECT CAST(days_seen AS INTEGER) AS days_seen, count(*) AS customers
+FROM (SELECT ID, count(DISTINCT load_date) AS days_seen FROM valid GROUP BY ID) GROUP BY days_seen""",
+    "weekly_commune_trend": _with(VALID)
+    + """
+, w AS (SELECT CAST(date_trunc('week', load_date) AS DATE) AS week_start, comuna, count(DISTINCT ID) AS customers
+        FROM valid GROUP BY 1, 2)
+SELECT a.week_start, a.comuna, a.customers, coalesce(b.customers, 0) AS prev_customers,
+       a.customers - coalesce(b.customers, 0) AS change
+FROM w a LEFT JOIN w b ON b.week_start = a.week_start - 7 AND a.comuna IS NOT DISTINCT FROM b.comuna""",
+    "weekly_retention": _with(VALID)
+    + """
+, w AS (SELECT DISTINCT CAST(date_trunc('week', load_date) AS DATE) AS week_start, ID FROM valid)
+SELECT a.week_start, count(*) AS customers, count(b.ID) AS retained, count(b.ID) / count(*) AS retention
+FROM w a LEFT JOIN w b ON b.week_start = a.week_start + 7 AND a.ID = b.ID GROUP BY a.week_start""",
+    "label_geo_day_alignment": _with(VALID)
+    + """
+, days AS (SELECT load_date FROM label_records UNION SELECT load_date FROM geo_records),
+lab AS (SELECT DISTINCT load_date, ID FROM label_records WHERE ID IS NOT NULL AND event IS NOT NULL),
+loc AS (SELECT DISTINCT load_date, ID FROM valid),
+c AS (SELECT lab.load_date, count(*) AS label_ids, count(loc.ID) AS located_ids
+      FROM lab LEFT JOIN loc ON lab.load_date = loc.load_date AND lab.ID = loc.ID GROUP BY lab.load_date)
+SELECT d.load_date, coalesce(c.label_ids, 0) AS label_ids, coalesce(c.located_ids, 0) AS located_ids,
+       CASE WHEN coalesce(c.label_ids, 0) > 0 THEN c.located_ids / c.label_ids END AS located_share
+FROM days d LEFT JOIN c ON d.load_date = c.load_date""",
+}
