@@ -222,9 +222,9 @@ def backfill_job(
     staged = spark.read.schema(_STAGED_PAIR_SCHEMA).parquet(staging)
     # at most one row per day of the range: a bounded collect
     days_with_pairs = {r[0] for r in staged.select("processing_date").distinct().collect()}
-    if days_with_pairs:
-        write_runs(staged.select(*PAIR_COLUMNS, "week_start", "processing_date"), pairs_root)
-        write_runs(daily_summary(staged), summary_root)
+    # an empty dynamic overwrite still creates the table folder, and changes nothing else
+    write_runs(staged.select(*PAIR_COLUMNS, "week_start", "processing_date"), pairs_root)
+    write_runs(daily_summary(staged), summary_root)
     # A day of the range with no pairs must still replace an earlier run's
     # rows; only days whose partition folder already exists need it.
     for root, empty in ((pairs_root, _empty_pairs), (summary_root, _empty_summary)):
@@ -245,7 +245,7 @@ def backfill_job(
             if day in holding:
                 write_run(empty(spark), root, day)
     _remove_own(spark, staging)
-    out = read_history(spark, summary_root).where(
+    out = spark.read.schema(_STORED_SUMMARY_SCHEMA).parquet(summary_root).where(
         F.col("processing_date").between(F.lit(lo), F.lit(hi))
     )
     return out.select(*SUMMARY_COLUMNS)
@@ -307,6 +307,12 @@ _SUMMARY_SCHEMA = T.StructType(
 )
 
 
+_STORED_SUMMARY_SCHEMA = T.StructType(
+    _SUMMARY_SCHEMA.fields
+    + [T.StructField("week_start", T.DateType()), T.StructField("processing_date", T.DateType())]
+)
+
+
 def _empty_pairs(spark) -> DataFrame:
     return spark.createDataFrame([], _PAIR_SCHEMA)
 
