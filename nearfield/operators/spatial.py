@@ -76,29 +76,49 @@ def _hot_cells(
     same_input: bool,
     groups: Sequence[str],
 ) -> DataFrame:
-    """Target cells whose probe or home load exceeds ``cell_load``, with their splits."""
+    """Target cells whose probe or home load exceeds ``cell_load``, with their splits.
+
+    One aggregation: every probe point contributes 1 to the probe load of
+    each target cell it probes, every home point 1 to the home load of its
+    own cell. The partial aggregate folds these per map task, so the shuffle
+    carries at most one row per (task, target cell).
+    """
     g = list(groups)
-    home_counts = home.groupBy(*g, "_cx", "_cy").agg(F.count(F.lit(1)).alias("_h"))
-    probe_counts = (
-        home_counts.withColumnRenamed("_h", "_n")
-        if same_input
-        else probe.groupBy(*g, "_cx", "_cy").agg(F.count(F.lit(1)).alias("_n"))
-    )
-    probe_load = (
-        probe_counts.select(*g, "_cx", "_cy", "_n", F.inline(_offsets_col(offsets)))
-        .groupBy(
-            *g,
-            (F.col("_cx") + F.col("_dx")).alias("_tx"),
-            (F.col("_cy") + F.col("_dy")).alias("_ty"),
+
+    def loads(df: DataFrame, as_probe: bool, as_home: bool) -> Column:
+        parts = []
+        if as_probe:
+            parts += [
+                F.struct(
+                    (F.col("_cx") + F.lit(dx)).alias("_tx"),
+                    (F.col("_cy") + F.lit(dy)).alias("_ty"),
+                    F.lit(1).alias("_p"),
+                    F.lit(0).alias("_h"),
+                )
+                for dx, dy in offsets
+            ]
+        if as_home:
+            parts.append(
+                F.struct(
+                    F.col("_cx").alias("_tx"),
+                    F.col("_cy").alias("_ty"),
+                    F.lit(0).alias("_p"),
+                    F.lit(1).alias("_h"),
+                )
+            )
+        return F.inline(F.array(*parts))
+
+    if same_input:
+        contrib = home.select(*g, loads(home, True, True))
+    else:
+        contrib = probe.select(*g, loads(probe, True, False)).unionByName(
+            home.select(*g, loads(home, False, True))
         )
-        .agg(F.sum("_n").alias("_p"))
-    )
-    load = probe_load.join(
-        home_counts.select(*g, F.col("_cx").alias("_tx"), F.col("_cy").alias("_ty"), "_h"),
-        [*g, "_tx", "_ty"],
+    load = contrib.groupBy(*g, "_tx", "_ty").agg(
+        F.sum("_p").alias("_p"), F.sum("_h").alias("_h")
     )
     return (
-        load.where((F.col("_p") > cell_load) | (F.col("_h") > cell_load))
+        load.where((F.col("_h") > 0) & ((F.col("_p") > cell_load) | (F.col("_h") > cell_load)))
         .select(
             *g,
             "_tx",
