@@ -15,6 +15,7 @@ intermediate data.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,16 @@ def work_root(spark: SparkSession) -> str:
     return f"{d.rstrip('/')}/nearfield"
 
 
+def job_root(spark: SparkSession, name: str, root: str) -> str:
+    """Output folder of one job over one input folder.
+
+    Keyed by the input folder, so a rerun over the same input resumes or
+    replaces its own outputs and never mixes with another input's.
+    """
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/{name}/{tag}"
+
+
 def _geo(spark: SparkSession, root: str) -> DataFrame:
     return tab.read_geo(spark, root)
 
@@ -398,39 +409,84 @@ def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def proximity_job(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
-    out = f"{work_root(spark)}/proximity_job"
+    out = job_root(spark, "proximity_job", root)
     return jobs.proximity_job(_geo(spark, root), _labels(spark, root), run_date, out)
 
 
 def clustered_pair_store(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
-    out = f"{work_root(spark)}/clustered_pair_store"
+    out = job_root(spark, "clustered_pair_store", root)
     return jobs.clustered_pair_store(_geo(spark, root), _labels(spark, root), run_date, out)
 
 
 def backfill_job(
     spark: SparkSession, root: str, start: str = BACKFILL_START, end: str = BACKFILL_END
 ) -> DataFrame:
-    out = f"{work_root(spark)}/backfill_job"
+    out = job_root(spark, "backfill_job", root)
     return jobs.backfill_job(_geo(spark, root), _labels(spark, root), start, end, out)
 
 
 def weekly_upsert_job(spark: SparkSession, root: str, run_date: str = UPSERT_RUN_DATE) -> DataFrame:
-    out = f"{work_root(spark)}/weekly_upsert_job"
+    out = job_root(spark, "weekly_upsert_job", root)
     return jobs.weekly_upsert_job(
         tab.read_history(spark, root), _geo(spark, root), _labels(spark, root), run_date, out
     )
 
 
 def quality_gate_job(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
-    out = f"{work_root(spark)}/quality_gate_job"
+    out = job_root(spark, "quality_gate_job", root)
     return jobs.quality_gate_job(_geo(spark, root), _labels(spark, root), run_date, out)
 
 
 def daily_staging_job(spark: SparkSession, root: str, as_of: str = STAGING_AS_OF) -> DataFrame:
-    out = f"{work_root(spark)}/daily_staging_job"
+    out = job_root(spark, "daily_staging_job", root)
     return jobs.daily_staging_job(_geo(spark, root), _labels(spark, root), as_of, out)
 
 
 def curated_summary_job(spark: SparkSession, root: str, since: str = CURATED_SINCE) -> DataFrame:
-    out = f"{work_root(spark)}/curated_summary_job"
+    out = job_root(spark, "curated_summary_job", root)
     return jobs.curated_summary_job(tab.read_history(spark, root), since, out)
+
+
+# --- streams --------------------------------------------------------------
+
+
+def stream_raw_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from nearfield.streaming import jobs as st
+
+    return st.stream_raw_ingest(spark, root, job_root(spark, "stream_raw_ingest", root))
+
+
+def stream_daily_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    from nearfield.streaming import jobs as st
+
+    return st.stream_daily_quality_counts(
+        spark, root, job_root(spark, "stream_daily_quality_counts", root)
+    )
+
+
+def stream_late_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    from nearfield.streaming import jobs as st
+
+    return st.stream_late_row_quarantine(
+        spark, root, job_root(spark, "stream_late_row_quarantine", root)
+    )
+
+
+def stream_label_sets(spark: SparkSession, root: str) -> DataFrame:
+    from nearfield.streaming import jobs as st
+
+    return st.stream_label_sets(spark, root, job_root(spark, "stream_label_sets", root))
+
+
+def stream_commune_daily_customers(spark: SparkSession, root: str) -> DataFrame:
+    from nearfield.streaming import jobs as st
+
+    return st.stream_commune_daily_customers(
+        spark, root, job_root(spark, "stream_commune_daily_customers", root)
+    )
+
+
+def stream_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    from nearfield.streaming import jobs as st
+
+    return st.stream_file_arrivals(spark, root, job_root(spark, "stream_file_arrivals", root))
