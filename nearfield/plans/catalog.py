@@ -490,3 +490,23 @@ def stream_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
     from nearfield.streaming import jobs as st
 
     return st.stream_file_arrivals(spark, root, job_root(spark, "stream_file_arrivals", root))
+
+
+# --- models ---------------------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    from nearfield.operators import models
+
+    clean = _clean(spark, root)
+    points = fea.labelled_points(clean, _sets(spark, root))
+    return models.customer_segments(models.proximity_features(clean, points))
+
+
+def event_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    from nearfield.operators import models
+
+    clean = _clean(spark, root)
+    sets = _sets(spark, root)
+    points = fea.labelled_points(clean, sets)
+    return models.event_propensity(models.proximity_features(clean, points), sets)
