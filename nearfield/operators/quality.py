@@ -103,10 +103,17 @@ def late_arrival_check(landings: DataFrame, cutoff_hour: int = 6) -> DataFrame:
         F.min("landed_at").alias("first_landed_at"),
         F.count(F.lit(1)).cast("bigint").alias("file_count"),
     )
-    span = landings.agg(F.min("load_date").alias("lo"), F.max("load_date").alias("hi"))
-    sources = landings.select("source").distinct()
-    calendar = sources.crossJoin(span).select(
-        "source", F.explode(F.sequence("lo", "hi")).alias("load_date")
+    # one row per source; the global span comes from a window over those rows
+    everywhere = Window.partitionBy()
+    calendar = (
+        landings.groupBy("source")
+        .agg(F.min("load_date").alias("lo"), F.max("load_date").alias("hi"))
+        .select(
+            "source",
+            F.min("lo").over(everywhere).alias("lo"),
+            F.max("hi").over(everywhere).alias("hi"),
+        )
+        .select("source", F.explode(F.sequence("lo", "hi")).alias("load_date"))
     )
     j = calendar.join(per_day, ["source", "load_date"], "left")
     on_time = F.unix_seconds("first_landed_at") < cutoff_seconds("load_date", 1, cutoff_hour)

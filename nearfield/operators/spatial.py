@@ -303,17 +303,21 @@ def pair_volume_estimate(
         (F.col("cell_y") + F.col("_dy")).alias("cell_y"),
         "_n",
     )
-    cross = probes.join(counts, ["cell_x", "cell_y"]).agg(
-        F.sum(F.col("_n") * F.col("points")).alias("_cross")
+    # per occupied cell: its own count and the candidates with its forward neighbours
+    per_cell = counts.join(
+        probes.groupBy("cell_x", "cell_y").agg(F.sum("_n").alias("_back")),
+        ["cell_x", "cell_y"],
+        "left",
     )
-    within = counts.agg(
+    totals = per_cell.agg(
         F.sum("points").alias("_pts"),
         F.sum(F.col("points") * (F.col("points") - 1) / 2).alias("_within"),
+        F.sum(F.col("points") * F.coalesce(F.col("_back"), F.lit(0))).alias("_cross"),
         F.max("points").alias("fullest_cell_points"),
         F.count(F.lit(1)).alias("occupied_cells"),
     )
     n = F.coalesce(F.col("_pts"), F.lit(0)).cast("bigint")
-    return within.crossJoin(cross).select(
+    return totals.select(
         n.alias("points"),
         (n * (n - 1) / 2).cast("bigint").alias("naive_pairs"),
         (F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_cross"), F.lit(0)))

@@ -182,12 +182,13 @@ def stream_daily_quality_counts(spark: SparkSession, root: str, out_root: str) -
             batch_id,
         )
         _land(ok.where(F.col("ID").isNotNull()).select("load_date", "ID").distinct(), ids, batch_id)
-        totals = _day_totals(spark, parts, ids)
-        seen = _landed(spark, parts, _DAY_PARTIALS).agg(F.max("max_landed_s").alias("w"))
-        closed = totals.crossJoin(seen).where(
-            F.col("w") >= cutoff_seconds("load_date", ACCEPT_DAYS, 0)
-        ).drop("w")
-        _land(closed, emitted, batch_id)
+        # the latest landing seen so far: one value
+        seen = _landed(spark, parts, _DAY_PARTIALS).agg(F.max("max_landed_s")).first()[0]
+        if seen is not None:
+            closed = _day_totals(spark, parts, ids).where(
+                F.lit(seen) >= cutoff_seconds("load_date", ACCEPT_DAYS, 0)
+            )
+            _land(closed, emitted, batch_id)
 
     _run(raw_stream(spark, root, "geo_records", GEO_SCHEMA), handle, _sub(out_root, "_checkpoint"))
     return _day_totals(spark, parts, ids)
@@ -357,12 +358,14 @@ def stream_file_arrivals(spark: SparkSession, root: str, out_root: str) -> DataF
             F.min("load_date").alias("lo"),
             F.max("load_date").alias("hi"),
         )
+        # the latest landing seen so far: one value
         seen = _landed(spark, landed, _ARRIVALS).agg(
-            F.max(F.unix_seconds("last_landed_at")).alias("w")
-        )
+            F.max(F.unix_seconds("last_landed_at"))
+        ).first()[0]
         cal = span.select("source", F.explode(F.sequence("lo", "hi")).alias("load_date"))
-        missing = cal.join(t, ["source", "load_date"], "left_anti").crossJoin(seen).where(
-            F.col("w") >= cutoff_seconds("load_date", CUTOFF_DAYS, CUTOFF_HOUR)
+        missing = cal.join(t, ["source", "load_date"], "left_anti").where(
+            F.lit(seen if seen is not None else -1)
+            >= cutoff_seconds("load_date", CUTOFF_DAYS, CUTOFF_HOUR)
         )
         _land(missing.select("source", "load_date", F.lit("missing").alias("alert")), alerts, batch_id)
 
