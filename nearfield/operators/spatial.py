@@ -161,6 +161,7 @@ def radius_join(
     metric: str = "euclidean",
     cell_load: int = DEFAULT_CELL_LOAD,
     max_hot_cells: int = DEFAULT_MAX_HOT_CELLS,
+    materialize: bool | None = None,
 ) -> DataFrame:
     """All pairs of points at most ``radius`` apart, exactly, via a grid join.
 
@@ -175,6 +176,14 @@ def radius_join(
     columns lead the output. Rows with a NULL key or
     a NULL, NaN or infinite coordinate never pair. Both 0 and exactly
     ``radius`` qualify. ``metric`` is 'euclidean' or 'manhattan'.
+
+    The gridded points feed three branches (probe rows, home rows and the
+    hot-cell loads), and Catalyst prunes each branch differently, so their
+    upstream shuffles are not all reused. With ``materialize`` (the default
+    whenever the session has a checkpoint folder) the gridded points are
+    checkpointed once to that shared folder, so the upstream work (typically
+    deduplication of the raw table) runs once and the join's lineage starts
+    from durable storage.
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}, got {metric!r}")
@@ -189,6 +198,11 @@ def radius_join(
     groups = [f"_g_{c}" for c in by]
     probe_src = _grid(left, key, x, y, carry, size, by)
     home_src = probe_src if self_join else _grid(right, key, x, y, right_carry, size, by)
+    if materialize is None:
+        materialize = bool(left.sparkSession.sparkContext.getCheckpointDir())
+    if materialize:
+        probe_src = probe_src.checkpoint(eager=True)
+        home_src = probe_src if self_join else home_src.checkpoint(eager=True)
 
     hot = _hot_cells(probe_src, home_src, offsets, cell_load, max_hot_cells, self_join, groups)
 
