@@ -13,7 +13,11 @@ so the work is split in two grouped stages instead of comparing all pairs:
 
 Both stages are ``mapInPandas`` over partitions clustered and sorted by the
 group key, so one Python worker handles many small groups per Arrow batch.
-Customers with exactly two positions never reach Python.
+
+Almost every customer has only a handful of positions. Those with at most
+``small_points`` positions never reach Python: their positions form a
+bounded array (never more than ``small_points`` elements) and the largest
+distance is taken over it with higher-order functions inside the JVM.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ from nearfield.operators.cleaning import valid_geo
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_BUCKET_POINTS = 256
+# Customers with at most this many distinct positions are measured in the JVM.
+DEFAULT_SMALL_POINTS = 64
 
 
 def _hull(xy: np.ndarray) -> np.ndarray:
@@ -135,15 +141,31 @@ def max_spread(positions: DataFrame, bucket_points: int = DEFAULT_BUCKET_POINTS)
     )
 
 
-def position_conflicts(geo: DataFrame, bucket_points: int = DEFAULT_BUCKET_POINTS) -> DataFrame:
+def _array_diameter(points: F.Column) -> F.Column:
+    """Largest distance within a short array of (x, y) structs."""
+
+    def widest(p: F.Column) -> F.Column:
+        d2 = F.transform(
+            points,
+            lambda q: (p["x"] - q["x"]) * (p["x"] - q["x"]) + (p["y"] - q["y"]) * (p["y"] - q["y"]),
+        )
+        return F.aggregate(d2, F.lit(0.0), lambda acc, v: F.greatest(acc, v))
+
+    best = F.aggregate(F.transform(points, widest), F.lit(0.0), lambda acc, v: F.greatest(acc, v))
+    return F.sqrt(best)
+
+
+def position_conflicts(
+    geo: DataFrame,
+    bucket_points: int = DEFAULT_BUCKET_POINTS,
+    small_points: int = DEFAULT_SMALL_POINTS,
+) -> DataFrame:
     """Customers with two or more distinct valid positions, their spread and same-day flag."""
     v = valid_geo(geo)
     pos = v.groupBy("ID", "latitud", "longitud").agg(F.count(F.lit(1)).alias("n"))
     per_id = pos.groupBy("ID").agg(
         F.sum("n").cast("bigint").alias("valid_rows"),
         F.count(F.lit(1)).cast("bigint").alias("positions"),
-        F.min(F.struct("latitud", "longitud")).alias("lo"),
-        F.max(F.struct("latitud", "longitud")).alias("hi"),
     ).where(F.col("positions") >= 2)
     same_day = (
         v.groupBy("ID", "load_date")
@@ -151,24 +173,19 @@ def position_conflicts(geo: DataFrame, bucket_points: int = DEFAULT_BUCKET_POINT
         .groupBy("ID")
         .agg(F.max(F.col("k") > 1).alias("same_day"))
     )
-    two = per_id.where(F.col("positions") == 2).select(
-        "ID",
-        F.sqrt(
-            F.pow(F.col("hi.latitud") - F.col("lo.latitud"), 2)
-            + F.pow(F.col("hi.longitud") - F.col("lo.longitud"), 2)
-        ).alias("max_spread_m"),
+    sized = pos.join(per_id.select("ID", F.col("positions").alias("n_pos")), "ID").select(
+        "ID", F.col("latitud").alias("x"), F.col("longitud").alias("y"), "n_pos"
     )
-    many_ids = per_id.where(F.col("positions") > 2).select("ID", F.col("positions").alias("n_pos"))
-    many = max_spread(
-        pos.join(many_ids, "ID").select(
-            "ID", F.col("latitud").alias("x"), F.col("longitud").alias("y"), "n_pos"
-        ),
-        bucket_points,
+    small = (
+        sized.where(F.col("n_pos") <= small_points)
+        .groupBy("ID")
+        .agg(F.collect_list(F.struct("x", "y")).alias("pts"))
+        .select("ID", _array_diameter(F.col("pts")).alias("max_spread_m"))
     )
-    spread = two.unionByName(many)
+    large = max_spread(sized.where(F.col("n_pos") > small_points), bucket_points)
+    spread = small.unionByName(large)
     return (
-        per_id.select("ID", "valid_rows", "positions")
-        .join(spread, "ID")
+        per_id.join(spread, "ID")
         .join(same_day, "ID")
         .select("ID", "valid_rows", "positions", "max_spread_m", "same_day")
     )
