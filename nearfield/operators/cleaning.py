@@ -27,6 +27,41 @@ def valid_geo(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     return geo.where(in_bounds("latitud", "longitud", bounds) & F.col("ID").isNotNull())
 
 
+def drop_null_keys(df: DataFrame, subset: list[str]) -> DataFrame:
+    """Rows with no NULL in any of the ``subset`` columns."""
+    return df.dropna(how="any", subset=subset)
+
+
+def dedup_first(df: DataFrame, keys: list[str], order_by: list[str] | None = None) -> DataFrame:
+    """One row per key: the first by ``order_by``, ties broken by every other column.
+
+    A ``min`` over a struct of the ordering columns and the row, so the
+    choice is deterministic and the reduction happens map-side before the
+    shuffle (a hot key never arrives whole in one task).
+    """
+    rest = [c for c in df.columns if c not in keys]
+    order = [c for c in (order_by or []) if c in rest]
+    tail = [c for c in rest if c not in order]
+    parts = []
+    for c in order + tail:
+        parts += [F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}")]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("_w"))
+    return best.select(*keys, *[F.col(f"_w.v_{c}").alias(c) for c in rest]).select(*df.columns)
+
+
+def clean_table(df: DataFrame, table_type: str, key: str = "ID") -> DataFrame:
+    """Clean by table type: locations, labels, or any other keyed table.
+
+    'geo' gives one valid location per customer, 'labels' the event set per
+    customer, and any other type drops NULL keys and keeps one row per key.
+    """
+    if table_type == "geo":
+        return clean_geo(df)
+    if table_type == "labels":
+        return label_sets(df)
+    return dedup_first(drop_null_keys(df, [key]), [key])
+
+
 def _order_key(*parts: Column) -> Column:
     return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
 
@@ -260,6 +295,9 @@ def orphan_labels(labels: DataFrame, geo: DataFrame, clean: DataFrame) -> DataFr
 
 
 __all__ = [
+    "drop_null_keys",
+    "dedup_first",
+    "clean_table",
     "bounds_filter",
     "valid_geo",
     "clean_geo",

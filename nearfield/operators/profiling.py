@@ -239,3 +239,46 @@ def daily_profile_trend(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> Data
         (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("surplus_rows"),
         F.sum("late").cast("bigint").alias("late_rows"),
     )
+
+
+def table_profile(
+    df: DataFrame, table_type: str, key: str = "ID", bounds: Bounds = DEFAULT_BOUNDS
+) -> DataFrame:
+    """One-row profile of any table, computed by a single aggregate.
+
+    Row count, surplus rows per ``key`` (NULL as one value) and the NULLs of
+    every column; 'geo' tables add coordinate extent and out-of-range rows,
+    'labels' tables the event distribution.
+    """
+    aggs = [F.count(F.lit(1)).alias("total_rows")]
+    if key in df.columns:
+        aggs.append(F.coalesce(_distinct_with_null(key), F.lit(0)).alias("_ids"))
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in df.columns]
+    extra: list[str] = []
+    if table_type == "geo":
+        aggs += [
+            F.min(_valid_num("latitud")).alias("lat_min"),
+            F.max(_valid_num("latitud")).alias("lat_max"),
+            F.min(_valid_num("longitud")).alias("lon_min"),
+            F.max(_valid_num("longitud")).alias("lon_max"),
+            F.count_if(out_of_range("latitud", "longitud", bounds)).alias("out_of_range"),
+        ]
+        extra = ["lat_min", "lat_max", "lon_min", "lon_max", "out_of_range"]
+    elif table_type == "labels":
+        ev = F.col("event")
+        aggs += [
+            F.count_if(ev == 1).alias("type1_rows"),
+            F.count_if(ev == 2).alias("type2_rows"),
+            F.count_if(ev.isNotNull() & ~ev.isin(1, 2)).alias("other_rows"),
+        ]
+        extra = ["type1_rows", "type2_rows", "other_rows"]
+    wide = df.agg(*aggs)
+    surplus = (
+        (F.col("total_rows") - F.col("_ids")) if key in df.columns else F.lit(None)
+    ).cast("bigint")
+    return wide.select(
+        F.col("total_rows").cast("bigint"),
+        surplus.alias("surplus_rows"),
+        *[F.col(f"null_{c}").cast("bigint") for c in df.columns],
+        *extra,
+    )

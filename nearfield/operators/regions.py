@@ -50,6 +50,16 @@ def bbox_outliers(geo: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
+def located_events(labels: DataFrame, geo: DataFrame, event: int) -> DataFrame:
+    """Raw label rows of one event type joined to raw location rows on exact ID.
+
+    Every matching pair of rows is kept, so repeats on either side multiply;
+    NULL IDs never match.
+    """
+    lab = labels.where((F.col("event") == event) & F.col("ID").isNotNull()).select("ID", "event")
+    return geo.where(F.col("ID").isNotNull()).join(lab, "ID")
+
+
 def _located_event_rows(labels: DataFrame, geo: DataFrame, event: int) -> DataFrame:
     """(ID, weight) of label rows of one event type, pre-counted per ID."""
     return (
