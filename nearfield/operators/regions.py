@@ -203,11 +203,66 @@ def extreme_point_distance(labels: DataFrame, geo: DataFrame, event: int = 1) ->
     )
 
 
+def exact_quantiles(
+    df: DataFrame, group: str, value: str, qs: list[float], accuracy: int = 10_000
+) -> DataFrame:
+    """Exact quantiles with linear interpolation per group, without holding a group whole.
+
+    ``percentile`` keeps every distinct value of a group in one buffer. Here
+    a ``percentile_approx`` sketch (bounded size, rank error at most
+    n/accuracy) first brackets each target rank between two values whose
+    ranks are guaranteed to enclose it; a second pass counts the values
+    below the bracket and collects only the values inside it, about
+    10/accuracy of the group, from which the exact order statistics are
+    read. Position ``q * (n - 1)`` is interpolated between its neighbouring
+    order statistics, as ``percentile`` does.
+
+    The bracket spans 5n/accuracy ranks on each side, against a sketch error
+    of n/accuracy ranks plus one rank between the sketch's and the
+    interpolation's rank conventions; that holds once n exceeds
+    4 * accuracy. Smaller groups use all their values, at most
+    4 * accuracy of them.
+
+    Returns ``group`` and one column ``q_<i>`` per quantile, in order.
+    """
+    margin = 5.0 / accuracy
+    small = 4 * accuracy
+    probes = sorted({max(0.0, q - margin) for q in qs} | {min(1.0, q + margin) for q in qs})
+    at = {p: i for i, p in enumerate(probes)}
+    stats = df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, probes, accuracy).alias("_approx"),
+    )
+    j = df.join(stats, group)
+    v = F.col(value)
+    aggs = [F.first("_n").alias("_n")]
+    for i, q in enumerate(qs):
+        whole = F.col("_n") <= small
+        lo = F.when(whole, F.lit(float("-inf"))).otherwise(F.col("_approx")[at[max(0.0, q - margin)]])
+        hi = F.when(whole, F.lit(float("inf"))).otherwise(F.col("_approx")[at[min(1.0, q + margin)]])
+        aggs.append(F.count_if(v < lo).alias(f"_below{i}"))
+        aggs.append(F.array_sort(F.collect_list(F.when(v.between(lo, hi), v))).alias(f"_br{i}"))
+    per = j.groupBy(group).agg(*aggs)
+    out = [group]
+    for i, q in enumerate(qs):
+        pos = F.lit(q) * (F.col("_n") - 1)
+        lower, higher = F.floor(pos), F.ceil(pos)
+        below, br = F.col(f"_below{i}"), F.col(f"_br{i}")
+        low_v = F.element_at(br, (lower - below + 1).cast("int"))
+        high_v = F.element_at(br, (higher - below + 1).cast("int"))
+        val = F.when(lower == higher, low_v).otherwise(
+            (higher - pos) * low_v + (pos - lower) * high_v
+        )
+        out.append(val.alias(f"q_{i}"))
+    return per.select(*out)
+
+
 def commune_outliers(geo: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Raw rows strictly outside their commune's quartile fences on either axis.
 
-    Quartiles are exact (``percentile`` with linear interpolation) per
-    commune; the fences table has one row per commune and is joined back.
+    Quartiles are exact (linear interpolation between order statistics) and
+    computed per commune by ``exact_quantiles``; the fences table has one
+    row per commune and is joined back to the rows.
     """
     usable = geo.where(
         F.col("comuna").isNotNull()
@@ -216,18 +271,20 @@ def commune_outliers(geo: DataFrame, whisker: float = 1.5) -> DataFrame:
         & ~F.isnan("latitud")
         & ~F.isnan("longitud")
     ).select("ID", "comuna", "latitud", "longitud")
-    q = usable.groupBy("comuna").agg(
-        F.percentile("latitud", F.array(F.lit(0.25), F.lit(0.75))).alias("qx"),
-        F.percentile("longitud", F.array(F.lit(0.25), F.lit(0.75))).alias("qy"),
+    qx = exact_quantiles(usable, "comuna", "latitud", [0.25, 0.75]).select(
+        "comuna", F.col("q_0").alias("x1"), F.col("q_1").alias("x3")
+    )
+    qy = exact_quantiles(usable, "comuna", "longitud", [0.25, 0.75]).select(
+        "comuna", F.col("q_0").alias("y1"), F.col("q_1").alias("y3")
+    )
+    q = qx.join(qy, "comuna")
+    f = q.select(
+        "comuna",
+        (F.col("x1") - whisker * (F.col("x3") - F.col("x1"))).alias("lx"),
+        (F.col("x3") + whisker * (F.col("x3") - F.col("x1"))).alias("ux"),
+        (F.col("y1") - whisker * (F.col("y3") - F.col("y1"))).alias("ly"),
+        (F.col("y3") + whisker * (F.col("y3") - F.col("y1"))).alias("uy"),
     )
-
-    def fences(arr: str) -> tuple:
-        iqr = F.col(arr)[1] - F.col(arr)[0]
-        return F.col(arr)[0] - whisker * iqr, F.col(arr)[1] + whisker * iqr
-
-    lx, ux = fences("qx")
-    ly, uy = fences("qy")
-    f = q.select("comuna", lx.alias("lx"), ux.alias("ux"), ly.alias("ly"), uy.alias("uy"))
     j = usable.join(f, "comuna")
     bad_x = (F.col("latitud") < F.col("lx")) | (F.col("latitud") > F.col("ux"))
     bad_y = (F.col("longitud") < F.col("ly")) | (F.col("longitud") > F.col("uy"))

@@ -80,3 +80,21 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(features.radius_pairs(pts).select("customer_id", "nearby_customer_id").collect())
     b = sorted(features.radius_pairs(pts.repartition(7)).select("customer_id", "nearby_customer_id").collect())
     assert a == b
+
+
+def test_exact_quantiles_match_percentile(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = [("big", float(rnd.randint(0, 50))) for _ in range(5000)]  # many ties
+    rows += [("one", 7.0), ("two", 1.0), ("two", 4.0)]
+    rows += [("wide", rnd.uniform(-1e6, 1e6)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.q_0, r.q_1, r.q_2) for r in regions.exact_quantiles(df, "g", "v", [0.25, 0.5, 0.99], accuracy=100).collect()}
+    want = {
+        r.g: tuple(r.p)
+        for r in df.groupBy("g").agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.99))).alias("p")).collect()
+    }
+    assert got.keys() == want.keys()
+    for g in got:
+        assert all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip(got[g], want[g])), g
