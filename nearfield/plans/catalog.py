@@ -49,12 +49,10 @@ def work_root(spark: SparkSession) -> str:
     Only when the session names none (a local session, as in tests) is a
     fresh local folder created and set as the checkpoint folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = tempfile.mkdtemp(prefix="nearfield-")
-        spark.conf.set("spark.checkpoint.dir", d)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return f"{d.rstrip('/')}/nearfield"
 
