@@ -79,3 +79,29 @@ def test_backfill_equals_daily_runs(spark):
                             "2025-03-04", "2025-03-04", tempfile.mkdtemp(prefix="nearfield-day-"))
     assert per_day["2025-03-04"] == one.count()
     assert per_day["2025-03-03"] == 5
+
+
+def test_clustered_pair_store_files_cover_narrow_cell_ranges(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    root = str(data_dir() / "sf0.01")
+    geo = spark.read.parquet(f"{root}/geo_records.parquet")
+    lab = spark.read.parquet(f"{root}/label_records.parquet")
+    out = tempfile.mkdtemp(prefix="nearfield-clustered-")
+    stored = jobs.clustered_pair_store(geo, lab, "2025-03-30", out)
+    pairs = features.radius_pairs(features.labelled_points(cleaning.clean_geo(geo), cleaning.label_sets(lab)))
+    assert stored.count() == pairs.count()
+    ranges = []
+    for f in glob.glob(f"{out}/clustered_pairs/week_start=*/processing_date=*/*.parquet"):
+        meta = pq.ParquetFile(f).metadata
+        if meta.num_rows == 0:
+            continue
+        col = meta.schema.names.index("cell_x")
+        stats = [meta.row_group(i).column(col).statistics for i in range(meta.num_row_groups)]
+        ranges.append((min(s.min for s in stats), max(s.max for s in stats)))
+    ranges.sort()
+    assert len(ranges) > 1
+    # consecutive files share at most their boundary cell column
+    assert all(b[0] >= a[1] for a, b in zip(ranges, ranges[1:]))
