@@ -117,11 +117,11 @@ def label_geo_day_alignment(labels: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers(geo: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_customers(geo: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct customers per day and commune, with exact row counts.
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.02 keeps the
-    error well inside 5% at any group size while each sketch stays a few KB.
+    ``rsd`` is the relative standard deviation of the sketch; 0.01 puts a 5%
+    error five standard deviations out, and each sketch stays about 12 KB.
     """
     return (
         geo.where(F.col("ID").isNotNull())
