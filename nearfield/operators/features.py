@@ -213,12 +213,14 @@ def events_within_radius(
     A two-table grid join of all clean customers (probing the 3 x 3 block)
     against the labelled points; the customer's own labels never count.
     """
+    # labelled points are a subset of the customers: they probe, customers stay home
     j = radius_join(
         clean.select("ID", "east", "north"),
         points.select("ID", "east", "north", "events"),
         radius=radius,
         carry=(),
         right_carry=("events",),
+        probe="right",
     )
     return (
         j.select("id_a", "distance", F.explode("events_b").alias("event_type"))

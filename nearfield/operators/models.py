@@ -40,6 +40,7 @@ def proximity_features(
         points.select("ID", "east", "north", "events"),
         radius=radius,
         right_carry=("events",),
+        probe="right",
     )
     near = j.groupBy(F.col("id_a").alias("ID")).agg(
         F.count_if(F.array_contains("events_b", 1)).alias("near_type1"),

@@ -162,6 +162,7 @@ def radius_join(
     cell_load: int = DEFAULT_CELL_LOAD,
     max_hot_cells: int = DEFAULT_MAX_HOT_CELLS,
     materialize: bool | None = None,
+    probe: str = "left",
 ) -> DataFrame:
     """All pairs of points at most ``radius`` apart, exactly, via a grid join.
 
@@ -177,6 +178,12 @@ def radius_join(
     a NULL, NaN or infinite coordinate never pair. Both 0 and exactly
     ``radius`` qualify. ``metric`` is 'euclidean' or 'manhattan'.
 
+    In a two-table join one side is replicated into the 3 x 3 block of
+    cells and the other stays in its own cell; ``probe`` ('left' or
+    'right') names the replicated side. Choose the smaller one: the shuffle
+    carries nine rows per probing point and one per home point. Output
+    columns keep their ``_a`` = left, ``_b`` = right meaning either way.
+
     The gridded points feed three branches (probe rows, home rows and the
     hot-cell loads), and Catalyst prunes each branch differently, so their
     upstream shuffles are not all reused. With ``materialize`` (the default
@@ -187,6 +194,25 @@ def radius_join(
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}, got {metric!r}")
+    if probe not in ("left", "right"):
+        raise ValueError(f"probe must be 'left' or 'right', got {probe!r}")
+    if right is not None and probe == "right":
+        flipped = radius_join(
+            right,
+            left,
+            radius=radius,
+            key=key,
+            x=x,
+            y=y,
+            carry=list(carry if right_carry is None else right_carry),
+            right_carry=list(carry),
+            by=by,
+            metric=metric,
+            cell_load=cell_load,
+            max_hot_cells=max_hot_cells,
+            materialize=materialize,
+        )
+        return _swap_sides(flipped, by)
     if not radius > 0:
         raise ValueError("radius must be positive")
     self_join = right is None
@@ -289,6 +315,19 @@ def radius_join(
     )
 
 
+def _swap_sides(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exchange the ``_a`` and ``_b`` columns of a two-table join result."""
+    sides = [c for c in df.columns if c not in by and c != "distance"]
+    a_cols = [c for c in sides if c.endswith("_a")]
+    b_cols = [c for c in sides if c.endswith("_b")]
+    return df.select(
+        *by,
+        *[F.col(c).alias(c[:-2] + "_a") for c in b_cols],
+        *[F.col(c).alias(c[:-2] + "_b") for c in a_cols],
+        "distance",
+    )
+
+
 def cell_counts(points: DataFrame, x: str = "east", y: str = "north", size: float = DEFAULT_RADIUS) -> DataFrame:
     """Points per grid cell ``(floor(x/size), floor(y/size))``."""
     return (

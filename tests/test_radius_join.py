@@ -44,11 +44,13 @@ def test_self_join_equals_brute_force(spark, pts, radius, metric, cell_load):
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(left=points, right=points, cell_load=st.sampled_from([1, 2048]))
-def test_two_table_join_equals_brute_force(spark, left, right, cell_load):
+@given(left=points, right=points, cell_load=st.sampled_from([1, 2048]), probe=st.sampled_from(["left", "right"]))
+def test_two_table_join_equals_brute_force(spark, left, right, cell_load, probe):
     got = radius_join(
-        _df(spark, left, "l"), _df(spark, right, "r"), radius=50.0, right_carry=(), cell_load=cell_load
+        _df(spark, left, "l"), _df(spark, right, "r"), radius=50.0, right_carry=(), cell_load=cell_load,
+        probe=probe,
     )
+    assert got.columns[:4] == ["id_a", "x_a", "y_a", "id_b"]
     res = sorted((r.id_a, r.id_b, round(r.distance, 9)) for r in got.collect())
     want = sorted(
         (f"l{i:03d}", f"r{j:03d}", round(math.hypot(x1 - x2, y1 - y2), 9))
