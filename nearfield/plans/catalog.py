@@ -286,6 +286,10 @@ def approx_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return act.approx_distance_quantiles(_pairs(spark, root))
 
 
+def pair_persistence(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.pair_persistence(_geo(spark, root), _labels(spark, root))
+
+
 def proximity_clusters(spark: SparkSession, root: str) -> DataFrame:
     from nearfield.operators.clusters import proximity_clusters as pc
 

@@ -164,6 +164,29 @@ def daily_pairs(geo: DataFrame, labels: DataFrame, radius: float = DEFAULT_RADIU
     ).withColumn("week_start", monday_on_or_before("processing_date"))
 
 
+def pair_persistence(
+    geo: DataFrame, labels: DataFrame, radius: float = DEFAULT_RADIUS
+) -> DataFrame:
+    """Per pair of labelled customers, the delivery days on which they were close.
+
+    Each day's position of a customer is that day's first valid record (as
+    in the daily staging); a customer is labelled when it has any label.
+    Pairs are found per day by the grid join with the day as an extra key,
+    then counted per pair: days within ``radius``, first and last such day,
+    and the least distance seen.
+    """
+    from nearfield.operators.spatial import radius_join
+
+    points = _daily_first_record(geo).join(label_sets(labels).select("ID"), "ID")
+    p = radius_join(points, radius=radius, by=["load_date"])
+    return p.groupBy(F.col("id_a").alias("customer_id"), F.col("id_b").alias("nearby_customer_id")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("days_close"),
+        F.min("load_date").alias("first_day"),
+        F.max("load_date").alias("last_day"),
+        F.min("distance").alias("min_distance_m"),
+    )
+
+
 def daily_summary(pairs: DataFrame, with_max: bool = False) -> DataFrame:
     """Per run date, lower-ID customer and own event type: count, mean, min (and max)."""
     per = pairs.groupBy("processing_date", "customer_id").agg(
