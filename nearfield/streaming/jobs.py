@@ -154,6 +154,7 @@ _DAY_PARTIALS = T.StructType(
         T.StructField("max_landed_s", T.LongType()),
     ]
 )
+_PROGRESS = T.StructType([T.StructField("max_landed_s", T.LongType())])
 _DAY_IDS = T.StructType([T.StructField("load_date", T.DateType()), T.StructField("ID", T.StringType())])
 
 
@@ -167,9 +168,13 @@ def stream_daily_quality_counts(spark: SparkSession, root: str, out_root: str) -
     """
     from nearfield.functions import out_of_range
 
-    parts, ids, emitted = (_sub(out_root, n) for n in ("partials", "ids", "emitted"))
+    parts, ids, emitted, progress = (
+        _sub(out_root, n) for n in ("partials", "ids", "emitted", "progress")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # every row shows how far landings have progressed, accepted or not
+        _land(batch.agg(F.max(F.unix_seconds("landed_at")).alias("max_landed_s")), progress, batch_id)
         ok = _accepted_in_time(batch)
         _land(
             ok.groupBy("load_date").agg(
@@ -183,7 +188,7 @@ def stream_daily_quality_counts(spark: SparkSession, root: str, out_root: str) -
         )
         _land(ok.where(F.col("ID").isNotNull()).select("load_date", "ID").distinct(), ids, batch_id)
         # the latest landing seen so far: one value
-        seen = _landed(spark, parts, _DAY_PARTIALS).agg(F.max("max_landed_s")).first()[0]
+        seen = _landed(spark, progress, _PROGRESS).agg(F.max("max_landed_s")).first()[0]
         if seen is not None:
             closed = _day_totals(spark, parts, ids).where(
                 F.lit(seen) >= cutoff_seconds("load_date", ACCEPT_DAYS, 0)

@@ -32,3 +32,18 @@ def test_ingest_routes_every_row_once(spark):
     got = st.stream_raw_ingest(spark, root, out)
     assert got.count() == spark.read.parquet(f"{root}/geo_records.parquet").count()
     assert st.stream_raw_ingest(spark, root, out).count() == got.count()
+
+
+def test_daily_counts_emit_only_closed_days(spark):
+    root = str(data_dir() / "sf0.001")
+    out = tempfile.mkdtemp(prefix="nearfield-stream-")
+    final = {r.load_date: r for r in st.stream_daily_quality_counts(spark, root, out).collect()}
+    emitted = spark.read.parquet(f"{out}/emitted").drop("batch").collect()
+    latest = spark.read.parquet(f"{root}/geo_records.parquet").agg({"landed_at": "max"}).first()[0]
+    assert emitted
+    for r in emitted:
+        assert r.asDict() == final[r.load_date].asDict()
+    import datetime as dt
+
+    closed = {d for d in final if dt.datetime.combine(d + dt.timedelta(days=3), dt.time()) <= latest.replace(tzinfo=None)}
+    assert {r.load_date for r in emitted} == closed
