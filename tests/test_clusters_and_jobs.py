@@ -105,3 +105,21 @@ def test_clustered_pair_store_files_cover_narrow_cell_ranges(spark):
     assert len(ranges) > 1
     # consecutive files share at most their boundary cell column
     assert all(b[0] >= a[1] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_quality_gate_blocks_publishing_on_breach(spark):
+    import os
+
+    out = tempfile.mkdtemp(prefix="nearfield-gate-")
+    checks = {(r.table_name, r.check_name): r for r in jobs.quality_gate_job(geo_df(spark), labels_df(spark), "2025-03-30", out).collect()}
+    assert len(checks) == 12
+    assert checks[("geo_records", "duplicate_rate")].breached  # E appears twice in 13 rows
+    assert checks[("geo_records", "schema_mismatch")].observed == 0.0
+    assert not os.path.exists(f"{out}/summary")
+    # the same customers without defects pass and publish
+    clean_rows = [("A", "N", 350000.0, 6300000.0), ("B", "N", 350030.0, 6300040.0), ("D", "N", 350000.0, 6300000.0)]
+    clean_labels = [("A", 1), ("B", 2), ("D", 1)]
+    ok = jobs.quality_gate_job(geo_df(spark, clean_rows), labels_df(spark, clean_labels), "2025-03-30", out)
+    assert not any(r.breached for r in ok.collect())
+    published = read_history(spark, f"{out}/summary").collect()
+    assert {(r.customer_id, r.event_type) for r in published} == {("A", 1), ("B", 2)}
