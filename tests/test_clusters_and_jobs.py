@@ -123,3 +123,41 @@ def test_quality_gate_blocks_publishing_on_breach(spark):
     assert not any(r.breached for r in ok.collect())
     published = read_history(spark, f"{out}/summary").collect()
     assert {(r.customer_id, r.event_type) for r in published} == {("A", 1), ("B", 2)}
+
+
+def test_weekly_upsert_is_idempotent_and_keeps_other_dates(spark):
+    from nearfield.sources.tables import SUMMARY_SCHEMA
+
+    hist_rows = [
+        ("A", "N", 1, 9, 1.0, 1.0, None, dt.date(2025, 3, 3), dt.date(2025, 3, 3)),  # replaced
+        ("A", "N", 1, 9, 1.0, 1.0, None, dt.date(2025, 3, 3), dt.date(2025, 3, 3)),  # repeat, replaced
+        ("Q", "N", 2, 1, 2.0, 2.0, 2.0, dt.date(2025, 3, 3), dt.date(2025, 3, 3)),  # untouched key
+        ("A", "N", 1, 4, 3.0, 3.0, 3.0, dt.date(2025, 3, 2), dt.date(2025, 2, 24)),  # other date
+        ("A", "N", 1, 4, 3.0, 3.0, 3.0, dt.date(2025, 3, 2), dt.date(2025, 2, 24)),  # exact repeat stays
+    ]
+    history_df = spark.createDataFrame(hist_rows, SUMMARY_SCHEMA)
+    out = tempfile.mkdtemp(prefix="nearfield-upsert-")
+    once = jobs.weekly_upsert_job(history_df, geo_df(spark), labels_df(spark), "2025-03-03", out)
+    rows = sorted(tuple(r) for r in once.collect())
+    twice = jobs.upsert(once, jobs.weekly_updates(geo_df(spark), labels_df(spark), "2025-03-03"))
+    assert sorted(tuple(r) for r in twice.collect()) == rows
+    a = [r for r in once.collect() if r.customer_id == "A" and r.processing_date == dt.date(2025, 3, 3)]
+    assert sorted((r.event_type, r.nearby_count, r.max_distance_m) for r in a) == [(1, 3, 50.0), (2, 3, 50.0)]
+    assert sum(1 for r in once.collect() if r.processing_date == dt.date(2025, 3, 2)) == 2
+    assert any(r.customer_id == "Q" for r in once.collect())
+    week = spark.read.parquet(f"{out}/weekly/week=2025-03-03").count()
+    assert week == sum(1 for r in once.collect() if r.processing_date >= dt.date(2025, 3, 3))
+
+
+def test_daily_staging_keeps_one_row_per_day_and_customer(spark):
+    out = tempfile.mkdtemp(prefix="nearfield-staging-")
+    day2 = dt.date(2025, 3, 4)
+    geo = geo_df(spark).unionByName(geo_df(spark)).unionByName(geo_df(spark, day=day2))
+    staged = jobs.daily_staging_job(geo, labels_df(spark), "2025-03-04", out)
+    per_day = {str(r[0]): r[1] for r in staged.groupBy("load_date").count().collect()}
+    assert per_day == {"2025-03-03": 9, "2025-03-04": 9}
+    # re-staging with a changed second day replaces only that day
+    geo2 = geo_df(spark).unionByName(geo_df(spark, day=day2).where(F.col("ID") != "A"))
+    again = jobs.daily_staging_job(geo2, labels_df(spark), "2025-03-04", out)
+    per_day = {str(r[0]): r[1] for r in again.groupBy("load_date").count().collect()}
+    assert per_day == {"2025-03-03": 9, "2025-03-04": 8}
