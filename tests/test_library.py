@@ -98,3 +98,20 @@ def test_exact_quantiles_match_percentile(spark):
     assert got.keys() == want.keys()
     for g in got:
         assert all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip(got[g], want[g])), g
+
+
+def test_evolving_history_unions_schemas(spark):
+    base = tempfile.mkdtemp(prefix="nearfield-evolve-")
+    old = spark.createDataFrame([("a", 1)], "customer_id string, event_type int")
+    new = spark.createDataFrame([("b", 2, 7.5)], "customer_id string, event_type int, max_distance_m double")
+    old.write.parquet(f"{base}/old")
+    new.write.parquet(f"{base}/new")
+    got = {r.customer_id: r.max_distance_m for r in history.evolving_history(spark, [f"{base}/old", f"{base}/new"]).collect()}
+    assert got == {"a": None, "b": 7.5}
+
+
+def test_commune_lookup_by_name(spark):
+    clean = cleaning.clean_geo(geo_df(spark))
+    got = [r.ID for r in cleaning.commune_lookup(clean, "N").collect()]
+    assert got == ["A", "B", "D", "G"]
+    assert cleaning.commune_lookup(clean, "n").count() == 0  # communes compare exactly
