@@ -50,15 +50,24 @@ def check_schema(spark: SparkSession, path: str, expected: T.StructType) -> None
         raise ValueError(f"unexpected schema at {path}: {stored.simpleString()}")
 
 
-def raw_stream(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    """A file stream over one raw table, after checking its schema.
-
-    The path is given as a one-file glob so the file source can list it
-    like a folder of arriving files.
+def raw_stream(
+    spark: SparkSession,
+    root: str,
+    table: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A file stream over one raw table (a file or a folder of files), after checking its schema.
+
+    The path is given as a glob so the file source lists it like a folder
+    of arriving files; ``max_files_per_trigger`` bounds each micro-batch.
     """
     path = table_path(root, table)
     check_schema(spark, path, schema)
-    return spark.readStream.schema(schema).parquet(path[:-1] + "[" + path[-1] + "]")
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -106,14 +115,16 @@ def _reason() -> F.Column:
     )
 
 
-def stream_raw_ingest(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+def stream_raw_ingest(
+    spark: SparkSession, root: str, out_root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Validate every raw location row; land accepted rows by day, quarantine the rest.
 
     Accepted rows go to ``staging`` partitioned by load_date, rejected rows
     with their reason to ``quarantine``. Returns every input row exactly
     once with its reason (NULL when accepted).
     """
-    s = raw_stream(spark, root, "geo_records", GEO_SCHEMA).withColumn("reason", _reason())
+    s = raw_stream(spark, root, "geo_records", GEO_SCHEMA, max_files_per_trigger).withColumn("reason", _reason())
     ck = _sub(out_root, "_checkpoints")
     _sink(s.where(F.col("reason").isNull()).drop("reason"), _sub(out_root, "staging"), _sub(ck, "staging"), ("load_date",))
     _sink(s.where(F.col("reason").isNotNull()), _sub(out_root, "quarantine"), _sub(ck, "quarantine"))
@@ -125,10 +136,12 @@ def stream_raw_ingest(spark: SparkSession, root: str, out_root: str) -> DataFram
     return accepted.unionByName(rejected)
 
 
-def stream_late_row_quarantine(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+def stream_late_row_quarantine(
+    spark: SparkSession, root: str, out_root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Route rows landing after 06:00 UTC of the next day to a late table, the rest to staging."""
     cut = cutoff_seconds("load_date", CUTOFF_DAYS, CUTOFF_HOUR)
-    s = raw_stream(spark, root, "geo_records", GEO_SCHEMA).withColumn(
+    s = raw_stream(spark, root, "geo_records", GEO_SCHEMA, max_files_per_trigger).withColumn(
         "_late_s", F.unix_seconds("landed_at") - cut
     )
     ck = _sub(out_root, "_checkpoints")
@@ -158,7 +171,9 @@ _PROGRESS = T.StructType([T.StructField("max_landed_s", T.LongType())])
 _DAY_IDS = T.StructType([T.StructField("load_date", T.DateType()), T.StructField("ID", T.StringType())])
 
 
-def stream_daily_quality_counts(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+def stream_daily_quality_counts(
+    spark: SparkSession, root: str, out_root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Per delivery day: rows, NULL IDs, out-of-range rows and distinct IDs, from a stream.
 
     Rows landing three or more days after their load_date are ignored. Each
@@ -195,7 +210,7 @@ def stream_daily_quality_counts(spark: SparkSession, root: str, out_root: str) -
             )
             _land(closed, emitted, batch_id)
 
-    _run(raw_stream(spark, root, "geo_records", GEO_SCHEMA), handle, _sub(out_root, "_checkpoint"))
+    _run(raw_stream(spark, root, "geo_records", GEO_SCHEMA, max_files_per_trigger), handle, _sub(out_root, "_checkpoint"))
     return _day_totals(spark, parts, ids)
 
 
@@ -226,7 +241,9 @@ _CUSTOMER_DAY = T.StructType(
 )
 
 
-def stream_commune_daily_customers(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+def stream_commune_daily_customers(
+    spark: SparkSession, root: str, out_root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Distinct located customers per commune and day, with a three-day lateness bound."""
     landed = _sub(out_root, "customers")
 
@@ -236,7 +253,7 @@ def stream_commune_daily_customers(spark: SparkSession, root: str, out_root: str
         )
         _land(ok.select("load_date", "comuna", "ID").distinct(), landed, batch_id)
 
-    _run(raw_stream(spark, root, "geo_records", GEO_SCHEMA), handle, _sub(out_root, "_checkpoint"))
+    _run(raw_stream(spark, root, "geo_records", GEO_SCHEMA, max_files_per_trigger), handle, _sub(out_root, "_checkpoint"))
     return (
         _landed(spark, landed, _CUSTOMER_DAY)
         .groupBy("load_date", "comuna")
@@ -255,39 +272,40 @@ _SETS_SCHEMA = T.StructType(
 SET_BUCKETS = 16
 
 
-def stream_label_sets(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+def stream_label_sets(
+    spark: SparkSession, root: str, out_root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep each customer's event set from the label stream, upserted by ID.
 
-    The table is partitioned by a hash bucket of the ID. Each batch merges
-    its customers into the buckets it touches: the merged buckets are staged
-    under the batch id, then replace those buckets by a dynamic overwrite.
-    Merging is a set union and a minimum, so replaying a batch changes
-    nothing.
+    The per-customer set and first landing live in Spark's streaming state
+    store (a stateful aggregation in update mode, saved in the checkpoint),
+    so a restart resumes from the saved state. Each micro-batch emits only
+    the customers whose state changed, with their full current set; those
+    rows replace the customers' rows in a table partitioned by a hash
+    bucket of the ID. The touched buckets are rebuilt in a staging folder
+    named after the batch and then swapped in by a dynamic partition
+    overwrite, so a replayed batch rewrites the same rows.
     """
     table = _sub(out_root, "label_sets")
     staging = _sub(out_root, "_staging")
+    sets = (
+        raw_stream(spark, root, "label_records", LABEL_SCHEMA, max_files_per_trigger)
+        .where(F.col("ID").isNotNull() & F.col("event").isNotNull())
+        .groupBy("ID")
+        .agg(F.collect_set("event").alias("_set"), F.min("landed_at").alias("first_landed_at"))
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upd = (
-            batch.where(F.col("ID").isNotNull() & F.col("event").isNotNull())
-            .groupBy("ID")
-            .agg(
-                F.array_sort(F.collect_set("event")).alias("events"),
-                F.min("landed_at").alias("first_landed_at"),
-            )
-            .withColumn("bucket", F.pmod(F.xxhash64("ID"), F.lit(SET_BUCKETS)).cast("int"))
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        upd = changed.select(
+            "ID",
+            F.array_sort("_set").alias("events"),
+            "first_landed_at",
+            F.pmod(F.xxhash64("ID"), F.lit(SET_BUCKETS)).cast("int").alias("bucket"),
         )
         current = _read_sets(spark, table)
         touched = upd.select("bucket").distinct()
-        merged = (
-            current.join(touched, "bucket", "left_semi")
-            .unionByName(upd)
-            .groupBy("bucket", "ID")
-            .agg(
-                F.array_sort(F.array_distinct(F.flatten(F.collect_list("events")))).alias("events"),
-                F.min("first_landed_at").alias("first_landed_at"),
-            )
-        )
+        kept = current.join(touched, "bucket", "left_semi").join(upd.select("ID"), "ID", "left_anti")
+        merged = kept.select(*_SETS_SCHEMA.fieldNames()).unionByName(upd)
         stage = f"{staging}/batch={batch_id}"
         merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
         (
@@ -299,7 +317,14 @@ def stream_label_sets(spark: SparkSession, root: str, out_root: str) -> DataFram
             .parquet(table)
         )
 
-    _run(raw_stream(spark, root, "label_records", LABEL_SCHEMA), handle, _sub(out_root, "_checkpoint"))
+    q = (
+        sets.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", _sub(out_root, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
     return _read_sets(spark, table).select("ID", "events", "first_landed_at")
 
 
@@ -328,7 +353,9 @@ def _arrival_status(df: DataFrame) -> DataFrame:
     return df.withColumn("status", F.when(on_time, F.lit("on_time")).otherwise(F.lit("late")))
 
 
-def stream_file_arrivals(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+def stream_file_arrivals(
+    spark: SparkSession, root: str, out_root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Per source and delivery day: first landing, file count and on-time status.
 
     After each batch, days of a source between its first and latest seen
@@ -374,5 +401,5 @@ def stream_file_arrivals(spark: SparkSession, root: str, out_root: str) -> DataF
         )
         _land(missing.select("source", "load_date", F.lit("missing").alias("alert")), alerts, batch_id)
 
-    _run(raw_stream(spark, root, "landings", LANDINGS_SCHEMA), handle, _sub(out_root, "_checkpoint"))
+    _run(raw_stream(spark, root, "landings", LANDINGS_SCHEMA, max_files_per_trigger), handle, _sub(out_root, "_checkpoint"))
     return _arrival_status(totals())

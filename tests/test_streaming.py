@@ -47,3 +47,37 @@ def test_daily_counts_emit_only_closed_days(spark):
 
     closed = {d for d in final if dt.datetime.combine(d + dt.timedelta(days=3), dt.time()) <= latest.replace(tzinfo=None)}
     assert {r.load_date for r in emitted} == closed
+
+
+def test_label_sets_state_across_many_batches(spark):
+    from pyspark.sql import functions as F
+
+    root = str(data_dir() / "sf0.01")
+    # the same label table stored as several files, one file per micro-batch
+    src = tempfile.mkdtemp(prefix="nearfield-src-")
+    labels = spark.read.parquet(f"{root}/label_records.parquet")
+    labels.orderBy("landed_at").repartitionByRange(4, "landed_at").write.parquet(f"{src}/label_records.parquet")
+    out = tempfile.mkdtemp(prefix="nearfield-stream-")
+    got = st.stream_label_sets(spark, src, out, max_files_per_trigger=1)
+    want = cleaning.label_sets(labels).join(
+        labels.where(F.col("ID").isNotNull() & F.col("event").isNotNull())
+        .groupBy("ID")
+        .agg(F.min("landed_at").alias("first_landed_at")),
+        "ID",
+    )
+    assert rows(got.collect()) == rows(want.select("ID", "events", "first_landed_at").collect())
+    import os
+
+    commits = [p for p in os.listdir(f"{out}/_checkpoint/commits") if p.isdigit()]
+    assert len(commits) >= 4
+
+
+def test_geo_stream_results_do_not_depend_on_batching(spark):
+    root = str(data_dir() / "sf0.001")
+    src = tempfile.mkdtemp(prefix="nearfield-src-")
+    geo = spark.read.parquet(f"{root}/geo_records.parquet")
+    geo.repartitionByRange(3, "landed_at").write.parquet(f"{src}/geo_records.parquet")
+    for job in (st.stream_daily_quality_counts, st.stream_commune_daily_customers, st.stream_raw_ingest):
+        one = rows(job(spark, root, tempfile.mkdtemp(prefix="nearfield-one-")).collect())
+        many = rows(job(spark, src, tempfile.mkdtemp(prefix="nearfield-many-"), max_files_per_trigger=1).collect())
+        assert one == many, job.__name__
