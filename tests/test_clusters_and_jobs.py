@@ -161,3 +161,21 @@ def test_daily_staging_keeps_one_row_per_day_and_customer(spark):
     again = jobs.daily_staging_job(geo2, labels_df(spark), "2025-03-04", out)
     per_day = {str(r[0]): r[1] for r in again.groupBy("load_date").count().collect()}
     assert per_day == {"2025-03-03": 9, "2025-03-04": 8}
+
+
+def test_command_line_daily_and_query(spark):
+    from nearfield.plans import cli
+
+    root = str(data_dir() / "sf0.001")
+    out = tempfile.mkdtemp(prefix="nearfield-cli-")
+    cli.main(["daily", "--input-path", root, "--output-path", out, "--run-date", "2025-03-30"])
+    summary = read_history(spark, f"{out}/summary")
+    assert summary.count() == catalog_summary_count(spark, root)
+    cli.main(["query", "label_profile", "--input-path", root, "--output-path", out])
+    assert spark.read.parquet(f"{out}/label_profile").count() == 1
+
+
+def catalog_summary_count(spark, root):
+    from nearfield.plans import catalog
+
+    return catalog.neighbor_summary(spark, root).count()
