@@ -27,13 +27,17 @@ PAIR_COLUMNS = (
 )
 
 
-def labelled_points(clean: DataFrame, sets: DataFrame) -> DataFrame:
-    """Inner join of clean locations and label sets on the exact ID.
+def labelled_points(clean: DataFrame, sets: DataFrame, how: str = "inner") -> DataFrame:
+    """Clean locations joined to label sets on the exact ID.
 
-    The label sets are not forced into a broadcast: they grow with the data,
-    so Catalyst and adaptive execution choose the strategy from real sizes.
+    ``how='inner'`` keeps labelled customers only; ``how='left'`` keeps every
+    clean customer, with NULL events when it has no label. The label sets
+    are not forced into a broadcast: they grow with the data, so Catalyst
+    and adaptive execution choose the strategy from real sizes.
     """
-    return clean.join(sets, "ID", "inner").select("ID", "comuna", "east", "north", "events")
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
+    return clean.join(sets, "ID", how).select("ID", "comuna", "east", "north", "events")
 
 
 def radius_pairs(
@@ -81,7 +85,7 @@ def radius_pairs_all_customers(
     clean: DataFrame, sets: DataFrame, radius: float = DEFAULT_RADIUS
 ) -> DataFrame:
     """Pairs over every clean customer, labelled or not (labels left-joined)."""
-    points = clean.join(sets, "ID", "left").select("ID", "comuna", "east", "north", "events")
+    points = labelled_points(clean, sets, how="left")
     p = radius_join(points, radius=radius, carry=("comuna", "events"))
     return p.select(
         F.col("id_a").alias("customer_id"),

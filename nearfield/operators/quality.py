@@ -25,13 +25,20 @@ def summary_null_audit(summary: DataFrame) -> DataFrame:
     )
 
 
-def summary_duplicate_audit(summary: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most repeated (customer, event type) keys seen more than once."""
+def summary_duplicate_audit(
+    summary: DataFrame, k: int = 20, keys: tuple[str, ...] = ("customer_id", "event_type")
+) -> DataFrame:
+    """The ``k`` most repeated keys seen more than once, ties by the keys ascending.
+
+    With the default keys every run date counts, so a customer present on
+    several runs looks repeated; add ``processing_date`` to the keys to
+    audit duplicates within runs.
+    """
     return (
-        summary.groupBy("customer_id", "event_type")
+        summary.groupBy(*keys)
         .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
         .where(F.col("occurrences") > 1)
-        .orderBy(F.col("occurrences").desc(), F.col("customer_id").asc(), F.col("event_type").asc())
+        .orderBy(F.col("occurrences").desc(), *[F.col(c).asc() for c in keys])
         .limit(k)
     )
 
