@@ -95,62 +95,77 @@ def _pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_null_audit(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of customer, commune and event type over every stored summary row."""
     return qual.summary_null_audit(tab.read_history(spark, root))
 
 
 def summary_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most repeated (customer, event type) keys in the stored summary."""
     return qual.summary_duplicate_audit(tab.read_history(spark, root))
 
 
 def commune_bbox(spark: SparkSession, root: str) -> DataFrame:
+    """Least and greatest raw easting and northing per commune, NaN ignored."""
     return reg.commune_bbox(_geo(spark, root))
 
 
 def bbox_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Raw location rows outside their commune's trusted box."""
     return reg.bbox_outliers(_geo(spark, root), tab.read_boxes(spark, root))
 
 
 def commune_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Located type 2 label rows per commune (repeats multiply) and the national total."""
     return reg.commune_event_counts(_labels(spark, root), _geo(spark, root))
 
 
 def top_communes(spark: SparkSession, root: str) -> DataFrame:
+    """First 20 communes by located type 2 events, dense-ranked, with percent share."""
     return reg.top_communes(commune_event_counts(spark, root))
 
 
 def top_communes_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Communes with a competition rank of 20 or better by located type 2 events."""
     return reg.top_communes_rank(commune_event_counts(spark, root))
 
 
 def commune_geo_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinate statistics of located type 1 label rows per commune."""
     return reg.commune_geo_stats(_labels(spark, root), _geo(spark, root))
 
 
 def commune_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Communes whose mean type 1 easting is over 10% from the mean of commune means."""
     return reg.commune_deviation(commune_geo_stats(spark, root))
 
 
 def commune_event_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Stored summary rows of type 1 and type 2 per commune and their ratio."""
     return reg.commune_event_ratio(tab.read_history(spark, root))
 
 
 def extreme_point_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Per commune, distance between the type 1 events of greatest and least easting."""
     return reg.extreme_point_distance(_labels(spark, root), _geo(spark, root))
 
 
 def commune_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows outside their commune's 1.5 IQR quartile fences, with the failing axis."""
     return reg.commune_outliers(_geo(spark, root))
 
 
 def commune_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per commune: labelled customers, paired customers, pairs and mean pair distance."""
     return reg.commune_metrics(_points(spark, root), _pairs(spark, root))
 
 
 def cross_commune_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs joining two different named communes, summarised per commune pair."""
     return reg.cross_commune_pairs(_pairs(spark, root))
 
 
 def labelled_coverage_by_commune(spark: SparkSession, root: str) -> DataFrame:
+    """Per commune: clean customers, labelled ones, and the labelled share."""
     return reg.labelled_coverage_by_commune(_clean(spark, root), _sets(spark, root))
 
 
@@ -158,30 +173,37 @@ def labelled_coverage_by_commune(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bounds_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Raw location rows with both coordinates inside the valid UTM bounds."""
     return cln.bounds_filter(_geo(spark, root))
 
 
 def clean_geo(spark: SparkSession, root: str) -> DataFrame:
+    """One clean location per customer: valid point, non-NULL ID, first record kept."""
     return _clean(spark, root)
 
 
 def clean_geo_latest(spark: SparkSession, root: str) -> DataFrame:
+    """One clean location per customer, keeping its most recent valid record."""
     return cln.clean_geo_latest(_geo(spark, root))
 
 
 def clean_geo_most_frequent(spark: SparkSession, root: str) -> DataFrame:
+    """One clean location per customer, keeping its most frequent valid position."""
     return cln.clean_geo_most_frequent(_geo(spark, root))
 
 
 def label_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct event values per customer from the raw labels."""
     return _sets(spark, root)
 
 
 def label_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw label rows per (customer, event value), NULL event included."""
     return cln.label_counts(_labels(spark, root))
 
 
 def cleaning_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in, dropped per cleaning reason, and kept, for both raw inputs."""
     return cln.cleaning_ledger(_geo(spark, root), _labels(spark, root))
 
 
@@ -207,11 +229,13 @@ def commune_lookup(spark: SparkSession, root: str, comuna: str | None = None) ->
 
 
 def orphan_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled IDs without a clean location, which the label join drops."""
     geo = _geo(spark, root)
     return cln.orphan_labels(_labels(spark, root), geo, cln.clean_geo(geo))
 
 
 def position_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose valid records disagree: positions, spread and same-day conflicts."""
     from nearfield.operators.conflicts import position_conflicts as pc
 
     return pc(_geo(spark, root))
@@ -221,76 +245,94 @@ def position_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_points(spark: SparkSession, root: str) -> DataFrame:
+    """Clean locations of customers that have a label set."""
     return _points(spark, root)
 
 
 def radius_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of labelled customers within 50 m, lower ID first."""
     return _pairs(spark, root).select(*fea.PAIR_COLUMNS)
 
 
 def radius_pairs_all_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of clean customers within 50 m, with events when known."""
     return fea.radius_pairs_all_customers(_clean(spark, root), _sets(spark, root))
 
 
 def radius_pairs_manhattan(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of labelled customers within 50 m under the L1 metric."""
     return fea.radius_pairs_manhattan(_points(spark, root))
 
 
 def pair_features(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The pair table stamped with the run date and its week."""
     return fea.pair_features(_pairs(spark, root), run_date)
 
 
 def neighbor_summary(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Per lower-ID customer and own event type: neighbour count, mean and least distance."""
     return fea.neighbor_summary(_pairs(spark, root), run_date)
 
 
 def neighbor_summary_symmetric(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and own event type, with every pair credited to both members."""
     return fea.neighbor_summary_symmetric(_pairs(spark, root))
 
 
 def events_within_radius(spark: SparkSession, root: str) -> DataFrame:
+    """For every clean customer, labelled neighbours within 50 m by their event type."""
     clean = _clean(spark, root)
     points = fea.labelled_points(clean, _sets(spark, root))
     return fea.events_within_radius(clean, points)
 
 
 def pair_volume_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Naive and grid candidate pair counts and the fullest cell, before joining."""
     return spa.pair_volume_estimate(_points(spark, root))
 
 
 def nearest_labelled_neighbor(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled customer's closest labelled neighbour within 50 m."""
     return fea.nearest_labelled_neighbor(_pairs(spark, root))
 
 
 def top3_neighbors(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled customer's three closest labelled neighbours within 50 m."""
     return fea.top_neighbors(_pairs(spark, root), 3)
 
 
 def hot_cells_topk(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 grid cells holding the most clean customers."""
     return spa.hot_cells_topk(_clean(spark, root))
 
 
 def cell_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers and rows per delivery day and 50 m grid cell."""
     return spa.cell_occupancy(cln.valid_geo(_geo(spark, root)))
 
 
 def event_colocation(spark: SparkSession, root: str) -> DataFrame:
+    """How often each pair of event types meets within 50 m."""
     return fea.event_colocation(_pairs(spark, root))
 
 
 def pairs_by_distance_band(spark: SparkSession, root: str) -> DataFrame:
+    """Pair distances in 10 m bands per commune of the lower-ID customer."""
     return fea.pairs_by_distance_band(_pairs(spark, root))
 
 
 def approx_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile pair distance per commune."""
     return act.approx_distance_quantiles(_pairs(spark, root))
 
 
 def pair_persistence(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which each pair of labelled customers was within 50 m."""
     return jobs.pair_persistence(_geo(spark, root), _labels(spark, root))
 
 
 def proximity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of labelled customers linked by pairs within 50 m."""
     from nearfield.operators.clusters import proximity_clusters as pc
 
     return pc(_pairs(spark, root), work_root(spark))
@@ -300,56 +342,68 @@ def proximity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and column types of every raw input table."""
     return prof.table_shape({t: tab.read_table(spark, root, t) for t in tab.RAW_TABLES})
 
 
 def surplus_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows beyond one per customer ID in each raw input."""
     return prof.surplus_rows(_geo(spark, root), tab.GEO).unionByName(
         prof.surplus_rows(_labels(spark, root), tab.LABELS)
     )
 
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs per column of the raw location and label tables."""
     return prof.null_counts(_geo(spark, root), tab.GEO).unionByName(
         prof.null_counts(_labels(spark, root), tab.LABELS)
     )
 
 
 def coordinate_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Least and greatest raw easting and northing."""
     return prof.coordinate_extent(_geo(spark, root))
 
 
 def out_of_range_count(spark: SparkSession, root: str) -> DataFrame:
+    """Raw location rows with a coordinate outside the valid bounds."""
     return prof.out_of_range_count(_geo(spark, root))
 
 
 def event_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Raw label rows per event value, NULL included."""
     return prof.event_distribution(_labels(spark, root))
 
 
 def geo_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One-row quality profile of the raw location table."""
     return prof.geo_profile(_geo(spark, root))
 
 
 def label_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One-row quality profile of the raw label table."""
     return prof.label_profile(_labels(spark, root))
 
 
 def numeric_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, extremes, mean and sample deviation of each raw coordinate."""
     return prof.numeric_summary(_geo(spark, root))
 
 
 def duplicated_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Customer IDs found on more than one row, per raw input."""
     return prof.duplicated_keys(_geo(spark, root), tab.GEO).unionByName(
         prof.duplicated_keys(_labels(spark, root), tab.LABELS)
     )
 
 
 def key_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customer IDs in the location table, the label table, and both."""
     return prof.key_overlap(_geo(spark, root), _labels(spark, root))
 
 
 def daily_profile_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery day: rows, NULL IDs, out-of-range, surplus and late rows."""
     return prof.daily_profile_trend(_geo(spark, root))
 
 
@@ -357,26 +411,31 @@ def daily_profile_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrival_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per source and calendar day: first landing, file count and on-time status."""
     return qual.late_arrival_check(tab.read_landings(spark, root))
 
 
 def manifest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Claimed against delivered rows for every landed file."""
     return qual.manifest_reconciliation(
         tab.read_landings(spark, root), _geo(spark, root), _labels(spark, root)
     )
 
 
 def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """File paths delivered more than once and the rows their repeats added."""
     return qual.redelivered_files(
         tab.read_landings(spark, root), _geo(spark, root), _labels(spark, root)
     )
 
 
 def weekly_history_read(spark: SparkSession, root: str, week: str = HISTORY_WEEK) -> DataFrame:
+    """Stored summary rows of one ISO week, labelled with it."""
     return hist.weekly_history_read(tab.read_history(spark, root), week)
 
 
 def snapshot_as_of(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """The latest stored summary run on or before a date."""
     return hist.snapshot_as_of(tab.read_history(spark, root), as_of)
 
 
@@ -384,26 +443,32 @@ def snapshot_as_of(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF)
 
 
 def customer_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: days seen and the move from first to latest position."""
     return act.customer_movement(_geo(spark, root))
 
 
 def customer_activity_days(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers were seen on exactly n delivery days."""
     return act.customer_activity_days(cln.valid_geo(_geo(spark, root)))
 
 
 def weekly_commune_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly distinct customers per commune and the change from the week before."""
     return act.weekly_commune_trend(cln.valid_geo(_geo(spark, root)))
 
 
 def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each week's customers seen again the next week."""
     return act.weekly_retention(cln.valid_geo(_geo(spark, root)))
 
 
 def label_geo_day_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: labelled customers and how many also had a valid location."""
     return act.label_geo_day_alignment(_labels(spark, root), _geo(spark, root))
 
 
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-estimated distinct customers per day and commune, with exact rows."""
     return act.approx_distinct_customers(_geo(spark, root))
 
 
@@ -411,11 +476,13 @@ def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def proximity_job(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The daily job: profile, clean, pair and publish pairs and summary for a run date."""
     out = job_root(spark, "proximity_job", root)
     return jobs.proximity_job(_geo(spark, root), _labels(spark, root), run_date, out)
 
 
 def clustered_pair_store(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Publish a run's pair table range-clustered by grid cell."""
     out = job_root(spark, "clustered_pair_store", root)
     return jobs.clustered_pair_store(_geo(spark, root), _labels(spark, root), run_date, out)
 
@@ -423,11 +490,13 @@ def clustered_pair_store(spark: SparkSession, root: str, run_date: str = RUN_DAT
 def backfill_job(
     spark: SparkSession, root: str, start: str = BACKFILL_START, end: str = BACKFILL_END
 ) -> DataFrame:
+    """Recompute pairs and summaries for every day of a range, each from its own rows."""
     out = job_root(spark, "backfill_job", root)
     return jobs.backfill_job(_geo(spark, root), _labels(spark, root), start, end, out)
 
 
 def weekly_upsert_job(spark: SparkSession, root: str, run_date: str = UPSERT_RUN_DATE) -> DataFrame:
+    """Merge one day's summary into the stored history and publish its week."""
     out = job_root(spark, "weekly_upsert_job", root)
     return jobs.weekly_upsert_job(
         tab.read_history(spark, root), _geo(spark, root), _labels(spark, root), run_date, out
@@ -435,16 +504,19 @@ def weekly_upsert_job(spark: SparkSession, root: str, run_date: str = UPSERT_RUN
 
 
 def quality_gate_job(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Check both raw inputs against limits and publish only when none is breached."""
     out = job_root(spark, "quality_gate_job", root)
     return jobs.quality_gate_job(_geo(spark, root), _labels(spark, root), run_date, out)
 
 
 def daily_staging_job(spark: SparkSession, root: str, as_of: str = STAGING_AS_OF) -> DataFrame:
+    """Stage the last 30 delivery days, each cleaned on its own rows."""
     out = job_root(spark, "daily_staging_job", root)
     return jobs.daily_staging_job(_geo(spark, root), _labels(spark, root), as_of, out)
 
 
 def curated_summary_job(spark: SparkSession, root: str, since: str = CURATED_SINCE) -> DataFrame:
+    """Publish customers and proximity events per commune and event type."""
     out = job_root(spark, "curated_summary_job", root)
     return jobs.curated_summary_job(tab.read_history(spark, root), since, out)
 
@@ -453,12 +525,14 @@ def curated_summary_job(spark: SparkSession, root: str, since: str = CURATED_SIN
 
 
 def stream_raw_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Validate streamed location rows; stage accepted ones, quarantine the rest."""
     from nearfield.streaming import jobs as st
 
     return st.stream_raw_ingest(spark, root, job_root(spark, "stream_raw_ingest", root))
 
 
 def stream_daily_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running per-day volume and defect counts from the location stream."""
     from nearfield.streaming import jobs as st
 
     return st.stream_daily_quality_counts(
@@ -467,6 +541,7 @@ def stream_daily_quality_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_late_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Route streamed rows that land after the cutoff into a late table."""
     from nearfield.streaming import jobs as st
 
     return st.stream_late_row_quarantine(
@@ -475,12 +550,14 @@ def stream_late_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_label_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Event sets per customer maintained from the label stream."""
     from nearfield.streaming import jobs as st
 
     return st.stream_label_sets(spark, root, job_root(spark, "stream_label_sets", root))
 
 
 def stream_commune_daily_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct located customers per commune and day from the stream."""
     from nearfield.streaming import jobs as st
 
     return st.stream_commune_daily_customers(
@@ -489,6 +566,7 @@ def stream_commune_daily_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """First landing and cutoff status per source and day from the arrival stream."""
     from nearfield.streaming import jobs as st
 
     return st.stream_file_arrivals(spark, root, job_root(spark, "stream_file_arrivals", root))
@@ -498,6 +576,7 @@ def stream_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """K-means segments of customers over proximity features."""
     from nearfield.operators import models
 
     clean = _clean(spark, root)
@@ -506,6 +585,7 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Likelihood of a type 1 event per labelled customer from proximity features."""
     from nearfield.operators import models
 
     clean = _clean(spark, root)
