@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearfield.functions import DEFAULT_RADIUS, monday_on_or_before, round_half_up, to_date_col
-from nearfield.operators.spatial import radius_join
+from nearfield.operators.spatial import durable, radius_join
 
 PAIR_COLUMNS = (
     "customer_id",
@@ -210,14 +210,18 @@ def top_neighbors(pairs: DataFrame, k: int = 3) -> DataFrame:
 
 
 def events_within_radius(
-    clean: DataFrame, points: DataFrame, radius: float = DEFAULT_RADIUS
+    clean: DataFrame, sets: DataFrame, radius: float = DEFAULT_RADIUS
 ) -> DataFrame:
     """For every clean customer, labelled points within ``radius`` by their event type.
 
-    A two-table grid join of all clean customers (probing the 3 x 3 block)
-    against the labelled points; the customer's own labels never count.
+    A two-table grid join of all clean customers against the labelled
+    points; the labelled points (a subset of the customers) are the side
+    replicated into the 3 x 3 block. Both sides derive from the clean
+    customers, which are made durable once so the raw deduplication runs a
+    single time. The customer's own labels never count.
     """
-    # labelled points are a subset of the customers: they probe, customers stay home
+    clean = durable(clean.select("ID", "comuna", "east", "north"))
+    points = labelled_points(clean, sets)
     j = radius_join(
         clean.select("ID", "east", "north"),
         points.select("ID", "east", "north", "events"),

@@ -26,15 +26,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearfield.functions import DEFAULT_RADIUS
-from nearfield.operators.spatial import radius_join
+from nearfield.operators.features import labelled_points
+from nearfield.operators.spatial import durable, radius_join
 
 FEATURES = ("near_type1", "near_type2", "near_labelled", "mean_distance", "commune_customers")
 
 
 def proximity_features(
-    clean: DataFrame, points: DataFrame, radius: float = DEFAULT_RADIUS
+    clean: DataFrame, sets: DataFrame, radius: float = DEFAULT_RADIUS
 ) -> DataFrame:
-    """One row per clean customer with the proximity features above."""
+    """One row per clean customer with the proximity features above.
+
+    The clean customers are made durable once; the labelled points and both
+    sides of the join derive from them.
+    """
+    clean = durable(clean.select("ID", "comuna", "east", "north"))
+    points = labelled_points(clean, sets)
     j = radius_join(
         clean.select("ID", "east", "north"),
         points.select("ID", "east", "north", "events"),

@@ -315,6 +315,18 @@ def radius_join(
     )
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the session's checkpoint folder when one is set.
+
+    Used where one derived table feeds several branches of a plan, so its
+    upstream work runs once; without a checkpoint folder the plan is left
+    lazy.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def _swap_sides(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exchange the ``_a`` and ``_b`` columns of a two-table join result."""
     sides = [c for c in df.columns if c not in by and c != "distance"]

@@ -281,9 +281,7 @@ def neighbor_summary_symmetric(spark: SparkSession, root: str) -> DataFrame:
 
 def events_within_radius(spark: SparkSession, root: str) -> DataFrame:
     """For every clean customer, labelled neighbours within 50 m by their event type."""
-    clean = _clean(spark, root)
-    points = fea.labelled_points(clean, _sets(spark, root))
-    return fea.events_within_radius(clean, points)
+    return fea.events_within_radius(_clean(spark, root), _sets(spark, root))
 
 
 def pair_volume_estimate(spark: SparkSession, root: str) -> DataFrame:
@@ -579,16 +577,12 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """K-means segments of customers over proximity features."""
     from nearfield.operators import models
 
-    clean = _clean(spark, root)
-    points = fea.labelled_points(clean, _sets(spark, root))
-    return models.customer_segments(models.proximity_features(clean, points))
+    return models.customer_segments(models.proximity_features(_clean(spark, root), _sets(spark, root)))
 
 
 def event_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Likelihood of a type 1 event per labelled customer from proximity features."""
     from nearfield.operators import models
 
-    clean = _clean(spark, root)
     sets = _sets(spark, root)
-    points = fea.labelled_points(clean, sets)
-    return models.event_propensity(models.proximity_features(clean, points), sets)
+    return models.event_propensity(models.proximity_features(_clean(spark, root), sets), sets)

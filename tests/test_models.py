@@ -11,8 +11,7 @@ from tests.fixtures import geo_df, labels_df
 def _features(spark):
     clean = cleaning.clean_geo(geo_df(spark))
     sets = cleaning.label_sets(labels_df(spark))
-    points = features.labelled_points(clean, sets)
-    return clean, sets, models.proximity_features(clean, points)
+    return clean, sets, models.proximity_features(clean, sets)
 
 
 def test_features_match_hand_count(spark):
