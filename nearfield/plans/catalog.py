@@ -156,7 +156,8 @@ def commune_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def commune_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per commune: labelled customers, paired customers, pairs and mean pair distance."""
-    return reg.commune_metrics(_points(spark, root), _pairs(spark, root))
+    points = spa.durable(_points(spark, root))
+    return reg.commune_metrics(points, fea.radius_pairs(points))
 
 
 def cross_commune_pairs(spark: SparkSession, root: str) -> DataFrame:
