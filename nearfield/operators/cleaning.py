@@ -116,6 +116,64 @@ def clean_geo(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     return _survivor(valid_geo(geo, bounds), _first_key())
 
 
+def profile_and_clean_geo(
+    geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS
+) -> tuple[DataFrame, DataFrame]:
+    """The location profile and the clean locations from one pass over the raw rows.
+
+    One group-by on ID carries both: per-ID partial counts, NULLs, extents
+    and out-of-range rows (rolled up into the one-row profile), and the
+    ID's first valid record (a conditional ``min`` over the ordering
+    struct). The per-ID table is made durable once, so the raw table is
+    read a single time. Returns ``(profile, clean)``, equal to
+    ``profiling.geo_profile(geo)`` and ``clean_geo(geo)``.
+    """
+    from nearfield.operators.spatial import durable
+
+    lat_ok = F.when(~F.isnan("latitud"), F.col("latitud"))
+    lon_ok = F.when(~F.isnan("longitud"), F.col("longitud"))
+    valid = in_bounds("latitud", "longitud", bounds)
+    per_id = durable(
+        geo.groupBy("ID").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("comuna").isNull()).alias("n_comuna"),
+            F.count_if(F.col("latitud").isNull()).alias("n_lat"),
+            F.count_if(F.col("longitud").isNull()).alias("n_lon"),
+            F.min(lat_ok).alias("lat_min"),
+            F.max(lat_ok).alias("lat_max"),
+            F.min(lon_ok).alias("lon_min"),
+            F.max(lon_ok).alias("lon_max"),
+            F.count_if(out_of_range("latitud", "longitud", bounds)).alias("oor"),
+            F.min(
+                F.when(
+                    valid,
+                    F.struct(_first_key().alias("o"), F.col("comuna"), F.col("latitud"), F.col("longitud")),
+                )
+            ).alias("w"),
+        )
+    )
+    profile = per_id.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
+        (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("surplus_rows"),
+        F.coalesce(F.sum(F.when(F.col("ID").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_id"),
+        F.coalesce(F.sum("n_comuna"), F.lit(0)).cast("bigint").alias("null_comuna"),
+        F.coalesce(F.sum("n_lat"), F.lit(0)).cast("bigint").alias("null_latitud"),
+        F.coalesce(F.sum("n_lon"), F.lit(0)).cast("bigint").alias("null_longitud"),
+        F.min("lat_min").alias("lat_min"),
+        F.max("lat_max").alias("lat_max"),
+        F.min("lon_min").alias("lon_min"),
+        F.max("lon_max").alias("lon_max"),
+        F.coalesce(F.sum("oor"), F.lit(0)).cast("bigint").alias("out_of_range"),
+    )
+    clean = per_id.where(F.col("ID").isNotNull() & F.col("w").isNotNull()).select(
+        "ID",
+        F.col("w.comuna").alias("comuna"),
+        F.col("w.latitud").alias("east"),
+        F.col("w.longitud").alias("north"),
+    )
+    return profile, clean
+
+
 def clean_geo_latest(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """One clean location per customer ID, keeping its most recent valid record."""
     return _survivor(valid_geo(geo, bounds), _latest_key())

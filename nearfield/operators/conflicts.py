@@ -161,15 +161,23 @@ def position_conflicts(
     small_points: int = DEFAULT_SMALL_POINTS,
 ) -> DataFrame:
     """Customers with two or more distinct valid positions, their spread and same-day flag."""
-    v = valid_geo(geo)
-    pos = v.groupBy("ID", "latitud", "longitud").agg(F.count(F.lit(1)).alias("n"))
+    from nearfield.operators.spatial import durable
+
+    # one pass over the raw rows: rows per (ID, day, position), kept durable
+    # because positions and same-day conflicts both derive from it
+    daily = durable(
+        valid_geo(geo)
+        .groupBy("ID", "load_date", "latitud", "longitud")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    pos = daily.groupBy("ID", "latitud", "longitud").agg(F.sum("n").alias("n"))
     per_id = pos.groupBy("ID").agg(
         F.sum("n").cast("bigint").alias("valid_rows"),
         F.count(F.lit(1)).cast("bigint").alias("positions"),
     ).where(F.col("positions") >= 2)
     same_day = (
-        v.groupBy("ID", "load_date")
-        .agg(F.count_distinct("latitud", "longitud").alias("k"))
+        daily.groupBy("ID", "load_date")
+        .agg(F.count(F.lit(1)).alias("k"))
         .groupBy("ID")
         .agg(F.max(F.col("k") > 1).alias("same_day"))
     )

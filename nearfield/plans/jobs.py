@@ -21,7 +21,7 @@ from nearfield.functions import (
     monday_on_or_before,
     round_half_up,
 )
-from nearfield.operators.cleaning import clean_geo, label_sets
+from nearfield.operators.cleaning import clean_geo, label_sets, profile_and_clean_geo
 from nearfield.operators.features import (
     PAIR_COLUMNS,
     labelled_points,
@@ -30,7 +30,7 @@ from nearfield.operators.features import (
     radius_pairs,
     stamp_run,
 )
-from nearfield.operators.profiling import geo_profile, label_profile
+from nearfield.operators.profiling import label_profile
 from nearfield.operators.quality import quality_checks
 from nearfield.operators.regions import proximity_summary
 from nearfield.sources.history import (
@@ -74,10 +74,12 @@ def proximity_job(
     summary is computed from the stored pairs and returned as stored.
     """
     spark = geo.sparkSession
-    write_run(stamp_run(geo_profile(geo), run_date), _sub(out_root, "profile_geo"), run_date)
+    # the location profile and the clean locations share one pass over the raw rows
+    profile, clean = profile_and_clean_geo(geo)
+    write_run(stamp_run(profile, run_date), _sub(out_root, "profile_geo"), run_date)
     write_run(stamp_run(label_profile(labels), run_date), _sub(out_root, "profile_labels"), run_date)
 
-    points = labelled_points(clean_geo(geo), label_sets(labels))
+    points = labelled_points(clean, label_sets(labels))
     pairs = radius_pairs(points, radius)
     write_run(pair_features(pairs, run_date), _sub(out_root, "pairs"), run_date)
 

@@ -115,3 +115,15 @@ def test_commune_lookup_by_name(spark):
     got = [r.ID for r in cleaning.commune_lookup(clean, "N").collect()]
     assert got == ["A", "B", "D", "G"]
     assert cleaning.commune_lookup(clean, "n").count() == 0  # communes compare exactly
+
+
+def test_profile_and_clean_in_one_pass_equal_separate(spark):
+    for df in (geo_df(spark), geo_df(spark).limit(0)):
+        profile, clean = cleaning.profile_and_clean_geo(df)
+        assert profile.collect() == profiling.geo_profile(df).collect()
+        assert sorted(clean.collect()) == sorted(cleaning.clean_geo(df).collect())
+    root = str(data_dir() / "odd")
+    odd = spark.read.parquet(f"{root}/geo_records.parquet")
+    profile, clean = cleaning.profile_and_clean_geo(odd)
+    assert profile.collect() == profiling.geo_profile(odd).collect()
+    assert sorted(clean.collect()) == sorted(cleaning.clean_geo(odd).collect())
