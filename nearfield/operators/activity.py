@@ -87,33 +87,31 @@ def weekly_retention(valid: DataFrame) -> DataFrame:
 def label_geo_day_alignment(labels: DataFrame, geo: DataFrame) -> DataFrame:
     """Per delivery day: labelled customers and how many had a valid location that day.
 
-    The calendar is every load_date present in either raw table.
+    The calendar is every load_date present in either raw table. Each raw
+    table is read once: rows are reduced per (day, ID) with a flag (usable
+    label, valid location), and both the calendar and the counts come from
+    those reductions.
     """
-    from nearfield.operators.cleaning import valid_geo
+    from nearfield.functions import in_bounds
 
-    lab = (
-        labels.where(F.col("ID").isNotNull() & F.col("event").isNotNull())
-        .select("load_date", "ID")
-        .distinct()
+    lab = labels.groupBy("load_date", "ID").agg(
+        F.max(F.col("ID").isNotNull() & F.col("event").isNotNull()).alias("usable")
     )
-    geo_ids = valid_geo(geo).select("load_date", "ID").distinct().withColumn("_g", F.lit(1))
-    counts = (
-        lab.join(geo_ids, ["load_date", "ID"], "left")
-        .groupBy("load_date")
-        .agg(
-            F.count(F.lit(1)).alias("label_ids"),
-            F.count("_g").alias("located_ids"),
-        )
+    loc = geo.groupBy("load_date", "ID").agg(
+        F.max(F.col("ID").isNotNull() & in_bounds("latitud", "longitud")).alias("valid")
     )
-    days = labels.select("load_date").unionByName(geo.select("load_date")).distinct()
-    j = days.join(counts, "load_date", "left")
-    n = F.coalesce(F.col("label_ids"), F.lit(0)).cast("bigint")
-    located = F.coalesce(F.col("located_ids"), F.lit(0)).cast("bigint")
-    return j.select(
+    joined = lab.join(loc, ["load_date", "ID"], "full")
+    per_day = joined.groupBy("load_date").agg(
+        F.count_if(F.coalesce(F.col("usable"), F.lit(False))).cast("bigint").alias("label_ids"),
+        F.count_if(
+            F.coalesce(F.col("usable"), F.lit(False)) & F.coalesce(F.col("valid"), F.lit(False))
+        ).cast("bigint").alias("located_ids"),
+    )
+    return per_day.select(
         "load_date",
-        n.alias("label_ids"),
-        located.alias("located_ids"),
-        F.when(n > 0, located / n).alias("located_share"),
+        "label_ids",
+        "located_ids",
+        F.when(F.col("label_ids") > 0, F.col("located_ids") / F.col("label_ids")).alias("located_share"),
     )
 
 

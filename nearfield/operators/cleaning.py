@@ -174,6 +174,31 @@ def profile_and_clean_geo(
     return profile, clean
 
 
+def first_valid_by_commune(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
+    """Per (ID, commune) of raw rows: row count and the group's first valid record."""
+    valid = in_bounds("latitud", "longitud", bounds) & F.col("ID").isNotNull()
+    return geo.groupBy("ID", "comuna").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(
+            F.when(
+                valid,
+                F.struct(_first_key().alias("o"), F.col("comuna"), F.col("latitud"), F.col("longitud")),
+            )
+        ).alias("w"),
+    )
+
+
+def survivors_from_groups(per: DataFrame) -> DataFrame:
+    """Clean locations from ``first_valid_by_commune``: the least record per ID."""
+    best = per.where(F.col("ID").isNotNull()).groupBy("ID").agg(F.min("w").alias("w"))
+    return best.where(F.col("w").isNotNull()).select(
+        "ID",
+        F.col("w.comuna").alias("comuna"),
+        F.col("w.latitud").alias("east"),
+        F.col("w.longitud").alias("north"),
+    )
+
+
 def clean_geo_latest(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """One clean location per customer ID, keeping its most recent valid record."""
     return _survivor(valid_geo(geo, bounds), _latest_key())
@@ -330,25 +355,28 @@ def commune_lookup(clean: DataFrame, comuna: str, limit: int = 10) -> DataFrame:
     )
 
 
-def orphan_labels(labels: DataFrame, geo: DataFrame, clean: DataFrame) -> DataFrame:
+def orphan_labels(labels: DataFrame, geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """Label IDs with no clean location, their label rows and any raw location.
 
-    Anti-join against the clean IDs, then a left-semi probe of raw geo IDs.
-    Both sides are reduced to distinct IDs before the shuffle joins.
+    One pass over the raw locations gives, per ID, whether it has any row
+    and whether it has a valid one (which is exactly when it survives
+    cleaning); labels are counted per ID and left-joined to that.
     """
+    geo_ids = (
+        geo.where(F.col("ID").isNotNull())
+        .groupBy("ID")
+        .agg(F.max(in_bounds("latitud", "longitud", bounds)).alias("has_clean"))
+    )
     per_id = (
         labels.where(F.col("ID").isNotNull())
         .groupBy("ID")
         .agg(F.count(F.lit(1)).alias("label_rows"))
     )
-    orphans = per_id.join(clean.select("ID"), "ID", "left_anti")
-    raw_ids = geo.where(F.col("ID").isNotNull()).select("ID").distinct().withColumn(
-        "has_raw_location", F.lit(True)
-    )
-    return orphans.join(raw_ids, "ID", "left").select(
+    j = per_id.join(geo_ids, "ID", "left")
+    return j.where(~F.coalesce(F.col("has_clean"), F.lit(False))).select(
         "ID",
         "label_rows",
-        F.coalesce(F.col("has_raw_location"), F.lit(False)).alias("has_raw_location"),
+        F.col("has_clean").isNotNull().alias("has_raw_location"),
     )
 
 

@@ -209,30 +209,30 @@ def cleaning_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commune_lookup(spark: SparkSession, root: str, comuna: str | None = None) -> DataFrame:
-    """Ten first clean customers of a commune; by default the busiest commune.
+    """Ten first clean customers of a commune; by default the commune with most raw rows.
 
-    The busiest commune is found by a per-commune count and a top-1, so the
-    default follows the data rather than a fixed value.
+    For the default, one pass over the raw rows groups them by (ID, commune),
+    carrying row counts and each group's first valid record: commune totals
+    and the clean survivors both derive from that durable table.
     """
-    clean = _clean(spark, root)
-    if comuna is None:
-        top = (
-            _geo(spark, root)
-            .where(F.col("comuna").isNotNull())
-            .groupBy("comuna")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.col("n").desc(), F.col("comuna"))
-            .limit(1)
-        )
-        picked = clean.join(F.broadcast(top.select("comuna")), "comuna")
-        return picked.orderBy("ID").limit(10).select("ID", "comuna", "east", "north")
-    return cln.commune_lookup(clean, comuna)
+    if comuna is not None:
+        return cln.commune_lookup(_clean(spark, root), comuna)
+    per = spa.durable(cln.first_valid_by_commune(_geo(spark, root)))
+    busiest = (
+        per.where(F.col("comuna").isNotNull())
+        .groupBy("comuna")
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.col("n").desc(), F.col("comuna"))
+        .limit(1)
+    )
+    clean = cln.survivors_from_groups(per)
+    picked = clean.join(F.broadcast(busiest.select("comuna")), "comuna")
+    return picked.orderBy("ID").limit(10).select("ID", "comuna", "east", "north")
 
 
 def orphan_labels(spark: SparkSession, root: str) -> DataFrame:
     """Labelled IDs without a clean location, which the label join drops."""
-    geo = _geo(spark, root)
-    return cln.orphan_labels(_labels(spark, root), geo, cln.clean_geo(geo))
+    return cln.orphan_labels(_labels(spark, root), _geo(spark, root))
 
 
 def position_conflicts(spark: SparkSession, root: str) -> DataFrame:
