@@ -127,3 +127,28 @@ def test_profile_and_clean_in_one_pass_equal_separate(spark):
     profile, clean = cleaning.profile_and_clean_geo(odd)
     assert profile.collect() == profiling.geo_profile(odd).collect()
     assert sorted(clean.collect()) == sorted(cleaning.clean_geo(odd).collect())
+
+
+def test_cutoff_rules_ignore_session_time_zone(spark):
+    import datetime as dt
+
+    from nearfield.sources.tables import GEO_SCHEMA
+
+    day = dt.date(2025, 3, 3)
+    rows = [
+        ("a", "N", 350000.0, 6300000.0, day, dt.datetime(2025, 3, 4, 5, 59, 59), 1),  # on time
+        ("b", "N", 350000.0, 6300000.0, day, dt.datetime(2025, 3, 4, 6, 0, 0), 1),  # exactly at the cutoff
+        ("c", "N", 350000.0, 6300000.0, day, dt.datetime(2025, 3, 6, 0, 0, 0), 1),  # three days after
+    ]
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        seen = set()
+        for tz in ("UTC", "America/Santiago", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            df = spark.createDataFrame(rows, GEO_SCHEMA)  # instants read as UTC
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            r = profiling.daily_profile_trend(df).collect()[0]
+            seen.add((r.total_rows, r.late_rows))
+        assert seen == {(3, 2)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
