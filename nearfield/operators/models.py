@@ -78,6 +78,8 @@ def customer_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFra
     Returns each customer's segment, its distance to the segment centre in
     standardised units, and the raw features that describe the segment.
     """
+    # fitting reads the features several times (scaler, k-means passes, scoring)
+    features = durable(features)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30)
@@ -104,14 +106,14 @@ def event_propensity(features: DataFrame, sets: DataFrame, test_share: float = 0
     (stable across runs); the model is fit on train. Every labelled customer
     is scored; the held-out area under the ROC curve is on every row.
     """
-    data = features.join(sets.select("ID", "events"), "ID").select(
+    data = durable(features.join(sets.select("ID", "events"), "ID").select(
         "ID",
         *FEATURES,
         F.array_contains("events", 1).cast("double").alias("label"),
         F.when(
             F.pmod(F.xxhash64("ID"), F.lit(1000)) < int(test_share * 1000), F.lit("test")
         ).otherwise(F.lit("train")).alias("split"),
-    )
+    ))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
