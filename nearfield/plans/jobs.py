@@ -398,7 +398,11 @@ def weekly_upsert_job(
     target = f"{_sub(out_root, 'weekly')}/week={monday.isoformat()}"
     staged.write.mode("overwrite").parquet(target)
     _remove_own(spark, staging)
-    return merged
+    # the merged history: stored rows outside the week plus the published week
+    # (read back, so the day's pairs are not computed a second time)
+    in_week = F.col("processing_date").between(F.lit(monday), F.lit(monday + dt.timedelta(days=6)))
+    outside = history.where(~F.coalesce(in_week, F.lit(False)))
+    return outside.unionByName(spark.read.parquet(target).select(*history.columns))
 
 
 def quality_gate_job(
