@@ -152,3 +152,19 @@ def test_cutoff_rules_ignore_session_time_zone(spark):
         assert seen == {(3, 2)}
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
+
+
+def test_quality_checks_flag_schema_mismatch(spark):
+    from nearfield.operators.quality import quality_checks
+    from nearfield.sources.tables import GEO_KEY_TYPES
+
+    good = geo_df(spark)
+    bad = good.withColumn("latitud", F.col("latitud").cast("string"))  # wrong type on purpose
+    missing = good.drop("comuna")
+    obs = {}
+    for name, df in (("good", good), ("bad", bad), ("missing", missing)):
+        rows = {r.check_name: r for r in quality_checks(df, "geo_records", GEO_KEY_TYPES).collect()}
+        obs[name] = (rows["schema_mismatch"].observed, rows["schema_mismatch"].breached)
+    assert obs == {"good": (0.0, False), "bad": (1.0, True), "missing": (1.0, True)}
+    empty = {r.check_name: r.observed for r in quality_checks(good.limit(0), "geo_records", GEO_KEY_TYPES).collect()}
+    assert all(v == 0.0 for v in empty.values())
