@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
@@ -55,9 +53,14 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def component_labels(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    """(node, root) for every node of an undirected edge list; root is the least node."""
+    """(node, root) for every node of an undirected edge list; root is the least node.
+
+    Rounds go on until one changes nothing, so no cluster is left unfinished.
+    """
     e = _checkpoint(_norm(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")), "a", "b"))
-    for _ in range(MAX_ROUNDS):
+    if e.isEmpty():
+        return e.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
+    while True:
         ls = _checkpoint(_large_star(e))
         ss = _checkpoint(_small_star(ls))
         changed = (
