@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from nearfield.llm.words import WORD, gram_hashes, lower_ascii, mix, word_hashes
+from nearfield.llm.words import gram_hashes, mix, split_words
 from nearfield.operators.clusters import component_labels
 from nearfield.operators.spatial import durable
 from nearfield.sources.tables import read_table
@@ -44,9 +44,10 @@ PERCENT = 80  # least similarity
 GROWTH = 1.5  # ratio of the largest to the smallest size in a band
 SHARED_COST = 20.0  # rows that a segment of a single shingle is taken to cost by false candidates
 NEIGHBOURS = 3  # members of a bucket with which each is compared at first
-BITMAP = 2048  # bits of a parity bitmap
+BITMAP = 256  # least bits of a parity bitmap; sets get two to four bits a shingle
 BLOCK = 2048  # members of a crowded bucket in one block
 CHUNK = 1_000_000  # characters that a task turns into shingles at a time
+TEXT_BITS = 14  # at most two to this number of texts at a time
 BROADCAST_SETS = 1_000_000  # identifiers that may be broadcast (16 MB)
 
 U = np.uint64
@@ -56,7 +57,7 @@ def _chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about CHUNK characters; a longer text is a range of its own."""
     start = size = 0
     for i, t in enumerate(texts):
-        if size and size + len(t) > CHUNK:
+        if i > start and (size + len(t) > CHUNK or i - start == 1 << TEXT_BITS):
             yield start, i
             start, size = i, 0
         size += len(t)
@@ -70,10 +71,8 @@ def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer words than a shingle has one: its whole sequence. A text
     without words has none.
     """
-    words = [WORD.findall(lower_ascii(t)) for t in texts]
-    sizes = np.array([len(w) for w in words], dtype=np.int64)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    hashes = word_hashes([w for ws in words for w in ws])
+    owner, hashes = split_words(texts)
+    sizes = np.bincount(owner, minlength=len(texts))
     grams = gram_hashes(hashes, SHINGLE)
     whole = owner[: len(grams)] == owner[SHINGLE - 1 :] if len(grams) else np.empty(0, bool)
     owners, shingles = [owner[: len(grams)][whole]], [grams[whole]]
@@ -83,7 +82,7 @@ def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         owners.append(np.array([i]))
         shingles.append(gram_hashes(own, len(own)) + U(len(own)))
     owner, shingle = np.concatenate(owners), np.concatenate(shingles)
-    order = np.lexsort((shingle, owner))
+    order = np.argsort((owner.astype(U) << U(64 - TEXT_BITS)) | (shingle >> U(TEXT_BITS)))
     owner, shingle = owner[order], shingle[order]
     new = np.r_[True, (owner[1:] != owner[:-1]) | (shingle[1:] != shingle[:-1])][: len(owner)]
     return owner[new], shingle[new]
@@ -117,7 +116,7 @@ def _segment_rows(number: int, owner: np.ndarray, shingle: np.ndarray, size: np.
     _, segments, doubled = band(number)
     value = mix(shingle + U(0x51ED270B * (number + 1)))
     segment = (value % U(segments)).astype(np.int64)
-    order = np.lexsort((segment, owner))
+    order = np.argsort(owner * segments + segment)
     owner, segment, value = owner[order], segment[order], mix(value[order])
     starts = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (segment[1:] != segment[:-1])])
     counts = np.diff(np.r_[starts, len(owner)])
@@ -182,7 +181,12 @@ def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for a, b in _chunks(texts):
             owner, shingle = shingle_sets(texts[a:b])
             yield pd.DataFrame(
-                {"_key": frame["_key"].iloc[a:b].values, "n_shingles": np.bincount(owner, minlength=b - a), "set_id": _set_ids(owner, shingle, b - a)}
+                {
+                    "_key": frame["_key"].iloc[a:b].values,
+                    "n_shingles": np.bincount(owner, minlength=b - a),
+                    "set_id": _set_ids(owner, shingle, b - a),
+                    "bitmap": [parity_bitmap(own) for own in _split(owner, shingle, b - a)],
+                }
             )
 
 
@@ -201,47 +205,61 @@ def _gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = [t or "" for t in frame["_text"]]
         for a, b in _chunks(texts):
             owner, shingle = shingle_sets(texts[a:b])
-            bits = np.zeros((b - a, BITMAP), np.uint8)
-            np.add.at(bits, (owner, (mix(shingle) % U(BITMAP)).astype(np.int64)), 1)
-            packed = np.packbits(bits & 1, axis=1)
-            yield pd.DataFrame(
-                {"set_id": frame["set_id"].iloc[a:b].values, "shingles": _split(owner, shingle.astype(np.int64), b - a), "bitmap": [p.tobytes() for p in packed]}
-            )
+            wanted = frame["set_id"].to_numpy()[a:b]
+            sets = pd.DataFrame({"set_id": wanted, "shingles": _split(owner, shingle.astype(np.int64), b - a)})
+            yield sets[_set_ids(owner, shingle, b - a) == wanted]  # a key may repeat with another text
+
+
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """Bit i tells whether an odd number of the shingles falls on i; the size is a power of two."""
+    bits = max(BITMAP, 1 << (2 * len(shingles)).bit_length())
+    counts = np.bincount((shingles % U(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _same_width(bitmaps: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of 64-bit words, folded to the width of the least; parities stay right."""
+    width = min(map(len, bitmaps)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(m, U).reshape(-1, width)) for m in bitmaps])
+
+
+def _may_link(left: np.ndarray, right: np.ndarray, both: np.ndarray) -> np.ndarray:
+    """May sets with these parity bitmaps and this sum of sizes be similar enough?
+
+    Sets of similarity s differ in at most (1 - s) / (1 + s) of their sizes.
+    """
+    apart = np.bitwise_count(left ^ right).sum(axis=-1, dtype=np.int64)
+    return apart * (100 + PERCENT) <= (100 - PERCENT) * both
+
+
+def _may_link_pairs(left: pd.Series, right: pd.Series, both: pd.Series) -> pd.Series:
+    return pd.Series([bool(_may_link(*_same_width([a, b]), n)) for a, b, n in zip(left, right, both)], dtype=bool)
 
 
 def _compare_block(frame: pd.DataFrame) -> pd.DataFrame:
     """Pairs of one block of a bucket that are in different components and may link."""
     frame = frame.drop_duplicates("set_id")
     ids, root, size = (frame[c].to_numpy() for c in ("set_id", "root", "n_shingles"))
-    maps = np.frombuffer(b"".join(frame["bitmap"]), U).reshape(len(frame), -1)
+    maps = _same_width(list(frame["bitmap"]))
     left, right = [], []
     for i in range(len(frame) - 1):
         rest = slice(i + 1, None)
-        both = size[i] + size[rest]
-        apart = np.bitwise_count(maps[i] ^ maps[rest]).sum(axis=1, dtype=np.int64)
-        # similarity s of sets that differ in d shingles: d <= (1 - s) / (1 + s) of both sizes
-        may = (root[rest] != root[i]) & (apart * (100 + PERCENT) <= (100 - PERCENT) * both)
+        may = (root[rest] != root[i]) & _may_link(maps[i], maps[rest], size[i] + size[rest])
         for j in np.flatnonzero(may) + i + 1:
             left.append(min(ids[i], ids[j]))
             right.append(max(ids[i], ids[j]))
     return pd.DataFrame({"a": np.array(left, np.int64), "b": np.array(right, np.int64)})
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of set ids whose sets are similar enough."""
-
-    def side(name: str) -> DataFrame:
-        return sets.select("set_id", "n_shingles", "shingles").toDF(name, f"n_{name}", f"s_{name}")
-
-    sizes = sets.select("set_id", "n_shingles")
-    near = (
-        pairs.join(sizes.toDF("a", "n"), "a")
-        .join(sizes.toDF("b", "m"), "b")
-        .where(100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))
-        .select("a", "b")
-    )
-    shared = F.size(F.array_intersect("s_a", "s_b"))
-    return near.join(side("a"), "a").join(side("b"), "b").where(100 * shared >= PERCENT * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+def _verified(pairs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of set ids whose whole sets, made again from the texts, are similar enough."""
+    wanted = durable(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id").select("set_id", F.col("least").alias("_key")))
+    if wanted.count() <= BROADCAST_SETS:
+        wanted = F.broadcast(wanted)
+    sets = rows.join(wanted, "_key").mapInPandas(_gather, "set_id bigint, shingles array<bigint>")
+    shared, all_of_both = F.size(F.array_intersect("s_a", "s_b")), F.size("s_a") + F.size("s_b")
+    both = pairs.join(sets.toDF("a", "s_a"), "a").join(sets.toDF("b", "s_b"), "b")
+    return durable(both.where(100 * shared >= PERCENT * (all_of_both - shared)).select("a", "b").distinct())
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -253,29 +271,30 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     key_type = docs.schema[key].dataType.simpleString()
-    described = durable(rows.mapInPandas(_describe, f"_key {key_type}, n_shingles bigint, set_id bigint"))
-    classes = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("_key").alias("least"), F.first("n_shingles").alias("n_shingles"))
+    described = durable(rows.mapInPandas(_describe, f"_key {key_type}, n_shingles bigint, set_id bigint, bitmap binary"))
+    copies = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("_key", "n_shingles", "bitmap")).alias("_c"))
+    classes = durable(copies.select("set_id", F.col("_c._key").alias("least"), "_c.n_shingles", "_c.bitmap"))
 
     # One shuffle by signature; members of a bucket meet in the order of their ids.
     signed = rows.where(F.col("_text").isNotNull()).mapInPandas(_sign, "signature bigint, set_id bigint")
     members = signed.repartition("signature").dropDuplicates(["signature", "set_id"])
     bucket = Window.partitionBy("signature")
-    near = [F.lag("set_id", i).over(bucket.orderBy("set_id")).alias(f"_{i}") for i in range(1, NEIGHBOURS + 1)]
-    buckets = durable(members.select("signature", "set_id", F.count(F.lit(1)).over(bucket).alias("n"), *near).where("n > 1"))
-    pairs = durable(
+    lags = [F.lag("set_id", i).over(bucket.orderBy("set_id")).alias(f"_{i}") for i in range(1, NEIGHBOURS + 1)]
+    buckets = durable(members.select("signature", "set_id", F.count(F.lit(1)).over(bucket).alias("n"), *lags).where("n > 1"))
+    pairs = (
         buckets.select(F.col("set_id").alias("b"), F.explode(F.array(*(f"_{i}" for i in range(1, NEIGHBOURS + 1)))).alias("a"))
         .where("a is not null")
-        .select("a", "b")
         .distinct()
     )
-
-    involved = durable(buckets.select("set_id").distinct().join(classes, "set_id"))
-    wanted = involved.select("set_id", F.col("least").alias("_key"))
-    if wanted.count() <= BROADCAST_SETS:
-        wanted = F.broadcast(wanted)
-    gathered = rows.join(wanted, "_key").mapInPandas(_gather, "set_id bigint, shingles array<bigint>, bitmap binary")
-    sets = durable(gathered.dropDuplicates(["set_id"]).withColumn("n_shingles", F.size("shingles").cast("bigint")))
-    links = durable(_verified(pairs, sets))
+    sides = classes.select("set_id", "n_shingles", "bitmap")
+    may_link = F.pandas_udf(_may_link_pairs, "boolean")("map_a", "map_b", F.col("n_a") + F.col("n_b"))
+    near = (
+        pairs.join(sides.toDF("a", "n_a", "map_a"), "a")
+        .join(sides.toDF("b", "n_b", "map_b"), "b")
+        .where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
+        .where(may_link)
+    )
+    links = _verified(durable(near.select("a", "b")), rows, classes)
 
     # Crowded buckets that still span several components: compare those across.
     roots = component_labels(links, "a", "b").toDF("set_id", "root")
@@ -287,13 +306,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     mine = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / BLOCK)).cast("int")
     compared = (
         placed.join(once.select("signature"), "signature")
-        .join(sets.select("set_id", "n_shingles", "bitmap"), "set_id")
+        .join(sides, "set_id")
         .withColumn("_mine", mine)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .groupBy("signature", F.least("_mine", "_other").alias("_i"), F.greatest("_mine", "_other").alias("_j"))
         .applyInPandas(_compare_block, "a bigint, b bigint")
     )
-    more = durable(_verified(compared.distinct(), sets))
+    more = _verified(durable(compared.distinct()), rows, classes)
     if not more.isEmpty():
         roots = component_labels(links.unionByName(more), "a", "b").toDF("set_id", "root")
 

@@ -40,5 +40,34 @@ def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     out = np.zeros(n, np.uint64)
     for i in range(k):
-        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + n] + np.uint64(i + 1))
-    return out
+        out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + n]
+    return mix(out)
+
+
+_POINT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_BASE = 0x5851F42D4C957F2D
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def split_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(text index, hash) of every word of the texts, A-Z lower-cased, without making a string of each.
+
+    The hash is a polynomial in the word's UTF-8 bytes, from running sums over
+    all texts at once.
+    """
+    encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
+    data = np.frombuffer(b"\n".join([*encoded, b""]).lower(), np.uint8)
+    space = _SPACE[data]
+    edges = np.flatnonzero(np.diff(np.r_[True, space, True]))
+    begin, end = edges[::2], edges[1::2]
+    inverse = _powers(pow(_BASE, -1, 1 << 64), len(data))
+    sums = np.r_[np.uint64(0), np.cumsum(_POINT[data] * inverse, dtype=np.uint64)]
+    hashes = mix((sums[end] - sums[begin]) * _powers(_BASE, len(data) + 1)[begin] + (end - begin).astype(np.uint64))
+    ends = np.cumsum([len(e) + 1 for e in encoded])
+    return np.searchsorted(ends, begin, side="right"), hashes
