@@ -139,24 +139,23 @@ def neighbor_summary(pairs: DataFrame, run_date: str, with_max: bool = False) ->
 
 
 def _both_orientations(pairs: DataFrame) -> DataFrame:
-    """Each pair twice, once from each member's side."""
-    fwd = pairs.select(
-        F.col("customer_id").alias("me"),
-        F.col("comuna").alias("my_comuna"),
-        F.col("customer_events").alias("my_events"),
-        F.col("nearby_customer_id").alias("other"),
-        F.col("nearby_events").alias("other_events"),
-        "distance_m",
-    )
-    back = pairs.select(
-        F.col("nearby_customer_id").alias("me"),
-        F.col("nearby_comuna").alias("my_comuna"),
-        F.col("nearby_events").alias("my_events"),
-        F.col("customer_id").alias("other"),
-        F.col("customer_events").alias("other_events"),
-        "distance_m",
+    """Each pair twice, once from each member's side, from one pass over the pairs."""
+
+    def side(me: str, comuna: str, events: str, other: str, other_events: str) -> Column:
+        return F.struct(
+            F.col(me).alias("me"),
+            F.col(comuna).alias("my_comuna"),
+            F.col(events).alias("my_events"),
+            F.col(other).alias("other"),
+            F.col(other_events).alias("other_events"),
+            "distance_m",
+        )
+
+    lower = ("customer_id", "comuna", "customer_events")
+    upper = ("nearby_customer_id", "nearby_comuna", "nearby_events")
+    return pairs.select(
+        F.inline(F.array(side(*lower, upper[0], upper[2]), side(*upper, lower[0], lower[2])))
     )
-    return fwd.unionByName(back)
 
 
 def neighbor_summary_symmetric(pairs: DataFrame) -> DataFrame:

@@ -103,14 +103,16 @@ def event_propensity(features: DataFrame, sets: DataFrame, test_share: float = 0
     """Logistic regression of 'has a type 1 event' on proximity features.
 
     Labelled customers are split into train and test by a hash of the ID
-    (stable across runs); the model is fit on train. Every labelled customer
-    is scored; the held-out area under the ROC curve is on every row.
+    (stable across runs); the model is fit on train. Every customer is
+    scored: those without labels, whom a campaign looks for, have the split
+    'unlabelled' and a NULL ``has_type1``. The held-out area under the ROC
+    curve is on every row.
     """
-    data = durable(features.join(sets.select("ID", "events"), "ID").select(
+    data = durable(features.join(sets.select("ID", "events"), "ID", "left").select(
         "ID",
         *FEATURES,
         F.array_contains("events", 1).cast("double").alias("label"),
-        F.when(
+        F.when(F.col("events").isNull(), F.lit("unlabelled")).when(
             F.pmod(F.xxhash64("ID"), F.lit(1000)) < int(test_share * 1000), F.lit("test")
         ).otherwise(F.lit("train")).alias("split"),
     ))

@@ -9,7 +9,9 @@ out into a row explosion while giving the same multiplied totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearfield.functions import round_half_up
@@ -30,11 +32,10 @@ def commune_bbox(geo: DataFrame) -> DataFrame:
 def bbox_outliers(geo: DataFrame, boxes: DataFrame) -> DataFrame:
     """Raw rows outside their commune's trusted box (bounds inclusive).
 
-    The box table has one row per commune and does not grow with the data.
     A NULL or NaN coordinate alone never makes an outlier.
     """
     b = boxes.select("comuna", "min_east", "max_east", "min_north", "max_north")
-    j = geo.select("ID", "comuna", "latitud", "longitud").join(F.broadcast(b), "comuna")
+    j = geo.select("ID", "comuna", "latitud", "longitud").join(b, "comuna")
     x, y = F.col("latitud"), F.col("longitud")
     outside_x = ~F.isnan(x) & ((x < F.col("min_east")) | (x > F.col("max_east")))
     outside_y = ~F.isnan(y) & ((y < F.col("min_north")) | (y > F.col("max_north")))
@@ -203,58 +204,65 @@ def extreme_point_distance(labels: DataFrame, geo: DataFrame, event: int = 1) ->
     )
 
 
-def exact_quantiles(
-    df: DataFrame, group: str, value: str, qs: list[float], accuracy: int = 10_000
-) -> DataFrame:
-    """Exact quantiles with linear interpolation per group, without holding a group whole.
+BROADCAST_COMMUNES = 100_000  # a table with one row per commune is broadcast up to this size
+
 
-    ``percentile`` keeps every distinct value of a group in one buffer. Here
-    a ``percentile_approx`` sketch (bounded size, rank error at most
-    n/accuracy) first brackets each target rank between two values whose
-    ranks are guaranteed to enclose it; a second pass counts the values
-    below the bracket and collects only the values inside it, about
-    10/accuracy of the group, from which the exact order statistics are
-    read. Position ``q * (n - 1)`` is interpolated between its neighbouring
-    order statistics, as ``percentile`` does.
+def exact_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[float], width: float = 100.0) -> DataFrame:
+    """Exact quantiles of ``value`` per group, as ``percentile`` interpolates them.
 
-    The bracket spans 5n/accuracy ranks on each side, against a sketch error
-    of n/accuracy ranks plus one rank between the sketch's and the
-    interpolation's rank conventions; that holds once n exceeds
-    4 * accuracy. Smaller groups use all their values, at most
-    4 * accuracy of them.
+    Rows are first counted per group and value, which merges ties before the
+    shuffle, and then per bin of ``width``. Running counts over a group's bins
+    tell in which bin each wanted rank lies, and only the values of these
+    bins are put in order. No task sees a whole group.
 
     Returns ``group`` and one column ``q_<i>`` per quantile, in order.
     """
-    margin = 5.0 / accuracy
-    small = 4 * accuracy
-    probes = sorted({max(0.0, q - margin) for q in qs} | {min(1.0, q + margin) for q in qs})
-    at = {p: i for i, p in enumerate(probes)}
-    stats = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, probes, accuracy).alias("_approx"),
-    )
-    j = df.join(stats, group)
-    v = F.col(value)
-    aggs = [F.first("_n").alias("_n")]
-    for i, q in enumerate(qs):
-        whole = F.col("_n") <= small
-        lo = F.when(whole, F.lit(float("-inf"))).otherwise(F.col("_approx")[at[max(0.0, q - margin)]])
-        hi = F.when(whole, F.lit(float("inf"))).otherwise(F.col("_approx")[at[min(1.0, q + margin)]])
-        aggs.append(F.count_if(v < lo).alias(f"_below{i}"))
-        aggs.append(F.array_sort(F.collect_list(F.when(v.between(lo, hi), v))).alias(f"_br{i}"))
-    per = j.groupBy(group).agg(*aggs)
-    out = [group]
-    for i, q in enumerate(qs):
-        pos = F.lit(q) * (F.col("_n") - 1)
-        lower, higher = F.floor(pos), F.ceil(pos)
-        below, br = F.col(f"_below{i}"), F.col(f"_br{i}")
-        low_v = F.element_at(br, (lower - below + 1).cast("int"))
-        high_v = F.element_at(br, (higher - below + 1).cast("int"))
-        val = F.when(lower == higher, low_v).otherwise(
-            (higher - pos) * low_v + (pos - lower) * high_v
+    from nearfield.operators.spatial import durable
+
+    counts = durable(
+        df.groupBy(group, F.floor(F.col(value) / width).alias("_bin"), F.col(value).alias("_v")).agg(
+            F.count(F.lit(1)).alias("_n")
         )
-        out.append(val.alias(f"q_{i}"))
-    return per.select(*out)
+    )
+    in_group = Window.partitionBy(group)
+    bins = counts.groupBy(group, "_bin").agg(F.sum("_n").alias("_n")).select(
+        group,
+        "_bin",
+        "_n",
+        F.sum("_n").over(in_group).alias("_all"),
+        (F.sum("_n").over(in_group.orderBy("_bin")) - F.col("_n")).alias("_before"),
+    )
+    position = {i: F.lit(float(q)) * (F.col("_all") - 1) for i, q in enumerate(qs)}
+    ranks = F.array(
+        *(
+            F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"), rank.alias("rank"), p.alias("position"))
+            for i, p in position.items()
+            for side, rank in (("low", F.floor(p)), ("high", F.ceil(p)))
+        )
+    )
+    wanted = bins.select(group, "_bin", "_n", "_before", F.inline(ranks)).where(
+        (F.col("rank") >= F.col("_before")) & (F.col("rank") < F.col("_before") + F.col("_n"))
+    )
+    upto = F.sum("_n").over(Window.partitionBy(group, "i", "side").orderBy("_v"))
+    found = (
+        counts.join(wanted.drop("_n"), [group, "_bin"])
+        .withColumn("_upto", upto + F.col("_before"))
+        .where((F.col("rank") < F.col("_upto")) & (F.col("rank") >= F.col("_upto") - F.col("_n")))
+    )
+
+    def pick(i: int, side: str) -> Column:
+        return F.max(F.when((F.col("i") == i) & (F.col("side") == side), F.col("_v")))
+
+    per = found.groupBy(group).agg(
+        *(pick(i, side).alias(f"_{side}{i}") for i in position for side in ("low", "high")),
+        *(F.max(F.when(F.col("i") == i, F.col("position"))).alias(f"_p{i}") for i in position),
+    )
+    out = []
+    for i in position:
+        p, low, high = F.col(f"_p{i}"), F.col(f"_low{i}"), F.col(f"_high{i}")
+        between = (F.ceil(p) - p) * low + (p - F.floor(p)) * high
+        out.append(F.when(F.ceil(p) == F.floor(p), low).otherwise(between).alias(f"q_{i}"))
+    return per.select(group, *out)
 
 
 def commune_outliers(geo: DataFrame, whisker: float = 1.5) -> DataFrame:
@@ -264,6 +272,8 @@ def commune_outliers(geo: DataFrame, whisker: float = 1.5) -> DataFrame:
     computed per commune by ``exact_quantiles``; the fences table has one
     row per commune and is joined back to the rows.
     """
+    from nearfield.operators.spatial import durable
+
     usable = geo.where(
         F.col("comuna").isNotNull()
         & F.col("latitud").isNotNull()
@@ -285,6 +295,9 @@ def commune_outliers(geo: DataFrame, whisker: float = 1.5) -> DataFrame:
         (F.col("y1") - whisker * (F.col("y3") - F.col("y1"))).alias("ly"),
         (F.col("y3") + whisker * (F.col("y3") - F.col("y1"))).alias("uy"),
     )
+    f = durable(f)
+    if f.count() <= BROADCAST_COMMUNES:
+        f = F.broadcast(f)
     j = usable.join(f, "comuna")
     bad_x = (F.col("latitud") < F.col("lx")) | (F.col("latitud") > F.col("ux"))
     bad_y = (F.col("longitud") < F.col("ly")) | (F.col("longitud") > F.col("uy"))

@@ -17,9 +17,8 @@ points per cell (a partial aggregate), derives for each crowded target cell a
 probe split ``kp`` and a home split ``kh`` so that each (cell, probe bucket,
 home bucket) task holds at most ``cell_load`` rows of each side, and
 replicates probe rows ``kh`` times and home rows ``kp`` times for those cells
-only. The hot-cell table is capped at ``max_hot_cells`` rows, so broadcasting
-it has a proven size bound; cells beyond the cap stay correct and are merely
-not split.
+only. The hot-cell table is counted and broadcast while it is small, and joined
+like any other table beyond that.
 """
 
 from __future__ import annotations
@@ -38,8 +37,8 @@ BLOCK_OFFSETS = tuple((dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1))
 
 # Rows of one side above which a target cell is split across tasks.
 DEFAULT_CELL_LOAD = 2048
-# Most hot cells split explicitly; bounds the broadcast hot-cell table.
-DEFAULT_MAX_HOT_CELLS = 200_000
+# A hot-cell table of at most so many rows is broadcast; a larger one is joined.
+BROADCAST_CELLS = 200_000
 # Relative widening of the internal grid so that rounding at a cell edge
 # can never separate two points that are within the radius.
 _CELL_MARGIN = 1e-9
@@ -72,7 +71,6 @@ def _hot_cells(
     home: DataFrame,
     offsets: Sequence[tuple[int, int]],
     cell_load: int,
-    max_hot_cells: int,
     same_input: bool,
     groups: Sequence[str],
 ) -> DataFrame:
@@ -125,17 +123,13 @@ def _hot_cells(
             "_ty",
             F.ceil(F.col("_p") / F.lit(cell_load)).cast("int").alias("_kp"),
             F.ceil(F.col("_h") / F.lit(cell_load)).cast("int").alias("_kh"),
-            (F.col("_p").cast("double") * F.col("_h")).alias("_work"),
         )
-        .orderBy(F.col("_work").desc(), *g, "_tx", "_ty")
-        .limit(max_hot_cells)
-        .drop("_work")
     )
 
 
 def _buckets(df: DataFrame, hot: DataFrame, own: str, other: str, groups: Sequence[str]) -> DataFrame:
     """Attach this side's bucket (by key hash) and replicate across the other side's."""
-    joined = df.join(F.broadcast(hot), [*groups, "_tx", "_ty"], "left")
+    joined = df.join(hot, [*groups, "_tx", "_ty"], "left")
     k_own = F.coalesce(F.col(f"_k{own}"), F.lit(1))
     k_other = F.coalesce(F.col(f"_k{other}"), F.lit(1))
     return joined.select(
@@ -160,7 +154,6 @@ def radius_join(
     by: Sequence[str] = (),
     metric: str = "euclidean",
     cell_load: int = DEFAULT_CELL_LOAD,
-    max_hot_cells: int = DEFAULT_MAX_HOT_CELLS,
     materialize: bool | None = None,
     probe: str = "left",
 ) -> DataFrame:
@@ -209,7 +202,6 @@ def radius_join(
             by=by,
             metric=metric,
             cell_load=cell_load,
-            max_hot_cells=max_hot_cells,
             materialize=materialize,
         )
         return _swap_sides(flipped, by)
@@ -230,7 +222,11 @@ def radius_join(
         probe_src = probe_src.checkpoint(eager=True)
         home_src = probe_src if self_join else home_src.checkpoint(eager=True)
 
-    hot = _hot_cells(probe_src, home_src, offsets, cell_load, max_hot_cells, self_join, groups)
+    hot = _hot_cells(probe_src, home_src, offsets, cell_load, self_join, groups)
+    if materialize:
+        hot = hot.checkpoint(eager=True)
+        if hot.count() <= BROADCAST_CELLS:
+            hot = F.broadcast(hot)
 
     probe = probe_src.select(
         "*", F.inline(_offsets_col(offsets))
@@ -349,6 +345,13 @@ def cell_counts(points: DataFrame, x: str = "east", y: str = "north", size: floa
     )
 
 
+_COUNT = "decimal(18,0)"  # products of two counts stay exact
+
+
+def _exact(column: str) -> Column:
+    return F.col(column).cast(_COUNT)
+
+
 def pair_volume_estimate(
     points: DataFrame, x: str = "east", y: str = "north", size: float = DEFAULT_RADIUS
 ) -> DataFrame:
@@ -376,16 +379,16 @@ def pair_volume_estimate(
     )
     totals = per_cell.agg(
         F.sum("points").alias("_pts"),
-        F.sum(F.col("points") * (F.col("points") - 1) / 2).alias("_within"),
-        F.sum(F.col("points") * F.coalesce(F.col("_back"), F.lit(0))).alias("_cross"),
+        F.sum(_exact("points") * (_exact("points") - 1)).alias("_within"),
+        F.sum(_exact("points") * F.coalesce(_exact("_back"), F.lit(0))).alias("_cross"),
         F.max("points").alias("fullest_cell_points"),
         F.count(F.lit(1)).alias("occupied_cells"),
     )
     n = F.coalesce(F.col("_pts"), F.lit(0)).cast("bigint")
     return totals.select(
         n.alias("points"),
-        (n * (n - 1) / 2).cast("bigint").alias("naive_pairs"),
-        (F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_cross"), F.lit(0)))
+        (n.cast(_COUNT) * (n.cast(_COUNT) - 1) / 2).cast("bigint").alias("naive_pairs"),
+        (F.coalesce(F.col("_within") / 2, F.lit(0)) + F.coalesce(F.col("_cross"), F.lit(0)))
         .cast("bigint")
         .alias("grid_candidates"),
         F.coalesce(F.col("fullest_cell_points"), F.lit(0)).cast("bigint").alias("fullest_cell_points"),

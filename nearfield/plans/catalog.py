@@ -16,7 +16,6 @@ intermediate data.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +45,12 @@ CURATED_SINCE = "2025-02-17"
 def work_root(spark: SparkSession) -> str:
     """Folder for job outputs: the session's checkpoint folder.
 
-    Only when the session names none (a local session, as in tests) is a
-    fresh local folder created and set as the checkpoint folder.
+    A session that names none can't run jobs: a folder on the driver's own
+    disk would be out of the executors' reach.
     """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = tempfile.mkdtemp(prefix="nearfield-")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return f"{d.rstrip('/')}/nearfield"
@@ -157,7 +156,7 @@ def commune_outliers(spark: SparkSession, root: str) -> DataFrame:
 def commune_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per commune: labelled customers, paired customers, pairs and mean pair distance."""
     points = spa.durable(_points(spark, root))
-    return reg.commune_metrics(points, fea.radius_pairs(points))
+    return reg.commune_metrics(points, spa.durable(fea.radius_pairs(points)))
 
 
 def cross_commune_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -266,8 +265,11 @@ def radius_pairs_manhattan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_features(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
-    """The pair table stamped with the run date and its week."""
-    return fea.pair_features(_pairs(spark, root), run_date)
+    """Store the pair table of a run date by week and date, replacing only that date, and read it back."""
+    pairs = fea.pair_features(_pairs(spark, root), run_date)
+    out = job_root(spark, "pair_features", root)
+    hist.write_run(pairs, out, run_date)
+    return hist.read_run(spark, out, run_date).select(*pairs.columns)
 
 
 def neighbor_summary(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -334,7 +336,7 @@ def proximity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Connected groups of labelled customers linked by pairs within 50 m."""
     from nearfield.operators.clusters import proximity_clusters as pc
 
-    return pc(_pairs(spark, root), work_root(spark))
+    return pc(spa.durable(_pairs(spark, root)), work_root(spark))
 
 
 # --- profiling ------------------------------------------------------------
@@ -480,6 +482,26 @@ def proximity_job(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> D
     return jobs.proximity_job(_geo(spark, root), _labels(spark, root), run_date, out)
 
 
+def evolving_history(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The stored summary history and a new daily run as one table; columns that a run lacks are NULL."""
+    new = proximity_job(spark, root, run_date)
+    stored = tab.read_history(spark, root)
+    return stored.unionByName(new, allowMissingColumns=True).select(*stored.columns)
+
+
+def radius_pairs_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled pairs within 50 m on each delivery day of both feeds, stored by week and day."""
+    geo = ["ID", "comuna", "latitud", "longitud", "load_date", "landed_at"]
+    labels = ["ID", "event", "load_date", "landed_at"]
+    pairs = jobs.daily_pairs(
+        _geo(spark, root).select(*geo).unionByName(tab.read_table(spark, root, "metro_geo_records").select(*geo)),
+        _labels(spark, root).select(*labels).unionByName(tab.read_table(spark, root, "metro_label_records").select(*labels)),
+    )
+    out = job_root(spark, "radius_pairs_by_day", root)
+    hist.write_runs(pairs, out)
+    return spark.read.schema(pairs.schema).parquet(out)
+
+
 def clustered_pair_store(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
     """Publish a run's pair table range-clustered by grid cell."""
     out = job_root(spark, "clustered_pair_store", root)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,9 @@ from nearfield.operators.features import (
 from nearfield.operators.profiling import label_profile
 from nearfield.operators.quality import quality_checks
 from nearfield.operators.regions import proximity_summary
+from nearfield.operators.spatial import durable
 from nearfield.sources.history import (
+    ROWS_PER_FILE,
     as_date,
     clustered_write,
     read_history,
@@ -95,6 +97,7 @@ def clustered_pair_store(
     run_date: str,
     out_root: str,
     radius: float = DEFAULT_RADIUS,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Write a run's pair table range-clustered by the lower customer's grid cell.
 
@@ -112,7 +115,11 @@ def clustered_pair_store(
     )
     path = run_partition_path(_sub(out_root, "clustered_pairs"), run_date)
     clustered_write(
-        feats.drop("processing_date", "week_start"), path, ["cell_x", "cell_y", "customer_id"]
+        durable(feats.drop("processing_date", "week_start")),
+        path,
+        ["cell_x", "cell_y", "customer_id"],
+        rows_per_file,
+        lookup=["customer_id", "nearby_customer_id"],
     )
     return read_run(spark, _sub(out_root, "clustered_pairs"), run_date).select(
         *PAIR_COLUMNS, "processing_date", "week_start"
@@ -369,6 +376,19 @@ def upsert(current: DataFrame, updates: DataFrame, keys=UPSERT_KEYS) -> DataFram
     return untouched.select(*cols).unionByName(updates.select(*cols))
 
 
+def _week_versions(spark, root: str) -> dict[dt.date, str]:
+    """Latest complete version of every stored week; one without its success marker is no version."""
+    jvm, _, fs = _fs(spark, root)
+    done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/week=*/version=*/_SUCCESS")) or []
+    latest: dict[dt.date, tuple[int, str]] = {}
+    for status in done:
+        folder = status.getPath().getParent()
+        version = int(folder.getName().split("=", 1)[1])
+        monday = dt.date.fromisoformat(folder.getParent().getName().split("=", 1)[1])
+        latest[monday] = max(latest.get(monday, (0, "")), (version, folder.toString()))
+    return {monday: path for monday, (_, path) in latest.items()}
+
+
 def weekly_upsert_job(
     history: DataFrame,
     geo: DataFrame,
@@ -379,30 +399,35 @@ def weekly_upsert_job(
 ) -> DataFrame:
     """Merge one run into the stored weekly history and publish the week.
 
-    The merged week is first written to a staging folder of this run, then
-    copied over the week's partition of ``out_root/weekly``; a failure
-    before the copy leaves the stored week unchanged. Returns the whole
-    merged history (every stored row of other keys plus the updates).
+    The run is merged into the week as earlier runs published it, or into the
+    week's rows of ``history`` if there is none yet. The result is written as
+    a new version, which readers take once it is complete. A run that stops
+    at any point thus leaves the week as it was. Returns the whole history:
+    the published weeks, and the rows of ``history`` from all other weeks.
     """
     spark = history.sparkSession
-    updates = weekly_updates(geo, labels, run_date, radius)
-    merged = upsert(history, updates)
+    root = _sub(out_root, "weekly")
     d = as_date(run_date)
     monday = d - dt.timedelta(days=d.weekday())
-    week_rows = merged.where(
-        F.col("processing_date").between(F.lit(monday), F.lit(monday + dt.timedelta(days=6)))
-    )
-    staging = _sub(out_root, f"_staging/upsert-{uuid.uuid4().hex}")
-    week_rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    target = f"{_sub(out_root, 'weekly')}/week={monday.isoformat()}"
-    staged.write.mode("overwrite").parquet(target)
-    _remove_own(spark, staging)
-    # the merged history: stored rows outside the week plus the published week
-    # (read back, so the day's pairs are not computed a second time)
-    in_week = F.col("processing_date").between(F.lit(monday), F.lit(monday + dt.timedelta(days=6)))
-    outside = history.where(~F.coalesce(in_week, F.lit(False)))
-    return outside.unionByName(spark.read.parquet(target).select(*history.columns))
+    updates = durable(weekly_updates(geo, labels, run_date, radius))
+
+    def in_weeks(mondays: list[dt.date]) -> Column:
+        week = F.date_sub("processing_date", F.weekday("processing_date"))
+        return F.coalesce(week.isin(mondays), F.lit(False)) if mondays else F.lit(False)
+
+    stored = _week_versions(spark, root)
+    if monday in stored:
+        current = spark.read.schema(history.schema).parquet(stored[monday])
+        version = int(stored[monday].rsplit("=", 1)[1]) + 1
+    else:
+        current, version = history.where(in_weeks([monday])), 1
+    upsert(current, updates).write.mode("overwrite").parquet(f"{root}/week={monday.isoformat()}/version={version}")
+
+    stored = _week_versions(spark, root)
+    out = history.where(~in_weeks(sorted(stored)))
+    for path in stored.values():
+        out = out.unionByName(spark.read.schema(history.schema).parquet(path))
+    return out
 
 
 def quality_gate_job(
@@ -439,10 +464,9 @@ def daily_staging_job(
 ) -> DataFrame:
     """Stage the last ``keep_days`` delivery days, each cleaned on its own rows.
 
-    Staged locations and per-day label sets are written partitioned by
-    load_date with a dynamic overwrite, so re-staging a day replaces only
-    that day. The window is applied on read: days older than the window are
-    never returned, and their folders are left to the store's expiry rules.
+    Staged locations and per-day label sets are stored by load_date. Staging
+    a day again replaces only that day, also when it has no valid rows any
+    more. Stored days that are older than the window are emptied.
     """
     spark = geo.sparkSession
     hi = as_date(as_of)
@@ -455,16 +479,24 @@ def daily_staging_job(
         .agg(F.array_sort(F.collect_set("event")).alias("events"))
     )
     for name, df in (("staged_geo", staged), ("staged_labels", sets)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_date")
-            .parquet(_sub(out_root, name))
-        )
-    out = spark.read.parquet(_sub(out_root, "staged_geo")).where(window)
+        _replace_days(durable(df), _sub(out_root, name), hi)
+    out = spark.read.schema(staged.schema).parquet(_sub(out_root, "staged_geo")).where(window)
     return out.select("load_date", "ID", "comuna", "east", "north")
 
 
+def _replace_days(df: DataFrame, path: str, last: dt.date) -> None:
+    """Store ``df`` by load_date and empty every other stored day up to ``last``."""
+    spark = df.sparkSession
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("load_date").parquet(path)
+    jvm, _, fs = _fs(spark, path)
+    folders = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/load_date=*")) or []
+    stored = {dt.date.fromisoformat(f.getPath().getName().split("=", 1)[1]) for f in folders}
+    staged = {r[0] for r in df.select("load_date").distinct().collect()}  # one row for each day of the window
+    for day in sorted(d for d in stored - staged if d <= last):
+        df.drop("load_date").limit(0).write.mode("overwrite").parquet(f"{path}/load_date={day.isoformat()}")
+
+
 def curated_summary_job(history: DataFrame, since: str, out_root: str) -> DataFrame:
     """Publish the BI summary by commune and event type, partitioned by both."""
     spark = history.sparkSession

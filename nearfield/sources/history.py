@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from nearfield.functions import iso_week_label
 
+ROWS_PER_FILE = 2_000_000
 PARTITION_COLUMNS = ("week_start", "processing_date")
 
 
@@ -62,12 +63,8 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_run(spark: SparkSession, root: str, run_date: str | dt.date) -> DataFrame:
-    """One stored run; the filter on partition columns prunes every other folder."""
-    d = as_date(run_date)
-    return read_history(spark, root).where(
-        (F.col("week_start") == F.lit(monday_of(d)))
-        & (F.col("processing_date") == F.lit(d))
-    )
+    """One stored run; only its own folder is opened."""
+    return spark.read.option("basePath", root).parquet(run_partition_path(root, run_date))
 
 
 def iso_week_bounds(week: str) -> tuple[dt.date, dt.date] | None:
@@ -119,17 +116,19 @@ def clustered_write(
     df: DataFrame,
     path: str,
     cluster_by: Sequence[str],
-    files: int | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+    lookup: Sequence[str] = (),
 ) -> None:
     """Write ``df`` range-partitioned and sorted on ``cluster_by``.
 
     Each output file then covers a narrow, barely overlapping range of the
     clustering key, so Parquet min/max statistics let lookups skip files.
+    Columns in ``lookup`` get a bloom filter, so that an equality lookup on
+    them skips files as well although every file spans their whole range.
+    The number of files follows the number of rows.
     """
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (
-        df.repartitionByRange(n, *cluster_by)
-        .sortWithinPartitions(*cluster_by)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    n = max(1, -(-df.count() // rows_per_file))
+    writer = df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by).write.mode("overwrite")
+    for column in lookup:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    writer.parquet(path)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,17 +97,28 @@ def _land(df: DataFrame, root: str, batch_id: int, partition_by: tuple = ()) ->
     w.parquet(f"{root.rstrip('/')}/batch={batch_id}")
 
 
-def _landed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All landed batches of a folder (empty when nothing landed yet)."""
+def _landed(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """All landed batches of a folder, or those before one (empty when nothing landed yet)."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
     try:
-        return spark.read.schema(full).parquet(root).drop("batch")
+        found = spark.read.schema(full).parquet(root)
+        return (found if before is None else found.where(F.col("batch") < before)).drop("batch")
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e):
             return spark.createDataFrame([], schema)
         raise
 
 
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a stream wrote to a folder; it may have had no row to write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _reason() -> F.Column:
     return (
         F.when(F.col("ID").isNull(), F.lit("null_id"))
@@ -129,10 +141,11 @@ def stream_raw_ingest(
     _sink(s.where(F.col("reason").isNull()).drop("reason"), _sub(out_root, "staging"), _sub(ck, "staging"), ("load_date",))
     _sink(s.where(F.col("reason").isNotNull()), _sub(out_root, "quarantine"), _sub(ck, "quarantine"))
     cols = [f.name for f in GEO_SCHEMA.fields]
-    accepted = spark.read.parquet(_sub(out_root, "staging")).select(*cols).withColumn(
+    accepted = _stored(spark, _sub(out_root, "staging"), GEO_SCHEMA).select(*cols).withColumn(
         "reason", F.lit(None).cast("string")
     )
-    rejected = spark.read.parquet(_sub(out_root, "quarantine")).select(*cols, "reason")
+    with_reason = T.StructType(GEO_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+    rejected = _stored(spark, _sub(out_root, "quarantine"), with_reason).select(*cols, "reason")
     return accepted.unionByName(rejected)
 
 
@@ -151,7 +164,8 @@ def stream_late_row_quarantine(
     _sink(late, _sub(out_root, "late"), _sub(ck, "late"))
     _sink(s.where(F.col("_late_s") < 0).drop("_late_s"), _sub(out_root, "on_time"), _sub(ck, "on_time"), ("load_date",))
     cols = [f.name for f in GEO_SCHEMA.fields]
-    return spark.read.parquet(_sub(out_root, "late")).select(*cols, "lateness_minutes")
+    with_lateness = T.StructType(GEO_SCHEMA.fields + [T.StructField("lateness_minutes", T.LongType())])
+    return _stored(spark, _sub(out_root, "late"), with_lateness).select(*cols, "lateness_minutes")
 
 
 def _accepted_in_time(df: DataFrame) -> DataFrame:
@@ -168,6 +182,7 @@ _DAY_PARTIALS = T.StructType(
     ]
 )
 _PROGRESS = T.StructType([T.StructField("max_landed_s", T.LongType())])
+_DAYS = T.StructType([T.StructField("load_date", T.DateType())])
 _DAY_IDS = T.StructType([T.StructField("load_date", T.DateType()), T.StructField("ID", T.StringType())])
 
 
@@ -208,7 +223,9 @@ def stream_daily_quality_counts(
             closed = _day_totals(spark, parts, ids).where(
                 F.lit(seen) >= cutoff_seconds("load_date", ACCEPT_DAYS, 0)
             )
-            _land(closed, emitted, batch_id)
+            # each day once, in the first batch that closes it
+            earlier = _landed(spark, emitted, _DAYS, before=batch_id)
+            _land(closed.join(earlier, "load_date", "left_anti"), emitted, batch_id)
 
     _run(raw_stream(spark, root, "geo_records", GEO_SCHEMA, max_files_per_trigger), handle, _sub(out_root, "_checkpoint"))
     return _day_totals(spark, parts, ids)
@@ -348,6 +365,9 @@ _ARRIVALS = T.StructType(
 )
 
 
+_ALERTS = T.StructType(_ARRIVALS.fields[:2])
+
+
 def _arrival_status(df: DataFrame) -> DataFrame:
     on_time = F.unix_seconds("first_landed_at") < cutoff_seconds("load_date", CUTOFF_DAYS, CUTOFF_HOUR)
     return df.withColumn("status", F.when(on_time, F.lit("on_time")).otherwise(F.lit("late")))
@@ -358,9 +378,10 @@ def stream_file_arrivals(
 ) -> DataFrame:
     """Per source and delivery day: first landing, file count and on-time status.
 
-    After each batch, days of a source between its first and latest seen
-    load_date whose cutoff has passed (by the latest landing seen) with no
-    file get an alert row in ``alerts``.
+    After each batch, days of a source since its first load_date whose cutoff
+    has passed (by the latest landing seen of any source) with no file get an
+    alert row in ``alerts``, once. A source that stops delivering is thus
+    reported for every day that it misses.
     """
     landed = _sub(out_root, "arrivals")
     alerts = _sub(out_root, "alerts")
@@ -386,20 +407,20 @@ def stream_file_arrivals(
             batch_id,
         )
         t = totals()
-        span = t.groupBy("source").agg(
-            F.min("load_date").alias("lo"),
-            F.max("load_date").alias("hi"),
-        )
+        span = t.groupBy("source").agg(F.min("load_date").alias("lo"))
         # the latest landing seen so far: one value
         seen = _landed(spark, landed, _ARRIVALS).agg(
             F.max(F.unix_seconds("last_landed_at"))
         ).first()[0]
-        cal = span.select("source", F.explode(F.sequence("lo", "hi")).alias("load_date"))
+        today = F.date_from_unix_date(F.lit((seen or 0) // 86400).cast("int"))
+        cal = span.select("source", F.explode(F.sequence("lo", F.greatest("lo", today))).alias("load_date"))
         missing = cal.join(t, ["source", "load_date"], "left_anti").where(
             F.lit(seen if seen is not None else -1)
             >= cutoff_seconds("load_date", CUTOFF_DAYS, CUTOFF_HOUR)
         )
-        _land(missing.select("source", "load_date", F.lit("missing").alias("alert")), alerts, batch_id)
+        earlier = _landed(spark, alerts, _ALERTS, before=batch_id)
+        new = missing.join(earlier, ["source", "load_date"], "left_anti")
+        _land(new.select("source", "load_date", F.lit("missing").alias("alert")), alerts, batch_id)
 
     _run(raw_stream(spark, root, "landings", LANDINGS_SCHEMA, max_files_per_trigger), handle, _sub(out_root, "_checkpoint"))
     return _arrival_status(totals())

@@ -90,7 +90,7 @@ def test_clustered_pair_store_files_cover_narrow_cell_ranges(spark):
     geo = spark.read.parquet(f"{root}/geo_records.parquet")
     lab = spark.read.parquet(f"{root}/label_records.parquet")
     out = tempfile.mkdtemp(prefix="nearfield-clustered-")
-    stored = jobs.clustered_pair_store(geo, lab, "2025-03-30", out)
+    stored = jobs.clustered_pair_store(geo, lab, "2025-03-30", out, rows_per_file=100)
     pairs = features.radius_pairs(features.labelled_points(cleaning.clean_geo(geo), cleaning.label_sets(lab)))
     assert stored.count() == pairs.count()
     ranges = []

@@ -90,7 +90,7 @@ def test_exact_quantiles_match_percentile(spark):
     rows += [("one", 7.0), ("two", 1.0), ("two", 4.0)]
     rows += [("wide", rnd.uniform(-1e6, 1e6)) for _ in range(3000)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.q_0, r.q_1, r.q_2) for r in regions.exact_quantiles(df, "g", "v", [0.25, 0.5, 0.99], accuracy=100).collect()}
+    got = {r.g: (r.q_0, r.q_1, r.q_2) for r in regions.exact_quantiles(df, "g", "v", [0.25, 0.5, 0.99], width=7.0).collect()}
     want = {
         r.g: tuple(r.p)
         for r in df.groupBy("g").agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.99))).alias("p")).collect()

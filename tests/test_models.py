@@ -35,9 +35,11 @@ def test_segments_and_propensity_cover_customers(spark):
     assert seg.count() == clean.count()
     assert {r.segment for r in seg.collect()} <= {0, 1}
     prop = models.event_propensity(f, sets).collect()
-    assert len(prop) == features.labelled_points(clean, sets).count()
+    assert len(prop) == clean.count()
+    labelled = features.labelled_points(clean, sets).count()
+    assert sum(r.has_type1 is not None for r in prop) == sum(r.split != "unlabelled" for r in prop) == labelled
     assert all(0.0 <= r.score <= 1.0 for r in prop)
-    assert {r.split for r in prop} <= {"train", "test"}
+    assert {r.split for r in prop} <= {"train", "test", "unlabelled"}
 
 
 def test_propensity_learns_a_planted_signal(spark):
