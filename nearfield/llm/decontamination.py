@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearfield.llm.words import text_chunks
 from nearfield.operators.spatial import durable
 from nearfield.sources.tables import read_table
 
@@ -165,7 +166,8 @@ def _search_shard(docs, items, part, rows, n_items, key, text, schema) -> DataFr
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = list(search(index.value, [t or "" for t in frame["_text"]]))
+            texts = [t or "" for t in frame["_text"]]
+            found = [(a + t, *leak) for a, b in text_chunks(texts) for t, *leak in search(index.value, texts[a:b])]
             yield pd.DataFrame(
                 [(frame["_key"].iloc[t], index.value.ids[i], begin, s, q, a) for t, begin, i, s, q, a in found],
                 columns=[c.split()[0].strip("`") for c in schema.split(", ")],

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from nearfield.llm.words import gram_hashes, mix, split_words
+from nearfield.llm.words import TEXT_BITS, gram_hashes, mix, split_words, text_chunks
 from nearfield.operators.clusters import component_labels
 from nearfield.operators.spatial import durable
 from nearfield.sources.tables import read_table
@@ -46,25 +46,11 @@ SHARED_COST = 20.0  # rows that a segment of a single shingle is taken to cost b
 NEIGHBOURS = 3  # members of a bucket with which each is compared at first
 BITMAP = 256  # least bits of a parity bitmap; sets get two to four bits a shingle
 BLOCK = 2048  # members of a crowded bucket in one block
-CHUNK = 1_000_000  # characters that a task turns into shingles at a time
-TEXT_BITS = 14  # at most two to this number of texts at a time
 BROADCAST_SETS = 1_000_000  # identifiers that may be broadcast (16 MB)
 
 U = np.uint64
 
 
-def _chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about CHUNK characters; a longer text is a range of its own."""
-    start = size = 0
-    for i, t in enumerate(texts):
-        if i > start and (size + len(t) > CHUNK or i - start == 1 << TEXT_BITS):
-            yield start, i
-            start, size = i, 0
-        size += len(t)
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(text index, shingle hash), the distinct shingles of each text, in order of both.
 
@@ -178,7 +164,7 @@ def _set_ids(owner: np.ndarray, shingle: np.ndarray, count: int) -> np.ndarray:
 def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         texts = [t or "" for t in frame["_text"]]
-        for a, b in _chunks(texts):
+        for a, b in text_chunks(texts):
             owner, shingle = shingle_sets(texts[a:b])
             yield pd.DataFrame(
                 {
@@ -193,7 +179,7 @@ def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         texts = [t or "" for t in frame["_text"].drop_duplicates()]
-        for a, b in _chunks(texts):
+        for a, b in text_chunks(texts):
             owner, shingle = shingle_sets(texts[a:b])
             ids = _set_ids(owner, shingle, b - a)
             text, signature = signatures(owner, shingle, b - a)
@@ -203,7 +189,7 @@ def _sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         texts = [t or "" for t in frame["_text"]]
-        for a, b in _chunks(texts):
+        for a, b in text_chunks(texts):
             owner, shingle = shingle_sets(texts[a:b])
             wanted = frame["set_id"].to_numpy()[a:b]
             sets = pd.DataFrame({"set_id": wanted, "shingles": _split(owner, shingle.astype(np.int64), b - a)})

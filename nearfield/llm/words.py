@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -71,3 +72,19 @@ def split_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     hashes = mix((sums[end] - sums[begin]) * _powers(_BASE, len(data) + 1)[begin] + (end - begin).astype(np.uint64))
     ends = np.cumsum([len(e) + 1 for e in encoded])
     return np.searchsorted(ends, begin, side="right"), hashes
+
+
+CHUNK = 1_000_000  # characters that a task splits into words at a time
+TEXT_BITS = 14  # at most two to this number of texts at a time
+
+
+def text_chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about CHUNK characters; a longer text is a range of its own."""
+    start = size = 0
+    for i, t in enumerate(texts):
+        if i > start and (size + len(t) > CHUNK or i - start == 1 << TEXT_BITS):
+            yield start, i
+            start, size = i, 0
+        size += len(t)
+    if start < len(texts):
+        yield start, len(texts)
