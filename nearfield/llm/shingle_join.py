@@ -46,6 +46,8 @@ SHARED_COST = 20.0  # rows that a segment of a single shingle is taken to cost b
 NEIGHBOURS = 3  # members of a bucket with which each is compared at first
 BITMAP = 256  # least bits of a parity bitmap; sets get two to four bits a shingle
 BLOCK = 2048  # members of a crowded bucket in one block
+BLOCK_COLUMNS = ["set_id", "root", "n_shingles", "bitmap"]
+SLAB = 1 << 18  # 64-bit words of bitmaps that are compared at a time
 BROADCAST_SETS = 1_000_000  # identifiers that may be broadcast (16 MB)
 
 U = np.uint64
@@ -222,19 +224,33 @@ def _may_link_pairs(left: pd.Series, right: pd.Series, both: pd.Series) -> pd.Se
     return pd.Series([bool(_may_link(*_same_width([a, b]), n)) for a, b, n in zip(left, right, both)], dtype=bool)
 
 
-def _compare_block(frame: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one block of a bucket that are in different components and may link."""
-    frame = frame.drop_duplicates("set_id")
-    ids, root, size = (frame[c].to_numpy() for c in ("set_id", "root", "n_shingles"))
-    maps = _same_width(list(frame["bitmap"]))
-    left, right = [], []
-    for i in range(len(frame) - 1):
-        rest = slice(i + 1, None)
-        may = (root[rest] != root[i]) & _may_link(maps[i], maps[rest], size[i] + size[rest])
-        for j in np.flatnonzero(may) + i + 1:
-            left.append(min(ids[i], ids[j]))
-            right.append(max(ids[i], ids[j]))
-    return pd.DataFrame({"a": np.array(left, np.int64), "b": np.array(right, np.int64)})
+def _whole_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[list[tuple[np.ndarray, ...]]]:
+    """Ids, roots, sizes and bitmaps of each block; its rows follow each other, perhaps across frames."""
+    held = None
+    for frame in frames:
+        frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
+        keys = frame[["signature", "_i", "_j"]].to_numpy()
+        edges = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        columns = [frame[c].to_numpy() for c in BLOCK_COLUMNS]
+        yield [tuple(c[a:b] for c in columns) for a, b in zip(np.r_[0, edges], edges)]
+        held = frame.iloc[edges[-1] :] if len(edges) else frame
+    if held is not None and len(held):
+        yield [tuple(held[c].to_numpy() for c in BLOCK_COLUMNS)]
+
+
+def _compare_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs within each block that are in different components and may link."""
+    for blocks in _whole_blocks(frames):
+        found = [np.empty((0, 2), np.int64)]
+        for ids, root, size, bitmaps in blocks:
+            maps = _same_width(list(bitmaps))
+            step = max(1, SLAB // maps.size)
+            for i in range(0, len(ids), step):
+                some = slice(i, i + step)
+                may = _may_link(maps[some, None], maps[i:], size[some, None] + size[i:]) & (root[some, None] != root[i:])
+                left, right = np.nonzero(np.triu(may))
+                found.append(np.sort(np.stack([ids[i + left], ids[i + right]], axis=1), axis=1))
+        yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -295,8 +311,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
         .join(sides, "set_id")
         .withColumn("_mine", mine)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy("signature", F.least("_mine", "_other").alias("_i"), F.greatest("_mine", "_other").alias("_j"))
-        .applyInPandas(_compare_block, "a bigint, b bigint")
+        .select("signature", F.least("_mine", "_other").alias("_i"), F.greatest("_mine", "_other").alias("_j"), *BLOCK_COLUMNS)
+        .repartition("signature", "_i", "_j")
+        .sortWithinPartitions("signature", "_i", "_j")
+        .mapInPandas(_compare_blocks, "a bigint, b bigint")
     )
     more = _verified(durable(compared.distinct()), rows, classes)
     if not more.isEmpty():
