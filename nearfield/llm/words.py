@@ -6,25 +6,15 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 
 # A word is a run of anything but space, tab, line feed, vertical tab, form feed and return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD = re.compile(WORD_PATTERN)
 
-_ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-
 
 def lower_ascii(text: str) -> str:
     """Lower-case A-Z only; every other character stays as it is."""
-    return text.lower() if text.isascii() else text.translate(_ASCII_LOWER)
-
-
-def word_hashes(words: list[str]) -> np.ndarray:
-    """Stable 64-bit hash of each word."""
-    if not words:
-        return np.empty(0, np.uint64)
-    return pd.util.hash_array(np.array(words, dtype=object), categorize=True)
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -56,12 +46,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def split_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(text index, hash) of every word of the texts, A-Z lower-cased, without making a string of each.
-
-    The hash is a polynomial in the word's UTF-8 bytes, from running sums over
-    all texts at once.
-    """
+def _split(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text index, hash, first byte) of every word, then all texts as bytes and where each text ends."""
     encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n".join([*encoded, b""]).lower(), np.uint8)
     space = _SPACE[data]
@@ -71,7 +57,23 @@ def split_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     sums = np.r_[np.uint64(0), np.cumsum(_POINT[data] * inverse, dtype=np.uint64)]
     hashes = mix((sums[end] - sums[begin]) * _powers(_BASE, len(data) + 1)[begin] + (end - begin).astype(np.uint64))
     ends = np.cumsum([len(e) + 1 for e in encoded])
-    return np.searchsorted(ends, begin, side="right"), hashes
+    return np.searchsorted(ends, begin, side="right"), hashes, begin, data, ends
+
+
+def split_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(text index, hash) of every word of the texts, A-Z lower-cased, without making a string of each.
+
+    The hash is a polynomial in the word's UTF-8 bytes, from running sums over
+    all texts at once.
+    """
+    return _split(texts)[:2]
+
+
+def placed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``split_words`` and each word's offset in its text, in code points."""
+    owner, hashes, begin, data, ends = _split(texts)
+    points = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]  # code points before each byte
+    return owner, hashes, points[begin] - points[np.r_[0, ends]][owner]
 
 
 CHUNK = 1_000_000  # characters that a task splits into words at a time
