@@ -22,7 +22,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearfield.functions import DEFAULT_RADIUS
@@ -99,6 +99,33 @@ def customer_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFra
     )
 
 
+def segment_profile(features: DataFrame, sets: DataFrame, segments: DataFrame) -> DataFrame:
+    """Size and mean features of each segment, to name the segments for campaigns.
+
+    Customers without a segment share the row whose segment is NULL. Mean
+    distance is over all pairs of a customer and a labelled neighbour; the
+    customers of a NULL commune count as one commune.
+    """
+    density = features.groupBy(F.col("comuna").alias("_comuna")).agg(F.count(F.lit(1)).alias("_density"))
+    rows = (
+        features.join(density, F.col("comuna").eqNullSafe(F.col("_comuna")))
+        .join(sets.select("ID", "events"), "ID", "left")
+        .join(segments.select(F.col("customer_id").alias("ID"), "segment"), "ID", "left")
+    )
+
+    def share(event: int) -> Column:
+        return F.avg(F.coalesce(F.array_contains("events", event), F.lit(False)).cast("double"))
+
+    return rows.groupBy(F.col("segment").cast("string").alias("segment")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("near_labelled").alias("mean_neighbours"),
+        F.try_divide(F.sum(F.col("near_labelled") * F.col("mean_distance")), F.sum("near_labelled")).alias("mean_distance_m"),
+        share(1).alias("type1_share"),
+        share(2).alias("type2_share"),
+        F.avg("_density").alias("mean_commune_customers"),
+    )
+
+
 def event_propensity(features: DataFrame, sets: DataFrame, test_share: float = 0.2) -> DataFrame:
     """Logistic regression of 'has a type 1 event' on proximity features.
 

@@ -16,6 +16,7 @@ intermediate data.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -508,6 +509,24 @@ def clustered_pair_store(spark: SparkSession, root: str, run_date: str = RUN_DAT
     return jobs.clustered_pair_store(_geo(spark, root), _labels(spark, root), run_date, out)
 
 
+def customer_pair_lookup(spark: SparkSession, root: str, customer_ids: Sequence[str] | None = None) -> DataFrame:
+    """All neighbours of a campaign's customers in the stored pair table.
+
+    Without a list, the campaign is the 20 customers with most neighbours.
+    """
+    pairs = clustered_pair_store(spark, root)
+    if customer_ids is None:
+        sides = pairs.select(F.explode(F.array("customer_id", "nearby_customer_id")).alias("ID"))
+        most = sides.groupBy("ID").count().orderBy(F.desc("count"), "ID").limit(20)
+        customer_ids = [r.ID for r in most.collect()]
+    return jobs.customer_pairs(pairs, customer_ids)
+
+
+def history_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the stored summary history and set runs that disagree apart for review."""
+    return jobs.history_repair_job(tab.read_history(spark, root), job_root(spark, "history_repair_job", root))
+
+
 def backfill_job(
     spark: SparkSession, root: str, start: str = BACKFILL_START, end: str = BACKFILL_END
 ) -> DataFrame:
@@ -603,6 +622,15 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return models.customer_segments(models.proximity_features(_clean(spark, root), _sets(spark, root)))
 
 
+def customer_segments_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Size and mean features of each customer segment."""
+    from nearfield.operators import models
+
+    sets = _sets(spark, root)
+    features = spa.durable(models.proximity_features(_clean(spark, root), sets))
+    return models.segment_profile(features, sets, models.customer_segments(features))
+
+
 def event_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Likelihood of a type 1 event per labelled customer from proximity features."""
     from nearfield.operators import models

@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from nearfield.functions import (
     DEFAULT_RADIUS,
@@ -57,6 +61,9 @@ SUMMARY_COLUMNS = (
 )
 
 
+LOOKUP_IDS = 10  # IDs in one condition; Spark pushes down equality tests for so many by default
+
+
 def _sub(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -126,6 +133,29 @@ def clustered_pair_store(
     )
 
 
+def customer_pairs(pairs: DataFrame, customer_ids: Sequence[str]) -> DataFrame:
+    """Neighbours of the given customers in a stored pair table, whichever side of a pair they are on.
+
+    One row per listed customer and neighbour. The table is read once for each
+    side, so that either condition reaches the files' bloom filters.
+    """
+    wanted = sorted({c for c in customer_ids if c is not None})
+
+    def side(own: str, other: str, events: str) -> DataFrame:
+        # Longer lists would be pushed down as a range, which hashed IDs always span.
+        listed = [F.col(own).isin(wanted[i : i + LOOKUP_IDS]) for i in range(0, len(wanted), LOOKUP_IDS)]
+        return pairs.where(reduce(or_, listed, F.lit(False))).select(
+            F.col(own).alias("customer_id"),
+            F.col(other).alias("neighbour_id"),
+            F.col(events).alias("neighbour_events"),
+            "distance_m",
+        )
+
+    return side("customer_id", "nearby_customer_id", "nearby_events").unionByName(
+        side("nearby_customer_id", "customer_id", "customer_events")
+    )
+
+
 def _daily_first_record(geo: DataFrame) -> DataFrame:
     """One valid row per (load_date, ID): earliest landed_at, then comuna, latitud, longitud."""
     valid = geo.where(in_bounds("latitud", "longitud") & F.col("ID").isNotNull())
@@ -430,6 +460,34 @@ def weekly_upsert_job(
     return out
 
 
+def history_repair_job(history: DataFrame, out_root: str) -> DataFrame:
+    """Store the summary history with one copy of each row and every run in its own week.
+
+    Where a date was run twice with different results, nothing tells which run
+    is right. Such rows go to a review table instead of the repaired history.
+    Both are written as a new version that counts once it is complete, and
+    earlier versions stay readable. Returns the rows of both tables, with
+    ``conflict`` true for those under review.
+    """
+    spark = history.sparkSession
+    rows = history.withColumn("week_start", monday_on_or_before("processing_date")).distinct()
+    same_key = Window.partitionBy(*UPSERT_KEYS)
+    rows = durable(rows.withColumn("conflict", F.count(F.lit(1)).over(same_key) > 1))
+
+    jvm, _, fs = _fs(spark, out_root)
+    done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(_sub(out_root, "version=*/repaired/_SUCCESS"))) or []
+    last = max((int(f.getPath().getParent().getParent().getName().split("=", 1)[1]) for f in done), default=0)
+    version = _sub(out_root, f"version={last + 1}")
+    stored = []
+    # The repaired history comes last: its success marker completes the version.
+    for name, conflict in (("review", True), ("repaired", False)):
+        part = rows.where(F.col("conflict") == conflict).drop("conflict").hint("rebalance", "processing_date")
+        part.write.mode("overwrite").partitionBy("week_start", "processing_date").parquet(_sub(version, name))
+        table = spark.read.schema(history.schema).parquet(_sub(version, name))
+        stored.append(table.select(*history.columns, F.lit(conflict).alias("conflict")))
+    return stored[0].unionByName(stored[1])
+
+
 def quality_gate_job(
     geo: DataFrame,
     labels: DataFrame,

@@ -49,3 +49,13 @@ def test_propensity_learns_a_planted_signal(spark):
     sets = f.select("ID", F.when(F.col("near_type1") >= 3, F.array(F.lit(1))).otherwise(F.array(F.lit(2))).alias("events"))
     prop = models.event_propensity(f, sets).collect()
     assert prop[0].test_auc is not None and prop[0].test_auc > 0.9
+
+
+def test_segment_profile_counts_every_customer_once(spark):
+    clean, sets, f = _features(spark)
+    segments = f.where("ID <> 'F'").select(F.col("ID").alias("customer_id"), F.when(F.col("ID") == "A", 1).otherwise(0).alias("segment"))
+    rows = {r.segment: r for r in models.segment_profile(f, sets, segments).collect()}
+    assert set(rows) == {"0", "1", None}
+    assert sum(r.customers for r in rows.values()) == clean.count()
+    assert (rows["1"].mean_neighbours, rows["1"].mean_commune_customers) == (3.0, 4.0)
+    assert rows[None].mean_distance_m is None  # F has no neighbour

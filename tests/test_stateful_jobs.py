@@ -85,3 +85,28 @@ def test_quantiles_are_exact_with_many_ties(spark, n):
     got = {r.g: (r.q_0, r.q_1) for r in exact_quantiles(table, "g", "v", [0.25, 0.75], width=10.0).collect()}
     exp = {r.g: r.p for r in table.groupBy("g").agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.75))).alias("p")).collect()}
     assert got == {g: pytest.approx(tuple(p)) for g, p in exp.items()}
+
+
+def test_repairing_a_repaired_history_changes_nothing(spark, tmp_path):
+    tuesday, run = dt.date(2025, 2, 4), dt.date(2025, 2, 6)
+    stored = [("a", "k", 2, 1, 1.0, 1.0, None, run, tuesday), ("b", None, 1, 1, 2.0, 2.0, 2.0, run, tuesday)]
+    twice = [("b", None, 1, 3, 2.0, 2.0, 2.0, run, tuesday)]
+    history = spark.createDataFrame(stored * 2 + twice, SUMMARY_SCHEMA)
+    once = jobs.history_repair_job(history, str(tmp_path))
+    first = sorted(once.collect(), key=str)
+    assert [(r.customer_id, r.nearby_count, r.conflict) for r in first] == [("a", 1, False), ("b", 1, True), ("b", 3, True)]
+    assert {r.week_start for r in first} == {dt.date(2025, 2, 3)}
+    again = jobs.history_repair_job(once.drop("conflict"), str(tmp_path))
+    assert sorted(again.collect(), key=str) == first == sorted(once.collect(), key=str)
+
+
+def test_pair_lookup_finds_both_sides(spark, tmp_path):
+    geo, labels = _inputs(spark, (3,))
+    pairs = jobs.clustered_pair_store(geo, labels, "2025-03-03", str(tmp_path))
+
+    def found(ids):
+        return sorted((r.customer_id, r.neighbour_id, r.distance_m) for r in jobs.customer_pairs(pairs, ids).collect())
+
+    assert found(["c1", "c1", None, "C0"]) == [("c1", "c0", 5.0)]
+    assert found([f"x{i}" for i in range(25)] + ["c0", "c1"]) == [("c0", "c1", 5.0), ("c1", "c0", 5.0)]
+    assert found([]) == []
