@@ -250,7 +250,7 @@ def daily_summary(pairs: DataFrame, with_max: bool = False) -> DataFrame:
     return per.select(*cols)
 
 
-def _days(start: str, end: str) -> list[dt.date]:
+def _days(start: str | dt.date, end: str | dt.date) -> list[dt.date]:
     lo, hi = as_date(start), as_date(end)
     return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
 
@@ -262,18 +262,57 @@ def backfill_job(
     end: str,
     out_root: str,
     radius: float = DEFAULT_RADIUS,
+    batch_days: int = 7,
 ) -> DataFrame:
-    """Recompute pairs and summaries for every day in [start, end] in one job.
-
-    The day is part of every key (deduplication, labels, grid cells), so all
-    days run in one distributed plan. The pair table is written first with a
-    dynamic partition overwrite, replacing only days that have pairs; days of
-    the range without pairs have their partitions replaced by empty ones, so
-    stale rows never survive. A rerun after a stop recomputes the range and
-    overwrites the same partitions, which never duplicates rows.
+    """Recompute pairs and summaries for every day in [start, end].
+
+    The day is part of every key (deduplication, labels, grid cells), so the
+    ``batch_days`` days of a batch run in one distributed plan. Finished
+    batches are recorded: after a stop, the next call for the same range does
+    only the others. A call after a complete one recomputes the whole range.
     """
     spark = geo.sparkSession
     lo, hi = as_date(start), as_date(end)
+    record, finished = _backfill_record(spark, _sub(out_root, f"_progress/{lo}_{hi}_{batch_days}"))
+    for day in _days(start, end)[::batch_days]:
+        if day not in finished:
+            last = min(hi, day + dt.timedelta(days=batch_days - 1))
+            _backfill_days(geo, labels, day, last, out_root, radius)
+            _mark(spark, f"{record}/from={day}")
+    _mark(spark, f"{record}/complete")
+    out = spark.read.schema(_STORED_SUMMARY_SCHEMA).parquet(_sub(out_root, "summary")).where(
+        F.col("processing_date").between(F.lit(lo), F.lit(hi))
+    )
+    return out.select(*SUMMARY_COLUMNS)
+
+
+def _backfill_record(spark, root: str) -> tuple[str, set[dt.date]]:
+    """Folder of the attempt to go on with, and the first days of its finished batches."""
+    jvm, _, fs = _fs(spark, root)
+    marks: dict[int, set[str]] = {}
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/attempt=*/*")) or []:
+        path = status.getPath()
+        marks.setdefault(int(path.getParent().getName().split("=", 1)[1]), set()).add(path.getName())
+    last = max(marks, default=0)
+    if not last or "complete" in marks[last]:
+        return f"{root}/attempt={last + 1}", set()
+    return f"{root}/attempt={last}", {dt.date.fromisoformat(m.split("=", 1)[1]) for m in marks[last]}
+
+
+def _mark(spark, path: str) -> None:
+    """Create an empty file."""
+    _, p, fs = _fs(spark, path)
+    fs.create(p).close()
+
+
+def _backfill_days(geo: DataFrame, labels: DataFrame, lo: dt.date, hi: dt.date, out_root: str, radius: float) -> None:
+    """Replace the stored pairs and summaries of every day in [lo, hi].
+
+    The pair table is written first with a dynamic partition overwrite,
+    replacing only days that have pairs; days without pairs have their
+    partitions replaced by empty ones, so stale rows never survive.
+    """
+    spark = geo.sparkSession
     in_range = F.col("load_date").between(F.lit(lo), F.lit(hi))
     pairs = daily_pairs(geo.where(in_range), labels.where(in_range), radius)
 
@@ -291,7 +330,7 @@ def backfill_job(
     # rows; only days whose partition folder already exists need it.
     for root, empty in ((pairs_root, _empty_pairs), (summary_root, _empty_summary)):
         folders = _stored_run_dates(spark, root)
-        candidates = [d for d in _days(start, end) if d not in days_with_pairs and d in folders]
+        candidates = [d for d in _days(lo, hi) if d not in days_with_pairs and d in folders]
         if not candidates:
             continue
         # one small job: which of those folders still hold rows
@@ -307,10 +346,6 @@ def backfill_job(
             if day in holding:
                 write_run(empty(spark), root, day)
     _remove_own(spark, staging)
-    out = spark.read.schema(_STORED_SUMMARY_SCHEMA).parquet(summary_root).where(
-        F.col("processing_date").between(F.lit(lo), F.lit(hi))
-    )
-    return out.select(*SUMMARY_COLUMNS)
 
 
 def _fs(spark, path: str):

@@ -48,9 +48,14 @@ def write_run(df: DataFrame, root: str, run_date: str | dt.date) -> str:
 
 
 def write_runs(df: DataFrame, root: str) -> None:
-    """Write many run dates at once, replacing only the partitions present in ``df``."""
+    """Write many run dates at once, replacing only the partitions present in ``df``.
+
+    Rows are dealt out by date first, in parts of even size, so that a date
+    gets as many files as its rows need and not one from every task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "processing_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)

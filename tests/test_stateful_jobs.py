@@ -110,3 +110,29 @@ def test_pair_lookup_finds_both_sides(spark, tmp_path):
     assert found(["c1", "c1", None, "C0"]) == [("c1", "c0", 5.0)]
     assert found([f"x{i}" for i in range(25)] + ["c0", "c1"]) == [("c0", "c1", 5.0), ("c1", "c0", 5.0)]
     assert found([]) == []
+
+
+def test_a_stopped_backfill_goes_on_where_it_was(spark, tmp_path, monkeypatch):
+    geo, labels = _inputs(spark, (3, 4, 5))
+    done, work = [], jobs._backfill_days
+
+    def until(last):
+        def days(geo, labels, lo, hi, *rest):
+            if lo.day > last:
+                raise RuntimeError("stopped")
+            done.append(lo.day)
+            work(geo, labels, lo, hi, *rest)
+
+        monkeypatch.setattr(jobs, "_backfill_days", days)
+
+    def run():
+        return jobs.backfill_job(geo, labels, "2025-03-03", "2025-03-05", str(tmp_path), batch_days=1)
+
+    until(4)
+    with pytest.raises(RuntimeError):
+        run()
+    until(5)
+    assert sorted(r.processing_date.day for r in run().collect()) == [3, 4, 5]
+    assert done == [3, 4, 5]
+    run()  # a complete backfill starts anew
+    assert done == [3, 4, 5] * 2
