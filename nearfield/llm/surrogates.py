@@ -8,7 +8,8 @@ addresses stay valid, and names keep the gender that their title tells. The
 replacement follows from a secret key and the entity alone, so an entity reads
 the same in every document. A check over all entities makes sure that no two
 share a replacement and that none equals another real entity; those that do
-are drawn anew.
+are drawn anew. After a few draws the replacements grow longer, so that there
+are enough for any number of entities.
 
 Everything here is DataFrame expressions.
 """
@@ -35,7 +36,8 @@ ENTITY = f"(?:{EMAIL}|{CARD}|{SOCIAL}|{PHONE}|{ADDRESS}|{NAME})"
 # An entity without an @ or a title has a digit followed by five of these.
 NUMBER_HINT = r"[0-9][0-9 ().-]{5}"
 
-STRICT_DRAWS = 4  # later draws may leave the exact format, so that a full format can't block the check
+STRICT_DRAWS = 4  # each later draw is longer than the one before, so that a full format can't block the check
+VALID_DRAWS = 24  # so many draws of an address have four parts
 
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 CYRILLIC = "абвгдежзиклмнопрстуфхцчшэюя"
@@ -86,11 +88,23 @@ def _same_format(text: Column, digest: Column, digits: str = "0123456789") -> Co
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), draw), "")
 
 
-def _email(entity: Column, digest: Column, key: str) -> Column:
+def _extra(draw: Column, strict: int = STRICT_DRAWS) -> Column:
+    """How many characters, syllables or parts a draw has beyond the original's format."""
+    return F.greatest(draw - strict + 1, F.lit(0))
+
+
+def _longer(text: Column, digest: Column, draw: Column, more: str) -> Column:
+    """The text and the draw's extra characters."""
+    places = F.filter(F.sequence(F.lit(0), _extra(draw)), lambda i: i > 0)
+    return F.concat(text, F.array_join(F.transform(places, lambda i: _pick(more, digest, -i)), ""))
+
+
+def _email(entity: Column, digest: Column, key: str, draw: Column) -> Column:
     """A local part of the same format at a reserved domain, the same one for all of a domain's addresses."""
     domain = F.sha2(F.concat(F.lit(f"{key}|domain|"), F.lower(F.substring_index(entity, "@", -1))), 256)
     host = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(7)), lambda i: _pick(LOWER, domain, i)), "")
-    return F.concat(_same_format(F.substring_index(entity, "@", 1), digest), F.lit("@"), host, F.lit(".example."), _pick(("com", "net", "org"), domain, 0))
+    local = _longer(_same_format(F.substring_index(entity, "@", 1), digest), digest, draw, LOWER)
+    return F.concat(local, F.lit("@"), host, F.lit(".example."), _pick(("com", "net", "org"), domain, 0))
 
 
 def _card(entity: Column, digest: Column) -> Column:
@@ -115,7 +129,8 @@ def _address(entity: Column, digest: Column, draw: Column) -> Column:
         count = F.when(draw >= STRICT_DRAWS, 256).when(F.length(octet) == 3, 156).when(F.length(octet) == 2, 90).otherwise(10)
         return (low + F.pmod(F.xxhash64(digest, place), count)).cast("string")
 
-    return F.array_join(F.transform(F.split(entity, r"\."), part), ".")
+    parts = F.concat(F.split(entity, r"\."), F.array_repeat(F.lit("0"), _extra(draw, VALID_DRAWS)))
+    return F.array_join(F.transform(parts, part), ".")
 
 
 def _name(entity: Column, key: str, draw: Column) -> Column:
@@ -125,8 +140,8 @@ def _name(entity: Column, key: str, draw: Column) -> Column:
 
     def invent(word: Column, place: Column) -> Column:
         digest = F.sha2(F.concat(F.lit(f"{key}|name|"), word, F.when(draw > 0, draw.cast("string")).otherwise("")), 256)
-        stem = F.concat(*(_pick(SYLLABLES, digest, i) for i in range(3)))
-        latin = F.concat(stem, F.when(female, _pick(("na", "la", "ria"), digest, 9)).otherwise(_pick(("n", "r", "ndo"), digest, 9)))
+        stem = F.array_join(F.transform(F.sequence(F.lit(0), 2 + _extra(draw)), lambda i: _pick(SYLLABLES, digest, i)), "")
+        latin = F.concat(stem, F.when(female, _pick(("na", "la", "ria"), digest, -1)).otherwise(_pick(("n", "r", "ndo"), digest, -1)))
         cyrillic = F.translate(latin, "abdefgiklmnoprstuvz", "абдефгиклмнопрстувз")
         return F.when(place == 0, word).otherwise(F.initcap(F.when(word.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(latin)))
 
@@ -137,12 +152,12 @@ def with_surrogates(table: DataFrame, key: str) -> DataFrame:
     """``surrogate`` for each row of (``entity``, ``kind``, ``draw``)."""
     entity, digest, draw = F.col("entity"), F.col("_digest"), F.col("draw")
     drawn = table.withColumn("_digest", F.sha2(F.concat_ws("|", F.lit(key), "kind", F.lower("entity"), "draw"), 256)).withColumn(
-        "_drawn", F.when(F.col("kind").isin("card", "phone", "social"), _same_format(entity, digest, "23456789"))
+        "_drawn", F.when(F.col("kind").isin("card", "phone", "social"), _longer(_same_format(entity, digest, "23456789"), digest, draw, "23456789"))
     )
     country = F.regexp_extract(entity, r"^(\+[0-9]{1,3})", 1)
     phone = F.concat(country, F.expr("substring(_drawn, length(regexp_extract(entity, '^(\\\\+[0-9]{1,3})', 1)) + 1)"))
     surrogate = (
-        F.when(F.col("kind") == "email", _email(entity, digest, key))
+        F.when(F.col("kind") == "email", _email(entity, digest, key, draw))
         .when(F.col("kind") == "card", _card(entity, digest))
         .when(F.col("kind") == "address", _address(entity, digest, draw))
         .when(F.col("kind") == "name", _name(entity, key, draw))
@@ -160,7 +175,7 @@ def surrogate_table(found: DataFrame, key: str) -> DataFrame:
         owners = table.groupBy("surrogate").agg(F.min("entity").alias("_owner"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
         shared = table.join(owners, "surrogate").where("entity <> _owner").select("entity")
         real = table.select(F.col("entity").alias("surrogate"))
-        taken = table.where(F.col("draw") < STRICT_DRAWS).join(real, "surrogate", "left_semi").select("entity")
+        taken = table.join(real, "surrogate", "left_semi").select("entity")
         again = durable(shared.union(taken).distinct())
         if again.isEmpty():
             return table.select("entity", "kind", "surrogate")

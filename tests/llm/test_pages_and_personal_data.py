@@ -98,3 +98,13 @@ def test_full_formats_still_get_distinct_surrogates(spark):
     rows = spark.createDataFrame([(f"{a}.{b}.1.1",) for a in range(1, 10) for b in range(1, 10)], "entity string")
     table = surrogates.surrogate_table(rows, "k").collect()
     assert len({r.surrogate for r in table}) == len(table) == 81
+
+
+def test_more_entities_than_their_format_holds(spark):
+    # Numbers and addresses are made up for the test.
+    phones = [f"+123{i:02}" for i in range(100)]
+    emails = [f"{c}@mail.example.com" for c in "abcdefghijklmnopqrstuvwxyz"]
+    rows = spark.createDataFrame([(e,) for e in phones + emails], "entity string")
+    table = surrogates.surrogate_table(rows, "k").collect()
+    assert len({r.surrogate for r in table}) == len(table) == len(phones + emails)
+    assert not {r.surrogate for r in table} & {r.entity for r in table}
