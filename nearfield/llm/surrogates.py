@@ -1,8 +1,9 @@
 """Personal data replaced by keyed surrogates.
 
 Emails, payment cards, US social security numbers, phone numbers, IPv4
-addresses and names after a title are found with one pattern. Each distinct
-entity gets one replacement of the same kind and format: separators, digit
+addresses and names after a title are found with one pattern. The names found in a text
+are then replaced wherever else they stand in it, with or without a title. Each
+distinct entity gets one replacement of the same kind and format: separators, digit
 counts, letter case and script stay, card numbers pass the same check digit,
 addresses stay valid, and names keep the gender that their title tells. The
 replacement follows from a secret key and the entity alone, so an entity reads
@@ -16,22 +17,27 @@ Everything here is DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearfield.operators.spatial import durable
 from nearfield.sources.tables import read_table
 
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "госпожа")
-MALE_TITLES = ("Mr", "Herr", "Señor", "Monsieur", "господин")
-TITLES = "|".join((*FEMALE_TITLES, *MALE_TITLES))
+FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "госпожа", "Mme", "Mlle", "Signora", "Lady", "Dame")
+MALE_TITLES = ("Mr", "Herr", "Señor", "Monsieur", "господин", "Signor", "Sir", "Lord")
+OTHER_TITLES = ("Dr", "Prof", "Professor", "Doctor", "доктор", "профессор")
+ALL_TITLES = (*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES)
+TITLES = "|".join(ALL_TITLES)
+# Parts of names that are common words by themselves.
+PARTICLES = ("Al", "Da", "De", "Del", "Der", "Di", "Du", "El", "La", "Le", "Van", "Von", "The")
 
 EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-CARD = r"(?<![0-9A-Za-z.-])(?:[0-9]{16}|[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}(?:-[0-9]{4}){3}|3[47][0-9]{13})(?![0-9A-Za-z])"
+CARD = r"(?<![0-9A-Za-z.-])(?:[0-9]{16}|[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}(?:-[0-9]{4}){3}|3[47][0-9]{13}|3[47][0-9]{2} [0-9]{6} [0-9]{5}|3[47][0-9]{2}-[0-9]{6}-[0-9]{5})(?![0-9A-Za-z])"
 SOCIAL = r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])"
-PHONE = r"\+[0-9]{1,3}(?:[ .-]?\([0-9]{2,4}\))?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9A-Za-z])|(?<![0-9A-Za-z])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])|(?<![0-9A-Za-z.-])[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
+PHONE = r"\+[0-9]{1,3}(?:[ .-]?\([0-9]{1,4}\))?(?:[ .-]?[0-9](?=(?:[ .-]?[0-9]{2,4}){3}))?(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9A-Za-z])|(?<![0-9A-Za-z.-])0[1-9](?:[ .-][0-9]{2}){4}(?![0-9A-Za-z])|(?<![0-9A-Za-z])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])|(?<![0-9A-Za-z.-])[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
 ADDRESS = r"(?<![0-9A-Za-z.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9A-Za-z]|\.[0-9])"
-NAME = rf"(?<![\p{{L}}])(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+NAME_WORD = rf"(?!(?:{TITLES})\b)\p{{Lu}}(?:['’]\p{{Lu}})?\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)*"
+NAME = rf"(?<![\p{{L}}])(?:(?:{TITLES})\.? )+{NAME_WORD}(?: {NAME_WORD})?"
 ENTITY = f"(?:{EMAIL}|{CARD}|{SOCIAL}|{PHONE}|{ADDRESS}|{NAME})"
 # An entity without an @ or a title has a digit followed by five of these.
 NUMBER_HINT = r"[0-9][0-9 ().-]{5}"
@@ -48,15 +54,51 @@ def entities(text: Column) -> Column:
     """Entities of a text in order; an empty array if it has none or is null."""
     found = F.regexp_extract_all(text, F.lit(f"({ENTITY})"))
     possible = text.contains("@") | text.rlike(NUMBER_HINT)
-    for title in (*FEMALE_TITLES, *MALE_TITLES):
+    for title in ALL_TITLES:
         possible = possible | text.contains(title + " ") | text.contains(title + ". ")
     return F.when(possible, found).otherwise(F.array().cast("array<string>"))
 
 
+def _is_name(entity: Column) -> Column:
+    return entity.rlike(rf"^(?:{TITLES})\.? ")
+
+
+def _is_title(word: Column) -> Column:
+    return word.rlike(rf"^(?:{TITLES})\.?$")
+
+
+def mention_pattern(found: Column) -> Column:
+    """Pattern of all entities of a text and of the names among them where they stand alone; ``found`` are its entities."""
+    words = F.flatten(F.transform(F.filter(found, _is_name), lambda e: F.split(e, " ")))
+    names = F.array_distinct(F.filter(words, lambda w: ~_is_title(w) & ~w.isin(*PARTICLES)))
+    alone = F.concat(F.lit(rf"{ENTITY}|(?<![\p{{L}}])(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}])"))
+    return F.when(F.size(names) > 0, alone).otherwise(ENTITY)
+
+
+def _name_parts(placed: DataFrame) -> DataFrame:
+    """Each mention (``_list``, ``_place``, ``mention``) by its words: ``_part``, ``word``, and the ``entity`` that stands for it.
+
+    The entity of a name's word is the word after a title of its gender. A word
+    without such a title takes the first one that it has in the same text.
+    Titles have no entity, and what isn't a name is one word.
+    """
+    mention, word = F.col("mention"), F.col("word")
+    titled, other = _is_name(mention), mention.rlike(r"[0-9@]")
+    title = (
+        F.when(mention.rlike(rf"^(?:(?:{TITLES})\.? )*(?:{'|'.join(FEMALE_TITLES)})\.? "), FEMALE_TITLES[0])
+        .when(mention.rlike(rf"^(?:(?:{TITLES})\.? )*(?:{'|'.join(MALE_TITLES)})\.? "), MALE_TITLES[0])
+    )
+    words = placed.select("*", F.posexplode(F.when(other, F.array(mention)).otherwise(F.split(mention, " "))).alias("_part", "word"))
+    same = Window.partitionBy("_list", "word").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    told = F.coalesce(title, F.first(title, ignorenulls=True).over(same), F.lit(OTHER_TITLES[0]))
+    entity = F.when(other, mention).when(~(titled & _is_title(word)), F.concat_ws(" ", told, word))
+    return words.select("_list", "_place", "_part", "word", entity.alias("entity"))
+
+
 def entity_kind(entity: Column) -> Column:
     return (
         F.when(entity.contains("@"), "email")
-        .when(entity.rlike(rf"^(?:{TITLES})"), "name")
+        .when(_is_name(entity), "name")
         .when(entity.rlike(r"^(?:[0-9]{1,3}\.){3}[0-9]{1,3}$"), "address")
         .when(entity.rlike(f"^{SOCIAL}$"), "social")
         .when(entity.rlike(f"^{CARD}$"), "card")
@@ -135,13 +177,14 @@ def _address(entity: Column, digest: Column, draw: Column) -> Column:
 
 def _name(entity: Column, key: str, draw: Column) -> Column:
     """The title, then for each name an invented one of the same script, with an ending for the gender."""
-    female = entity.rlike("^(?:" + "|".join(FEMALE_TITLES) + ")")
+    female, male = (entity.rlike(rf"^(?:{'|'.join(titles)})\.? ") for titles in (FEMALE_TITLES, MALE_TITLES))
     words = F.split(entity, " ")
 
     def invent(word: Column, place: Column) -> Column:
         digest = F.sha2(F.concat(F.lit(f"{key}|name|"), word, F.when(draw > 0, draw.cast("string")).otherwise("")), 256)
         stem = F.array_join(F.transform(F.sequence(F.lit(0), 2 + _extra(draw)), lambda i: _pick(SYLLABLES, digest, i)), "")
-        latin = F.concat(stem, F.when(female, _pick(("na", "la", "ria"), digest, -1)).otherwise(_pick(("n", "r", "ndo"), digest, -1)))
+        ending = F.when(female, _pick(("na", "la", "ria"), digest, -1)).when(male, _pick(("n", "r", "ndo"), digest, -1)).otherwise(_pick(("s", "l", "t"), digest, -1))
+        latin = F.concat(stem, ending)
         cyrillic = F.translate(latin, "abdefgiklmnoprstuvz", "абдефгиклмнопрстувз")
         return F.when(place == 0, word).otherwise(F.initcap(F.when(word.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(latin)))
 
@@ -193,19 +236,28 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     columns = [c for c in docs.columns if c != "n_replaced"]
     marked = docs.select(*(F.col(f"`{c}`") for c in columns), entities(F.col(text)).alias("_entities"))
     clean = marked.where("size(_entities) = 0").select(*columns, F.lit(0).alias("n_replaced"))
-    hit = marked.where("size(_entities) > 0").withColumn("_list", F.sha2(F.array_join("_entities", "\n"), 256))
+    hit = marked.where("size(_entities) > 0").withColumn("_pattern", mention_pattern(F.col("_entities")))
+    again = F.regexp_extract_all(F.col(text), F.concat(F.lit("("), "_pattern", F.lit(")")))
+    hit = hit.withColumn("_entities", F.when(F.col("_pattern") == ENTITY, F.col("_entities")).otherwise(again))
+    hit = hit.withColumn("_list", F.sha2(F.array_join("_entities", "\n"), 256))
 
     lists = durable(hit.groupBy("_list").agg(F.first("_entities").alias("_entities")))
-    placed = lists.select("_list", F.posexplode("_entities").alias("_place", "entity"))
-    table = surrogate_table(placed, key)
+    parts = durable(_name_parts(lists.select("_list", F.posexplode("_entities").alias("_place", "mention"))))
+    table = surrogate_table(parts.where("entity is not null"), key)
+    # A name's word is replaced by the surrogate without the title that stands for its gender.
+    new = F.when(F.col("kind") == "name", F.substring_index("surrogate", " ", -1)).otherwise(F.col("surrogate"))
+    drawn = parts.join(table, "entity").select("_list", "_place", "_part", new.alias("new"))
+    titles = parts.where("entity is null").select("_list", "_place", "_part", F.col("word").alias("new"))
     by_list = (
-        placed.join(table, "entity")
+        drawn.unionByName(titles)
+        .groupBy("_list", "_place")
+        .agg(F.sort_array(F.collect_list(F.struct("_part", "new"))).alias("_words"))
         .groupBy("_list")
-        .agg(F.sort_array(F.collect_list(F.struct("_place", "surrogate"))).alias("_new"))
-        .select("_list", F.col("_new.surrogate").alias("_new"))
+        .agg(F.sort_array(F.collect_list(F.struct("_place", F.array_join("_words.new", " ").alias("new")))).alias("_new"))
+        .select("_list", F.col("_new.new").alias("_new"))
     )
     # The text between entities, each piece followed by the next surrogate.
-    pieces = F.split(F.col(text), ENTITY, -1)
+    pieces = F.split(F.col(text), F.col("_pattern"), -1)
     replaced = F.array_join(F.flatten(F.zip_with(pieces, F.col("_new"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     masked = hit.join(by_list, "_list").select(
         *(replaced.alias(c) if c == text else F.col(f"`{c}`") for c in columns), F.size("_new").alias("n_replaced")

@@ -108,3 +108,18 @@ def test_more_entities_than_their_format_holds(spark):
     table = surrogates.surrogate_table(rows, "k").collect()
     assert len({r.surrogate for r in table}) == len(table) == len(phones + emails)
     assert not {r.surrogate for r in table} & {r.entity for r in table}
+
+
+def test_names_are_replaced_wherever_they_stand(spark):
+    # Names and numbers are made up for the test.
+    rows = [
+        (1, "Mrs Anna Berg said so. Berg's friend Dr. Berg and Frau Prof. Berg agreed; Bergen did not."),
+        (2, "Call +33 6 12 34 56 78 or 06 12 34 56 78, card 3782 822463 10005, Dr McDonald."),
+        (3, "In May Berg met nobody."),
+    ]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id int, text string"), "k").collect()}
+    words = got[1].text.replace("'s", "").split()
+    assert words[0] == "Mrs" and words[2] == words[5] == words[8] == words[12] != "Berg"
+    assert got[1].text.endswith("agreed; Bergen did not.") and got[1].n_replaced == 4
+    assert got[2].n_replaced == 4 and not any(x in got[2].text for x in ("12 34", "822463", "Donald"))
+    assert got[3].text == rows[2][1]
