@@ -28,12 +28,18 @@ from nearfield.sources.tables import read_table
 TRAINING_PAGES = 600
 
 # Elements whose content is never shown as text.
-SILENT = frozenset("head script style noscript template iframe svg select textarea button object canvas audio video math datalist".split())
+SILENT = frozenset("head script style noscript template iframe svg select textarea button object canvas audio video datalist annotation annotation-xml".split())
 RAW = frozenset(("script", "style", "textarea", "title", "iframe", "noscript"))
 VOID = frozenset("area base br col embed hr img input link meta source track wbr param".split())
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br wbr img input".split()
+MATH = frozenset(
+    "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
+# Elements that stand within a line of text and don't end a paragraph.
+INLINE = MATH | frozenset(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br wbr img input "
+    "audio button canvas datalist iframe map meter nobr noscript object output picture progress rb rp rt rtc ruby script select slot style svg template textarea video".split()
+)
+IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title head".split())  # any other element ends an open head
 # An opening tag ends an open element of these, as far as the nearest of the second ones.
 ENDS = {
     "li": (frozenset(("li",)), frozenset(("ul", "ol", "menu"))),
@@ -76,9 +82,11 @@ def parse(html: str) -> list[Element]:
             tag, _ = stack.pop()
             silent -= tag in SILENT
             links -= tag == "a"
-            run += tag not in INLINE
+            run += not silent and tag not in INLINE
 
     def add(text: str) -> None:
+        if stack[-1][0] == "head" and text.strip():
+            pop(len(stack) - 1)
         if silent or not text:
             return
         element = elements[stack[-1][1]]
@@ -103,15 +111,19 @@ def parse(html: str) -> list[Element]:
                 if stack[i][0] == tag:
                     pop(i)
                     break
-                if tag in INLINE and stack[i][0] not in INLINE:
+                if tag in INLINE and tag not in SILENT and stack[i][0] not in INLINE:
                     break
             continue
+        if stack[-1][0] == "head" and tag not in IN_HEAD:
+            pop(len(stack) - 1)
+        if (tag == "svg" or tag in MATH) and attributes.endswith("/"):
+            continue
         if tag in VOID:
             if tag == "br":
                 add(" ")
-            run += tag == "hr"
+            run += not silent and tag == "hr"
             continue
-        if tag not in INLINE:
+        if tag not in INLINE and not silent:
             ended, within = ENDS.get(tag, (frozenset(("p",)), frozenset(("td", "th", "li", "button", "table"))))
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] in ended or stack[i][0] == "p":

@@ -72,6 +72,22 @@ def test_blocks_and_odd_pages(spark):
     assert got[2] == got[3] == ("", 0)
 
 
+def test_open_heads_end_and_phrases_stay_in_their_paragraph():
+    def blocks(html):
+        runs = {}
+        for number, text in sorted(run for e in main_text.parse(html) for run in e.texts):
+            runs[number] = runs.get(number, "") + text
+        return [" ".join(t.split()) for t in runs.values() if t.strip()]
+
+    assert blocks("<html><head><title>T</title><meta charset=utf-8><body><p>One</p>") == ["One"]
+    assert blocks("<head><title>T</title><p>One<p>Two") == ["One", "Two"]
+    assert blocks("<head><title>T</title></head><p>One") == ["One"]
+    for inner in ("<svg><g><path/></g><text>x</text></svg>", "<svg/>", "<picture><source><img></picture>", "<script>x</script>", "<button><div>x</button>", "<object><p>x</p></object>"):
+        assert blocks(f"<p>One {inner} two</p><p>three</p>") == ["One two", "three"], inner
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>1</mn><mspace/></mrow><annotation>tex</annotation></semantics></math>"
+    assert blocks(f"<p>Let {formula} and <ruby>b<rt>c</rt></ruby>.</p>") == ["Let a=1 and bc."]
+
+
 def test_surrogates_are_consistent_distinct_and_keep_the_format(spark):
     # Names, numbers and addresses are made up for the test.
     rows = [
