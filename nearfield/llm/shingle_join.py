@@ -274,11 +274,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     key_type = docs.schema[key].dataType.simpleString()
     described = durable(rows.mapInPandas(_describe, f"_key {key_type}, n_shingles bigint, set_id bigint, bitmap binary"))
-    copies = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("_key", "n_shingles", "bitmap")).alias("_c"))
+    copies = described.where("n_shingles > 0 and _key is not null").groupBy("set_id").agg(F.min(F.struct("_key", "n_shingles", "bitmap")).alias("_c"))
     classes = durable(copies.select("set_id", F.col("_c._key").alias("least"), "_c.n_shingles", "_c.bitmap"))
 
     # One shuffle by signature; members of a bucket meet in the order of their ids.
-    signed = rows.where(F.col("_text").isNotNull()).mapInPandas(_sign, "signature bigint, set_id bigint")
+    signed = rows.where(F.col("_key").isNotNull() & F.col("_text").isNotNull()).mapInPandas(_sign, "signature bigint, set_id bigint")
     members = signed.repartition("signature").dropDuplicates(["signature", "set_id"])
     bucket = Window.partitionBy("signature")
     lags = [F.lag("set_id", i).over(bucket.orderBy("set_id")).alias(f"_{i}") for i in range(1, NEIGHBOURS + 1)]
