@@ -201,19 +201,19 @@ def _anchor_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"anchor": np.concatenate([f[0] for f in found]), "doc": doc, "at": np.concatenate([f[1] for f in found])})
 
 
-def _remove(text: str, begins: np.ndarray, ends: np.ndarray) -> tuple[int, int, int, str]:
-    """(bytes, removed bytes, removed runs, hash of the rest) of a text and the spans to remove."""
-    data, kept, at, removed, runs = text.encode(), hashlib.sha256(), 0, 0, 0
+def _remove(text: str, begins: np.ndarray, ends: np.ndarray) -> tuple[int, int, int, str, str]:
+    """(bytes, removed bytes, removed runs, hash of the rest, the rest) of a text and the spans to remove."""
+    data, kept, at, removed, runs = text.encode(), [], 0, 0, 0
     stop = -1
     for begin, end in sorted(zip(begins.tolist(), ends.tolist())):
         if begin > stop:
-            kept.update(data[max(at, 0) : begin])
+            kept.append(data[max(at, 0) : begin])
             runs += 1
             stop = begin
         removed += max(0, end - stop)
         at = stop = max(stop, end)
-    kept.update(data[at:])
-    return len(data), removed, runs, kept.hexdigest()
+    rest = b"".join([*kept, data[at:]])
+    return len(data), removed, runs, hashlib.sha256(rest).hexdigest(), rest.decode(errors="ignore")
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -247,9 +247,10 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of the bytes that stay.
+    """Per document: ``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` of the bytes that stay, and ``kept_text``.
 
-    A null text counts as empty.
+    The kept text lacks characters of which only some bytes stay. A null text
+    counts as empty.
     """
     spans = durable(repeated_spans(docs, key, text).groupBy("doc").agg(F.collect_list("begin").alias("_b"), F.collect_list("end").alias("_e")))
     keys = spans.select(F.col("doc").alias("_key"))
@@ -259,9 +260,9 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def cut(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
         out = [_remove(*row) for row in zip(texts, begins, ends)]
-        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
-    result = F.pandas_udf(cut, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    result = F.pandas_udf(cut, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string")
     touched = rows.join(keys, "_key", "left_semi").join(spans, F.col("_key") == F.col("doc")).select("_key", result("_text", "_b", "_e").alias("_r"))
     whole = rows.join(keys, "_key", "left_anti").select(
         "_key",
@@ -269,10 +270,11 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.lit(0).cast("bigint").alias("n_removed"),
         F.lit(0).cast("bigint").alias("n_spans"),
         F.sha2(F.col("_text").cast("binary"), 256).alias("kept_sha256"),
+        F.col("_text").alias("kept_text"),
     )
     return whole.unionByName(touched.select("_key", "_r.*")).withColumnRenamed("_key", key)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's size, what repeated 400-byte strings take from it, and a digest of what stays."""
+    """Every document's size, what repeated 400-byte strings take from it, and what stays."""
     return remove_repeated(read_table(spark, root, "documents").select("doc_id", "text"))
