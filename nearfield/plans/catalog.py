@@ -29,6 +29,7 @@ from nearfield.operators import quality as qual
 from nearfield.operators import regions as reg
 from nearfield.operators import spatial as spa
 from nearfield.plans import jobs
+from nearfield.plans import releases as rel
 from nearfield.sources import history as hist
 from nearfield.sources import tables as tab
 
@@ -91,6 +92,18 @@ def _pairs(spark: SparkSession, root: str) -> DataFrame:
     return fea.radius_pairs(_points(spark, root))
 
 
+def _both_feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Raw locations and raw labels of both feeds together."""
+
+    def both(first: str, second: str, columns: list[str]) -> DataFrame:
+        return tab.read_table(spark, root, first).select(*columns).unionByName(tab.read_table(spark, root, second).select(*columns))
+
+    return (
+        both(tab.GEO, "metro_geo_records", ["ID", "comuna", "latitud", "longitud", "load_date", "landed_at"]),
+        both(tab.LABELS, "metro_label_records", ["ID", "event", "load_date", "landed_at"]),
+    )
+
+
 # --- stored summary audits and commune analytics -------------------------
 
 
@@ -492,12 +505,7 @@ def evolving_history(spark: SparkSession, root: str, run_date: str = RUN_DATE) -
 
 def radius_pairs_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Labelled pairs within 50 m on each delivery day of both feeds, stored by week and day."""
-    geo = ["ID", "comuna", "latitud", "longitud", "load_date", "landed_at"]
-    labels = ["ID", "event", "load_date", "landed_at"]
-    pairs = jobs.daily_pairs(
-        _geo(spark, root).select(*geo).unionByName(tab.read_table(spark, root, "metro_geo_records").select(*geo)),
-        _labels(spark, root).select(*labels).unionByName(tab.read_table(spark, root, "metro_label_records").select(*labels)),
-    )
+    pairs = jobs.daily_pairs(*_both_feeds(spark, root))
     out = job_root(spark, "radius_pairs_by_day", root)
     hist.write_runs(pairs, out)
     return spark.read.schema(pairs.schema).parquet(out)
@@ -561,6 +569,23 @@ def curated_summary_job(spark: SparkSession, root: str, since: str = CURATED_SIN
     return jobs.curated_summary_job(tab.read_history(spark, root), since, out)
 
 
+def daily_release_job(spark: SparkSession, root: str, start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
+    """Release each delivery day of both feeds in order, or hold it back with an alert."""
+    return rel.daily_release_job(*_both_feeds(spark, root), start, end, job_root(spark, "daily_release_job", root))
+
+
+def late_data_restatement_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the daily summaries of what landed on time, then restate the days that late files change."""
+    feeds, out = _both_feeds(spark, root), job_root(spark, "late_data_restatement_job", root)
+    rel.publish_on_time(*feeds, out)
+    return rel.restate_late_days(*feeds, out)
+
+
+def joint_publish_job(spark: SparkSession, root: str, start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
+    """Publish each day's profile, pairs and summary of both feeds together."""
+    return rel.joint_publish_job(*_both_feeds(spark, root), start, end, job_root(spark, "joint_publish_job", root))
+
+
 # --- streams --------------------------------------------------------------
 
 

@@ -47,6 +47,7 @@ from nearfield.sources.history import (
     write_run,
     write_runs,
 )
+from nearfield.sources.releases import filesystem as _fs
 from nearfield.sources.tables import GEO_KEY_TYPES, LABEL_KEY_TYPES
 
 SUMMARY_COLUMNS = (
@@ -178,14 +179,19 @@ def _daily_first_record(geo: DataFrame) -> DataFrame:
     )
 
 
+def _daily_label_sets(labels: DataFrame) -> DataFrame:
+    """Sorted distinct events per (load_date, ID)."""
+    named = labels.where(F.col("ID").isNotNull() & F.col("event").isNotNull())
+    return named.groupBy("load_date", "ID").agg(F.array_sort(F.collect_set("event")).alias("events"))
+
+
 def daily_pairs(geo: DataFrame, labels: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Pairs within ``radius`` per delivery day, each day from its own rows only."""
-    clean = _daily_first_record(geo)
-    sets = (
-        labels.where(F.col("ID").isNotNull() & F.col("event").isNotNull())
-        .groupBy("load_date", "ID")
-        .agg(F.array_sort(F.collect_set("event")).alias("events"))
-    )
+    return staged_pairs(_daily_first_record(geo), _daily_label_sets(labels), radius)
+
+
+def staged_pairs(clean: DataFrame, sets: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """Pairs within ``radius`` per delivery day, from each day's clean locations and label sets."""
     points = clean.join(sets, ["load_date", "ID"])
     from nearfield.operators.spatial import radius_join
 
@@ -348,12 +354,6 @@ def _backfill_days(geo: DataFrame, labels: DataFrame, lo: dt.date, hi: dt.date,
     _remove_own(spark, staging)
 
 
-def _fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _stored_run_dates(spark, root: str) -> set[dt.date]:
     """Run dates that have a partition folder under ``root`` (a listing, no data read)."""
     jvm, _, fs = _fs(spark, root)
@@ -566,11 +566,7 @@ def daily_staging_job(
     lo = hi - dt.timedelta(days=keep_days - 1)
     window = F.col("load_date").between(F.lit(lo), F.lit(hi))
     staged = _daily_first_record(geo.where(window))
-    sets = (
-        labels.where(window & F.col("ID").isNotNull() & F.col("event").isNotNull())
-        .groupBy("load_date", "ID")
-        .agg(F.array_sort(F.collect_set("event")).alias("events"))
-    )
+    sets = _daily_label_sets(labels.where(window))
     for name, df in (("staged_geo", staged), ("staged_labels", sets)):
         _replace_days(durable(df), _sub(out_root, name), hi)
     out = spark.read.schema(staged.schema).parquet(_sub(out_root, "staged_geo")).where(window)

@@ -3,7 +3,7 @@ import math
 
 import duckdb
 
-TABLES = ("geo_records", "label_records", "landings", "summary_history", "commune_boxes")
+TABLES = ("geo_records", "label_records", "landings", "summary_history", "commune_boxes", "metro_geo_records", "metro_label_records", "events")
 
 
 def norm(v):
