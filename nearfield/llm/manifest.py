@@ -24,9 +24,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from heapq import heappop, heappush
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from nearfield.operators.ranking import place_in_group
+
 ARITY = 3
 BLOCK_LEVELS = 9  # levels of a tree that one task handles at a time
 
@@ -122,21 +124,6 @@ def leaf_digest(fields: Sequence[str | Column]) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]).cast("binary"), 256)
 
 
-def _numbered(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``place`` and ``size``: each node's position in its group by ``order``, and the group's number of nodes.
-
-    Nodes are sorted over many tasks, also those of one large group.
-    """
-    spread = nodes.checkpoint().withColumn("_tie", F.monotonically_increasing_id())
-    ordered = spread.repartitionByRange("group", *order, "_tie").sortWithinPartitions("group", *order, "_tie").drop("_tie").checkpoint()
-    ordered = ordered.withColumn("_at", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_at", 33))
-    runs = ordered.groupBy("group", "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    whole = Window.partitionBy("group")
-    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select("group", "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias("size"))
-    return ordered.join(runs, ["group", "_part"]).withColumn("place", F.col("_at") - F.col("_first") + F.col("_before")).drop("_at", "_part", "_first", "_before")
-
-
 def _levels_of(size: int) -> int:
     """Levels of a block's tree in a group of ``size`` nodes."""
     return min(BLOCK_LEVELS, tree_levels(size))
@@ -221,9 +208,9 @@ def audit(
         F.unhex(leaf_digest(fields)).alias("digest"),
         F.unhex(leaf_digest([received.get(f, f) for f in fields])).alias("got"),
     )
-    stages = _climb(_numbered(leaves, ["key", "digest"]))
+    stages = _climb(place_in_group(leaves, "group", ["key", "digest"]))
     subroots = stages[-1].select(F.lit("").alias("group"), F.col("group").alias("name"), "digest")
-    above = _climb(_numbered(subroots, ["name"]))
+    above = _climb(place_in_group(subroots, "group", ["name"]))
     root = F.lower(F.hex("digest"))
     tops = above[-1].select("group", "place", F.lit("").alias("subroot"), root.alias("root"), F.array().cast("array<string>").alias("proof"))
 
