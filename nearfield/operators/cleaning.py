@@ -66,7 +66,7 @@ def _order_key(*parts: Column) -> Column:
     return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
 
 
-def _first_key() -> Column:
+def first_record_key() -> Column:
     # earliest load_date, earliest landed_at, smallest comuna (NULL last),
     # smallest latitud, smallest longitud
     return _order_key(
@@ -113,7 +113,7 @@ def clean_geo(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     load_date, landed_at, comuna (NULL last), latitud, longitud; so a valid
     record beats an earlier invalid one. Output: ID, comuna, east, north.
     """
-    return _survivor(valid_geo(geo, bounds), _first_key())
+    return _survivor(valid_geo(geo, bounds), first_record_key())
 
 
 def profile_and_clean_geo(
@@ -147,7 +147,7 @@ def profile_and_clean_geo(
             F.min(
                 F.when(
                     valid,
-                    F.struct(_first_key().alias("o"), F.col("comuna"), F.col("latitud"), F.col("longitud")),
+                    F.struct(first_record_key().alias("o"), F.col("comuna"), F.col("latitud"), F.col("longitud")),
                 )
             ).alias("w"),
         )
@@ -182,7 +182,7 @@ def first_valid_by_commune(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> D
         F.min(
             F.when(
                 valid,
-                F.struct(_first_key().alias("o"), F.col("comuna"), F.col("latitud"), F.col("longitud")),
+                F.struct(first_record_key().alias("o"), F.col("comuna"), F.col("latitud"), F.col("longitud")),
             )
         ).alias("w"),
     )
@@ -213,7 +213,7 @@ def clean_geo_most_frequent(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) ->
     per_position = (
         valid_geo(geo, bounds)
         .groupBy("ID", "comuna", "latitud", "longitud")
-        .agg(F.count(F.lit(1)).alias("frequency"), F.min(_first_key()).alias("first_seen"))
+        .agg(F.count(F.lit(1)).alias("frequency"), F.min(first_record_key()).alias("first_seen"))
     )
     best = per_position.groupBy("ID").agg(
         F.min(
@@ -243,7 +243,7 @@ def first_and_latest(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFra
         valid_geo(geo, bounds)
         .groupBy("ID")
         .agg(
-            F.min(F.struct(_first_key().alias("o"), pos.alias("p"))).alias("f"),
+            F.min(F.struct(first_record_key().alias("o"), pos.alias("p"))).alias("f"),
             F.min(F.struct(_latest_key().alias("o"), pos.alias("p"))).alias("l"),
             F.count_distinct("load_date").alias("days_seen"),
         )

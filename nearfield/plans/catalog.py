@@ -637,6 +637,24 @@ def stream_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return st.stream_file_arrivals(spark, root, job_root(spark, "stream_file_arrivals", root))
 
 
+# --- campaigns ------------------------------------------------------------
+
+
+def customer_week_features(spark: SparkSession, root: str) -> DataFrame:
+    """Features of every located customer and week, with next week's type 1 event as target, stored by week."""
+    from nearfield.operators import campaigns
+
+    features = campaigns.customer_week_features(*_both_feeds(spark, root))
+    return rel.store_weeks(features, job_root(spark, "customer_week_features", root))
+
+
+def campaign_score_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How many coming type 1 events each tenth of a week's customers held, ordered by a score from earlier weeks."""
+    from nearfield.operators import campaigns
+
+    return campaigns.score_deciles(campaigns.score_weeks(customer_week_features(spark, root)))
+
+
 # --- models ---------------------------------------------------------------
 
 

@@ -173,3 +173,12 @@ def joint_publish_job(
     summary = per_day("summary", SUMMARY, rows.alias("summary_rows"), F.sum("nearby_count").alias("nearby_total"))
     found = store.read("profile", PROFILE, days=days).join(pairs, "run_date", "left").join(summary, "run_date", "left")
     return found.select("run_date", "location_rows", "label_rows", "pair_rows", "summary_rows", "nearby_total").na.fill(0)
+
+
+def store_weeks(features: DataFrame, out_root: str) -> DataFrame:
+    """Store a table by ``week_start``, replacing only the weeks it holds, and return these as stored."""
+    store = ReleaseStore(features.sparkSession, out_root)
+    run = store.write({"features": (features, "week_start")})
+    weeks = _days_of(store.written("features", run, features.schema), "week_start")
+    store.release([("features", week, run) for week in weeks])
+    return store.read("features", features.schema, days=weeks)
