@@ -24,6 +24,7 @@ OTHER = {
     "share": ("share", "social", "tags", "meta", "byline", "buttons", "follow"),
 }
 TAG = {"nav": "nav", "header": "header", "footer": "footer", "aside": "aside", "form": "form", "comments": "section"}
+PLAIN = 0.15  # share of pages without any other part
 
 
 def _words(r: random.Random, low: int, high: int) -> str:
@@ -86,11 +87,21 @@ def _main(r: random.Random) -> str:
     return f'<{tag}{name} data-main="1">{"".join(parts)}</{tag}>'
 
 
+def _plain(r: random.Random) -> str:
+    """A page of a few short paragraphs and nothing else."""
+    text = "".join(f"<p>{_words(r, 2, 12)}</p>" for _ in range(r.randint(1, 3)))
+    body = f'<body data-main="1">{r.choice((f"<div>{text}</div>", text))}</body>'
+    return r.choice((f"<html><head><title>{_words(r, 2, 6)}</title></head>{body}</html>", body))
+
+
 def labelled_pages(count: int, seed: int = 5) -> list[str]:
     """Pages with labelled elements; the same for the same seed."""
     r = random.Random(seed)
     pages = []
     for _ in range(count):
+        if r.random() < PLAIN:
+            pages.append(_plain(r))
+            continue
         before = [_other(r, k) for k in ("notice", "header", "nav", "advert", "form") if r.random() < 0.55]
         after = [_other(r, k) for k in ("share", "comments", "aside", "advert", "form", "footer") if r.random() < 0.55]
         inner = _main(r)

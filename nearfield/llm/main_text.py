@@ -40,6 +40,7 @@ INLINE = MATH | frozenset(
     "audio button canvas datalist iframe map meter nobr noscript object output picture progress rb rp rt rtc ruby script select slot style svg template textarea video".split()
 )
 IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title head".split())  # any other element ends an open head
+PARTS = frozenset("nav header footer aside form".split())  # a page without these, names and links is plain
 # An opening tag ends an open element of these, as far as the nearest of the second ones.
 ENDS = {
     "li": (frozenset(("li",)), frozenset(("ul", "ol", "menu"))),
@@ -49,7 +50,7 @@ ENDS = {
     "td": (frozenset(("td", "th")), frozenset(("tr", "table"))),
     "th": (frozenset(("td", "th")), frozenset(("tr", "table"))),
 }
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)|[^>=]+|=)*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
 ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|data-main|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 NAME_PART = re.compile(r"[a-z]+")
 
@@ -155,9 +156,10 @@ def features(elements: list[Element]) -> list[list[str]]:
     for i in range(len(elements) - 1, 0, -1):
         size[elements[i].parent] += size[i]
         linked[elements[i].parent] += linked[i]
+    plain = not linked[0] and not any(e.names or e.tag in PARTS for e in elements)
     out = []
     for e, n, k in zip(elements, size, linked):
-        seen = [f"tag {e.tag}", f"size {min(10, n.bit_length())}", f"links {round(4 * k / n) if n else 0}"]
+        seen = [f"page {'plain' if plain else 'with parts'}", f"tag {e.tag}", f"size {min(10, n.bit_length())}", f"links {round(4 * k / n) if n else 0}"]
         out.append(seen + [f"name {name}" for name in e.names])
     return out
 
@@ -176,9 +178,10 @@ def train(pages: Iterable[str]) -> Model:
     counts, seen, pairs = (Counter(), Counter()), Counter(), Counter()
     for html in pages:
         elements = parse(html)
+        elements[0].label = int(all(e.label != 0 for e in elements))  # a page may be main text as a whole
         for i, (e, fs) in enumerate(zip(elements, features(elements))):
             if e.label is None:
-                e.label = elements[e.parent].label if i else 0
+                e.label = elements[e.parent].label
             seen[e.label] += 1
             counts[e.label].update(set(fs))
             if i:

@@ -247,9 +247,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` of the bytes that stay, and ``kept_text``.
+    """Per document: ``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` of the bytes that stay, and the text without what is removed.
 
-    The kept text lacks characters of which only some bytes stay. A null text
+    That text also lacks characters of which only some bytes stay. A null text
     counts as empty.
     """
     spans = durable(repeated_spans(docs, key, text).groupBy("doc").agg(F.collect_list("begin").alias("_b"), F.collect_list("end").alias("_e")))
@@ -260,9 +260,9 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def cut(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
         out = [_remove(*row) for row in zip(texts, begins, ends)]
-        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "rest"])
 
-    result = F.pandas_udf(cut, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string")
+    result = F.pandas_udf(cut, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, rest string")
     touched = rows.join(keys, "_key", "left_semi").join(spans, F.col("_key") == F.col("doc")).select("_key", result("_text", "_b", "_e").alias("_r"))
     whole = rows.join(keys, "_key", "left_anti").select(
         "_key",
@@ -270,9 +270,9 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.lit(0).cast("bigint").alias("n_removed"),
         F.lit(0).cast("bigint").alias("n_spans"),
         F.sha2(F.col("_text").cast("binary"), 256).alias("kept_sha256"),
-        F.col("_text").alias("kept_text"),
+        F.col("_text").alias("rest"),
     )
-    return whole.unionByName(touched.select("_key", "_r.*")).withColumnRenamed("_key", key)
+    return whole.unionByName(touched.select("_key", "_r.*")).withColumnsRenamed({"_key": key, "rest": text})
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -113,6 +113,7 @@ def filter_urls(urls: DataFrame, edges: DataFrame, rules: DataFrame, url: str =
         url_address(F.col(url)).alias("_address"),
     )
     links = durable(edges.select(url_address(F.col("source_url")).alias("a"), url_address(F.col("target_url")).alias("b")).where("a <> b").distinct())
+    links = links.where(~F.col("a").startswith("/") & ~F.col("b").startswith("/"))  # an address without a host names no page
     sets = component_labels(links, "a", "b")
 
     # Decisions of the addresses in the link graph, then one decision for each set of them.

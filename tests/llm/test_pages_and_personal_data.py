@@ -15,8 +15,10 @@ def test_longest_rule_wins_and_aliases_follow(spark):
         (7, "no url"),
         (8, "http://both.net/"),
         (9, "http://example.org"),
+        (10, "http://alone.net/"),
     ]
     edges = [("http://alias.net/p", "http://x.com/de/1"), ("http://both.net/", "https://x.com/de/2"), ("http://both.net/", "http://a.org/y"), (None, "http://q.net/")]
+    edges += [("http://x.com/de/1", "http://"), ("http://alone.net/", "http://"), ("no url", "http://x.com/de/1")]  # ends without a host connect nothing
     table = spark.createDataFrame(urls, "page_id int, url string").selectExpr("*", "'x' as host")
     links = spark.createDataFrame(edges, "source_url string, target_url string")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.filter_urls(table, links, url_filter.rule_table(spark)).collect()}
@@ -26,6 +28,7 @@ def test_longest_rule_wins_and_aliases_follow(spark):
     assert got[4][2:] == (None, "block") and got[5][2:] == (None, "allow")
     assert got[6] == got[7] == ("", "", None, "allow")
     assert got[8][2:] == (None, "allow")
+    assert got[10][2:] == (None, "allow")
     assert got[9] == ("example.org", "", None, "allow")
 
 
@@ -72,6 +75,12 @@ def test_blocks_and_odd_pages(spark):
     assert got[2] == got[3] == ("", 0)
 
 
+def test_stray_quotes_and_short_pages_keep_their_text():
+    page = "<article><p title=it's>One two three.</p><p class='a>b' data-x=\"it's\">Don't lose this.</p><p \">It's kept.</p></article>"
+    assert main_text.main_text(page) == "One two three.\nDon't lose this.\nIt's kept."
+    assert main_text.main_text("<div><p>One short sentence.</p></div>") == "One short sentence."
+
+
 def test_open_heads_end_and_phrases_stay_in_their_paragraph():
     def blocks(html):
         runs = {}
