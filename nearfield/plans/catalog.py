@@ -506,9 +506,7 @@ def evolving_history(spark: SparkSession, root: str, run_date: str = RUN_DATE) -
 def radius_pairs_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Labelled pairs within 50 m on each delivery day of both feeds, stored by week and day."""
     pairs = jobs.daily_pairs(*_both_feeds(spark, root))
-    out = job_root(spark, "radius_pairs_by_day", root)
-    hist.write_runs(pairs, out)
-    return spark.read.schema(pairs.schema).parquet(out)
+    return jobs.store_daily_pairs(pairs, job_root(spark, "radius_pairs_by_day", root))
 
 
 def clustered_pair_store(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:

@@ -9,7 +9,6 @@ lineage at a durable table instead of holding it in executor memory.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -63,6 +62,7 @@ SUMMARY_COLUMNS = (
 
 
 LOOKUP_IDS = 10  # IDs in one condition; Spark pushes down equality tests for so many by default
+SHORT_LIST = 100  # a longer list is joined as a table, as conditions would outgrow the plan
 
 
 def _sub(root: str, name: str) -> str:
@@ -138,14 +138,21 @@ def customer_pairs(pairs: DataFrame, customer_ids: Sequence[str]) -> DataFrame:
     """Neighbours of the given customers in a stored pair table, whichever side of a pair they are on.
 
     One row per listed customer and neighbour. The table is read once for each
-    side, so that either condition reaches the files' bloom filters.
+    side, so that either condition reaches the files' bloom filters. A list of
+    more than ``SHORT_LIST`` customers touches most files anyway and is joined.
     """
     wanted = sorted({c for c in customer_ids if c is not None})
+    table = pairs.sparkSession.createDataFrame([(c,) for c in wanted], "_wanted string") if len(wanted) > SHORT_LIST else None
 
-    def side(own: str, other: str, events: str) -> DataFrame:
-        # Longer lists would be pushed down as a range, which hashed IDs always span.
+    def found(own: str) -> DataFrame:
+        if table is not None:
+            return pairs.join(table, F.col(own) == F.col("_wanted"), "left_semi")
+        # More IDs in one condition would be pushed down as a range, which hashed IDs always span.
         listed = [F.col(own).isin(wanted[i : i + LOOKUP_IDS]) for i in range(0, len(wanted), LOOKUP_IDS)]
-        return pairs.where(reduce(or_, listed, F.lit(False))).select(
+        return pairs.where(reduce(or_, listed, F.lit(False)))
+
+    def side(own: str, other: str, events: str) -> DataFrame:
+        return found(own).select(
             F.col(own).alias("customer_id"),
             F.col(other).alias("neighbour_id"),
             F.col(events).alias("neighbour_events"),
@@ -268,14 +275,15 @@ def backfill_job(
     end: str,
     out_root: str,
     radius: float = DEFAULT_RADIUS,
-    batch_days: int = 7,
+    batch_days: int = 31,
 ) -> DataFrame:
     """Recompute pairs and summaries for every day in [start, end].
 
     The day is part of every key (deduplication, labels, grid cells), so the
     ``batch_days`` days of a batch run in one distributed plan. Finished
-    batches are recorded: after a stop, the next call for the same range does
-    only the others. A call after a complete one recomputes the whole range.
+    batches are recorded, and so are the pairs of one that stopped while it was
+    publishing: after a stop, the next call for the same range does only what is
+    left. A call after a complete one recomputes the whole range.
     """
     spark = geo.sparkSession
     lo, hi = as_date(start), as_date(end)
@@ -283,7 +291,7 @@ def backfill_job(
     for day in _days(start, end)[::batch_days]:
         if day not in finished:
             last = min(hi, day + dt.timedelta(days=batch_days - 1))
-            _backfill_days(geo, labels, day, last, out_root, radius)
+            _backfill_days(geo, labels, day, last, out_root, radius, f"{record}/pairs-from={day}")
             _mark(spark, f"{record}/from={day}")
     _mark(spark, f"{record}/complete")
     out = spark.read.schema(_STORED_SUMMARY_SCHEMA).parquet(_sub(out_root, "summary")).where(
@@ -302,7 +310,7 @@ def _backfill_record(spark, root: str) -> tuple[str, set[dt.date]]:
     last = max(marks, default=0)
     if not last or "complete" in marks[last]:
         return f"{root}/attempt={last + 1}", set()
-    return f"{root}/attempt={last}", {dt.date.fromisoformat(m.split("=", 1)[1]) for m in marks[last]}
+    return f"{root}/attempt={last}", {dt.date.fromisoformat(m.split("=", 1)[1]) for m in marks[last] if m.startswith("from=")}
 
 
 def _mark(spark, path: str) -> None:
@@ -311,47 +319,52 @@ def _mark(spark, path: str) -> None:
     fs.create(p).close()
 
 
-def _backfill_days(geo: DataFrame, labels: DataFrame, lo: dt.date, hi: dt.date, out_root: str, radius: float) -> None:
-    """Replace the stored pairs and summaries of every day in [lo, hi].
+def _backfill_days(geo: DataFrame, labels: DataFrame, lo: dt.date, hi: dt.date, out_root: str, radius: float, staging: str) -> None:
+    """Replace the stored pairs and summaries of every day in [lo, hi], from pairs found first and kept in ``staging``.
 
     The pair table is written first with a dynamic partition overwrite,
     replacing only days that have pairs; days without pairs have their
     partitions replaced by empty ones, so stale rows never survive.
     """
     spark = geo.sparkSession
-    in_range = F.col("load_date").between(F.lit(lo), F.lit(hi))
-    pairs = daily_pairs(geo.where(in_range), labels.where(in_range), radius)
-
     pairs_root = _sub(out_root, "pairs")
     summary_root = _sub(out_root, "summary")
-    staging = _sub(out_root, f"_staging/backfill-{uuid.uuid4().hex}")
-    write_runs(pairs, staging)
+    _, complete, fs = _fs(spark, f"{staging}/_complete")
+    found_now = not fs.exists(complete)
+    if found_now:
+        in_range = F.col("load_date").between(F.lit(lo), F.lit(hi))
+        write_runs(daily_pairs(geo.where(in_range), labels.where(in_range), radius), staging)
+        _mark(spark, f"{staging}/_complete")
     staged = spark.read.schema(_STAGED_PAIR_SCHEMA).parquet(staging)
     # at most one row per day of the range: a bounded collect
     days_with_pairs = {r[0] for r in staged.select("processing_date").distinct().collect()}
     # an empty dynamic overwrite still creates the table folder, and changes nothing else
     write_runs(staged.select(*PAIR_COLUMNS, "week_start", "processing_date"), pairs_root)
     write_runs(daily_summary(staged), summary_root)
-    # A day of the range with no pairs must still replace an earlier run's
-    # rows; only days whose partition folder already exists need it.
-    for root, empty in ((pairs_root, _empty_pairs), (summary_root, _empty_summary)):
-        folders = _stored_run_dates(spark, root)
-        candidates = [d for d in _days(lo, hi) if d not in days_with_pairs and d in folders]
-        if not candidates:
-            continue
-        # one small job: which of those folders still hold rows
-        holding = {
-            r[0]
-            for r in read_history(spark, root)
-            .where(F.col("processing_date").isin(candidates))
-            .select("processing_date")
-            .distinct()
-            .collect()
-        }
-        for day in candidates:
-            if day in holding:
-                write_run(empty(spark), root, day)
-    _remove_own(spark, staging)
+    for root, empty in ((pairs_root, _empty_pairs(spark)), (summary_root, _empty_summary(spark))):
+        _empty_days(root, set(_days(lo, hi)) - days_with_pairs, empty)
+    if found_now:
+        _remove_own(spark, staging)
+
+
+def _empty_days(root: str, days: set[dt.date], empty: DataFrame) -> None:
+    """Replace the rows that earlier runs stored for these days by none."""
+    spark = empty.sparkSession
+    stored = days & _stored_run_dates(spark, root)
+    if stored:  # one small job: which of these folders still hold rows
+        holding = read_history(spark, root).where(F.col("processing_date").isin(sorted(stored))).select("processing_date").distinct()
+        for row in holding.collect():
+            write_run(empty, root, row[0])
+
+
+def store_daily_pairs(pairs: DataFrame, root: str) -> DataFrame:
+    """Store pairs by week and day and return them as stored; a stored day that has none any more is emptied."""
+    spark = pairs.sparkSession
+    pairs = durable(pairs)
+    write_runs(pairs, root)
+    now = {r[0] for r in pairs.select("processing_date").distinct().collect()}  # one row for each day
+    _empty_days(root, _stored_run_dates(spark, root) - now, _empty_pairs(spark))
+    return spark.read.schema(pairs.schema).parquet(root)
 
 
 def _stored_run_dates(spark, root: str) -> set[dt.date]:
@@ -587,15 +600,19 @@ def _replace_days(df: DataFrame, path: str, last: dt.date) -> None:
 
 
 def curated_summary_job(history: DataFrame, since: str, out_root: str) -> DataFrame:
-    """Publish the BI summary by commune and event type, partitioned by both."""
+    """Publish the BI summary by commune and event type, partitioned by both.
+
+    A folder name can't tell an empty commune from a NULL one, so the files
+    hold the commune as well.
+    """
     spark = history.sparkSession
     cur = proximity_summary(history, since)
     path = _sub(out_root, "curated")
-    cur.write.mode("overwrite").partitionBy("comuna", "event_type").parquet(path)
+    cur.withColumn("stored_comuna", F.col("comuna")).write.mode("overwrite").partitionBy("comuna", "event_type").parquet(path)
     # explicit types: an all-digit commune must not be read back as a number
     stored = spark.read.schema(
-        "customer_count bigint, proximity_events bigint, comuna string, event_type int"
-    ).parquet(path)
+        "customer_count bigint, proximity_events bigint, stored_comuna string, comuna string, event_type int"
+    ).parquet(path).withColumn("comuna", F.col("stored_comuna"))
     return stored.select("comuna", "event_type", "customer_count", "proximity_events").orderBy(
         F.col("proximity_events").desc(),
         F.col("comuna").asc_nulls_last(),

@@ -109,6 +109,7 @@ def test_pair_lookup_finds_both_sides(spark, tmp_path):
 
     assert found(["c1", "c1", None, "C0"]) == [("c1", "c0", 5.0)]
     assert found([f"x{i}" for i in range(25)] + ["c0", "c1"]) == [("c0", "c1", 5.0), ("c1", "c0", 5.0)]
+    assert found([f"x{i}" for i in range(20_000)] + ["c1"]) == [("c1", "c0", 5.0)]
     assert found([]) == []
 
 
@@ -136,3 +137,34 @@ def test_a_stopped_backfill_goes_on_where_it_was(spark, tmp_path, monkeypatch):
     assert done == [3, 4, 5]
     run()  # a complete backfill starts anew
     assert done == [3, 4, 5] * 2
+
+
+def test_a_backfill_stopped_while_publishing_keeps_its_pairs(spark, tmp_path, monkeypatch):
+    geo, labels = _inputs(spark, (3, 4))
+
+    def run():
+        return jobs.backfill_job(geo, labels, "2025-03-03", "2025-03-04", str(tmp_path)).count()
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "daily_summary", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run()
+    with monkeypatch.context() as found:
+        found.setattr(jobs, "daily_pairs", lambda *_: 1 / 0)  # not needed again
+        assert run() == 2
+    assert run() == 2
+
+
+def test_a_day_that_left_the_input_has_no_stored_pairs(spark, tmp_path):
+    def stored(days):
+        return sorted(r.processing_date.day for r in jobs.store_daily_pairs(jobs.daily_pairs(*_inputs(spark, days)), str(tmp_path)).collect())
+
+    assert stored((3, 4)) == [3, 4]
+    assert stored((4,)) == [4]
+
+
+def test_empty_and_missing_communes_stay_apart(spark, tmp_path):
+    run, monday = dt.date(2025, 2, 20), dt.date(2025, 2, 17)
+    rows = [(c, k, 2, n, 1.0, 1.0, None, run, monday) for c, k, n in (("a", "", 3), ("b", None, 2), ("c", "7", 1))]
+    got = jobs.curated_summary_job(spark.createDataFrame(rows, SUMMARY_SCHEMA), "2025-02-17", str(tmp_path)).collect()
+    assert [(r.comuna, r.proximity_events) for r in got] == [("", 3), (None, 2), ("7", 1)]
