@@ -30,8 +30,10 @@ from nearfield.operators import regions as reg
 from nearfield.operators import spatial as spa
 from nearfield.plans import jobs
 from nearfield.plans import releases as rel
+from nearfield.plans import reports
 from nearfield.sources import history as hist
 from nearfield.sources import tables as tab
+from nearfield.sources.views import register_views
 
 # Default parameters of the parameterised queries.
 RUN_DATE = "2025-03-30"  # last raw delivery day: the daily run over all raw rows
@@ -533,6 +535,18 @@ def history_repair_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.history_repair_job(tab.read_history(spark, root), job_root(spark, "history_repair_job", root))
 
 
+def new_source_job(spark: SparkSession, root: str) -> DataFrame:
+    """Take in the event log: profile it, keep each event's first record and stage these by day."""
+    order = ["ts", "user_id", "event_type", "value", "props"]
+    return jobs.new_source_job(tab.read_table(spark, root, "events"), "event_id", order, "ts", job_root(spark, "new_source_job", root))
+
+
+def commune_sql_report(spark: SparkSession, root: str) -> DataFrame:
+    """Communes' event ranking, geographic deviation and event ratio, asked in SQL over the tables' views."""
+    register_views(spark, root)
+    return reports.commune_sql_report(spark)
+
+
 def backfill_job(
     spark: SparkSession, root: str, start: str = BACKFILL_START, end: str = BACKFILL_END
 ) -> DataFrame:
@@ -619,6 +633,13 @@ def stream_label_sets(spark: SparkSession, root: str) -> DataFrame:
     return st.stream_label_sets(spark, root, job_root(spark, "stream_label_sets", root))
 
 
+def stream_proximity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day neighbour summary kept up to date from the location and label streams."""
+    from nearfield.streaming import jobs as st
+
+    return st.stream_proximity_summary(spark, root, job_root(spark, "stream_proximity_summary", root)).select(*jobs.SUMMARY_COLUMNS)
+
+
 def stream_commune_daily_customers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct located customers per commune and day from the stream."""
     from nearfield.streaming import jobs as st

@@ -24,7 +24,7 @@ from nearfield.functions import (
     monday_on_or_before,
     round_half_up,
 )
-from nearfield.operators.cleaning import clean_geo, label_sets, profile_and_clean_geo
+from nearfield.operators.cleaning import clean_geo, dedup_first, drop_null_keys, label_sets, profile_and_clean_geo
 from nearfield.operators.features import (
     PAIR_COLUMNS,
     labelled_points,
@@ -164,26 +164,22 @@ def customer_pairs(pairs: DataFrame, customer_ids: Sequence[str]) -> DataFrame:
     )
 
 
-def _daily_first_record(geo: DataFrame) -> DataFrame:
-    """One valid row per (load_date, ID): earliest landed_at, then comuna, latitud, longitud."""
+def first_daily_rows(geo: DataFrame) -> DataFrame:
+    """The raw row that places each customer on each delivery day.
+
+    Of the day's valid rows that is the earliest landed, then the one of the
+    lowest comuna, latitud and longitud. The first of several such rows is the
+    first of all they came from, so this can be done in steps.
+    """
     valid = geo.where(in_bounds("latitud", "longitud") & F.col("ID").isNotNull())
-    key = F.struct(
-        F.col("landed_at"),
-        F.col("comuna").isNull(),
-        F.col("comuna"),
-        F.col("latitud"),
-        F.col("longitud"),
-    )
-    first = valid.groupBy("load_date", "ID").agg(
-        F.min(F.struct(key.alias("o"), "comuna", "latitud", "longitud")).alias("w")
-    )
-    return first.select(
-        "load_date",
-        "ID",
-        F.col("w.comuna").alias("comuna"),
-        F.col("w.latitud").alias("east"),
-        F.col("w.longitud").alias("north"),
-    )
+    key = F.struct("landed_at", F.col("comuna").isNull().alias("none"), "comuna", "latitud", "longitud")
+    first = valid.groupBy("load_date", "ID").agg(F.min(key).alias("w"))
+    return first.select("load_date", "ID", "w.comuna", "w.latitud", "w.longitud", "w.landed_at")
+
+
+def _daily_first_record(geo: DataFrame) -> DataFrame:
+    """One clean location per (load_date, ID)."""
+    return first_daily_rows(geo).select("load_date", "ID", "comuna", F.col("latitud").alias("east"), F.col("longitud").alias("north"))
 
 
 def _daily_label_sets(labels: DataFrame) -> DataFrame:
@@ -294,7 +290,7 @@ def backfill_job(
             _backfill_days(geo, labels, day, last, out_root, radius, f"{record}/pairs-from={day}")
             _mark(spark, f"{record}/from={day}")
     _mark(spark, f"{record}/complete")
-    out = spark.read.schema(_STORED_SUMMARY_SCHEMA).parquet(_sub(out_root, "summary")).where(
+    out = spark.read.schema(STORED_SUMMARY).parquet(_sub(out_root, "summary")).where(
         F.col("processing_date").between(F.lit(lo), F.lit(hi))
     )
     return out.select(*SUMMARY_COLUMNS)
@@ -417,7 +413,7 @@ _SUMMARY_SCHEMA = T.StructType(
 )
 
 
-_STORED_SUMMARY_SCHEMA = T.StructType(
+STORED_SUMMARY = T.StructType(
     _SUMMARY_SCHEMA.fields
     + [T.StructField("week_start", T.DateType()), T.StructField("processing_date", T.DateType())]
 )
@@ -508,6 +504,37 @@ def weekly_upsert_job(
     return out
 
 
+def _new_version(spark, root: str, last_table: str) -> str:
+    """Folder after the last complete version; one without its last table's success marker doesn't count."""
+    jvm, _, fs = _fs(spark, root)
+    done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(_sub(root, f"version=*/{last_table}/_SUCCESS"))) or []
+    last = max((int(f.getPath().getParent().getParent().getName().split("=", 1)[1]) for f in done), default=0)
+    return _sub(root, f"version={last + 1}")
+
+
+def new_source_job(source: DataFrame, key: str, order: Sequence[str], time: str, out_root: str) -> DataFrame:
+    """Take in any keyed table: profile it, keep one record for each key, and stage these by day.
+
+    The record that comes first by ``order`` is kept whole; NULLs come last in
+    it. Rows without a key are dropped. The profile has a row for each column:
+    rows of the table, rows beyond one for each key, and the column's NULLs.
+    Both tables are written as a new version; ``load_date`` is the day of
+    ``time``, NULL without one.
+    """
+    spark, version = source.sparkSession, _new_version(source.sparkSession, out_root, "staged")
+    rows = F.count(F.lit(1))
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in source.columns]
+    total, surplus = source.groupBy(key).agg(rows.alias("_n")).agg(F.sum("_n"), F.sum(F.col("_n") - 1)).first()
+    counts = source.agg(*nulls).unpivot([], source.columns, "column_name", "null_count")
+    profile = counts.withColumns({"table_rows": F.lit(total or 0), "surplus_rows": F.lit(surplus or 0)})
+    profile.write.mode("overwrite").parquet(_sub(version, "profile"))
+
+    kept = dedup_first(drop_null_keys(source, [key]), [key], order).withColumn("load_date", F.to_date(time))
+    path = _sub(version, "staged")
+    kept.hint("rebalance", "load_date").write.mode("overwrite").partitionBy("load_date").parquet(path)
+    return spark.read.schema(kept.schema).parquet(path).select(*kept.columns)
+
+
 def history_repair_job(history: DataFrame, out_root: str) -> DataFrame:
     """Store the summary history with one copy of each row and every run in its own week.
 
@@ -522,10 +549,7 @@ def history_repair_job(history: DataFrame, out_root: str) -> DataFrame:
     same_key = Window.partitionBy(*UPSERT_KEYS)
     rows = durable(rows.withColumn("conflict", F.count(F.lit(1)).over(same_key) > 1))
 
-    jvm, _, fs = _fs(spark, out_root)
-    done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(_sub(out_root, "version=*/repaired/_SUCCESS"))) or []
-    last = max((int(f.getPath().getParent().getParent().getName().split("=", 1)[1]) for f in done), default=0)
-    version = _sub(out_root, f"version={last + 1}")
+    version = _new_version(spark, out_root, "repaired")
     stored = []
     # The repaired history comes last: its success marker completes the version.
     for name, conflict in (("review", True), ("repaired", False)):

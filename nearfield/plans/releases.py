@@ -24,7 +24,7 @@ MAX_NULL_RATE = 0.05
 STAGED_GEO = T.StructType().add("load_date", "date").add("ID", "string").add("comuna", "string").add("east", "double").add("north", "double")
 STAGED_LABELS = T.StructType().add("load_date", "date").add("ID", "string").add("events", T.ArrayType(T.IntegerType()))
 PAIRS = jobs._STAGED_PAIR_SCHEMA
-SUMMARY = jobs._STORED_SUMMARY_SCHEMA
+SUMMARY = jobs.STORED_SUMMARY
 ALERTS = T.StructType().add("run_date", "date").add("status", "string").add("null_rate", "double")
 PROFILE = T.StructType().add("run_date", "date").add("location_rows", "long").add("label_rows", "long")
 

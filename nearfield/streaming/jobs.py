@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearfield.functions import cutoff_seconds, in_bounds
+from nearfield.functions import DEFAULT_RADIUS, cutoff_seconds, in_bounds
+from nearfield.plans.jobs import STORED_SUMMARY, daily_pairs, daily_summary, first_daily_rows
+from nearfield.sources.releases import ReleaseStore, filesystem
 from nearfield.sources.tables import GEO_SCHEMA, LABEL_SCHEMA, LANDINGS_SCHEMA, table_path
 
 # A row is ignored by the running counts when it lands this many days after
@@ -283,10 +285,9 @@ _SETS_SCHEMA = T.StructType(
         T.StructField("ID", T.StringType()),
         T.StructField("events", T.ArrayType(T.IntegerType())),
         T.StructField("first_landed_at", T.TimestampType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
-SET_BUCKETS = 16
+COMPACT_EVERY = 16  # batches after which the changes are merged into one table
 
 
 def stream_label_sets(
@@ -296,15 +297,12 @@ def stream_label_sets(
 
     The per-customer set and first landing live in Spark's streaming state
     store (a stateful aggregation in update mode, saved in the checkpoint),
-    so a restart resumes from the saved state. Each micro-batch emits only
-    the customers whose state changed, with their full current set; those
-    rows replace the customers' rows in a table partitioned by a hash
-    bucket of the ID. The touched buckets are rebuilt in a staging folder
-    named after the batch and then swapped in by a dynamic partition
-    overwrite, so a replayed batch rewrites the same rows.
+    so a restart resumes from the saved state. Each micro-batch stores only
+    the customers whose state changed, with their full current set, and the
+    latest row of a customer counts. Now and then the latest rows are written
+    as a table of their own, which readers start from once it is complete. No
+    batch touches what an earlier one stored, so a stop loses nobody.
     """
-    table = _sub(out_root, "label_sets")
-    staging = _sub(out_root, "_staging")
     sets = (
         raw_stream(spark, root, "label_records", LABEL_SCHEMA, max_files_per_trigger)
         .where(F.col("ID").isNotNull() & F.col("event").isNotNull())
@@ -313,26 +311,9 @@ def stream_label_sets(
     )
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        upd = changed.select(
-            "ID",
-            F.array_sort("_set").alias("events"),
-            "first_landed_at",
-            F.pmod(F.xxhash64("ID"), F.lit(SET_BUCKETS)).cast("int").alias("bucket"),
-        )
-        current = _read_sets(spark, table)
-        touched = upd.select("bucket").distinct()
-        kept = current.join(touched, "bucket", "left_semi").join(upd.select("ID"), "ID", "left_anti")
-        merged = kept.select(*_SETS_SCHEMA.fieldNames()).unionByName(upd)
-        stage = f"{staging}/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
-        (
-            spark.read.schema(_SETS_SCHEMA)
-            .parquet(stage)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table)
-        )
+        _land(changed.select("ID", F.array_sort("_set").alias("events"), "first_landed_at"), _sub(out_root, "changes"), batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            _land(_latest_sets(spark, out_root, batch_id), _sub(out_root, "compacted"), batch_id)
 
     q = (
         sets.writeStream.outputMode("update")
@@ -342,16 +323,72 @@ def stream_label_sets(
         .start()
     )
     q.awaitTermination()
-    return _read_sets(spark, table).select("ID", "events", "first_landed_at")
+    return _latest_sets(spark, out_root)
 
 
-def _read_sets(spark: SparkSession, table: str) -> DataFrame:
-    try:
-        return spark.read.schema(_SETS_SCHEMA).parquet(table)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e):
-            return spark.createDataFrame([], _SETS_SCHEMA)
-        raise
+def _latest_sets(spark: SparkSession, out_root: str, upto: int | None = None) -> DataFrame:
+    """Each customer's latest row, as of a batch or now."""
+    jvm, _, fs = filesystem(spark, out_root)
+    done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(_sub(out_root, "compacted/batch=*/_SUCCESS"))) or []
+    batches = [int(f.getPath().getParent().getName().split("=", 1)[1]) for f in done]
+    base = max((b for b in batches if upto is None or b < upto), default=-1)
+    dated = T.StructType(_SETS_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+    changes = _stored(spark, _sub(out_root, "changes"), dated).where(F.col("batch") > base)
+    if upto is not None:
+        changes = changes.where(F.col("batch") <= upto)
+    if base >= 0:
+        changes = changes.unionByName(_stored(spark, _sub(out_root, "compacted"), dated).where(F.col("batch") == base))
+    latest = changes.groupBy("ID").agg(F.max_by(F.struct("events", "first_landed_at"), "batch").alias("_l"))
+    return latest.select("ID", "_l.events", "_l.first_landed_at")
+
+
+_FEED_COLUMNS = ("ID", "comuna", "latitud", "longitud", "event", "load_date", "landed_at")
+
+
+def stream_proximity_summary(
+    spark: SparkSession, root: str, out_root: str, radius: float = DEFAULT_RADIUS, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep the per-day neighbour summary up to date from the location and label streams of both feeds.
+
+    A batch stores what can still matter of its rows: each customer's first
+    valid record of a day, and each label once. Both are the same however rows
+    are split into batches, and whichever stream is ahead. Then the days that the
+    batch touches are paired and summarised anew from all that is stored of
+    them, and replaced in one release. A batch that is repeated after a stop
+    replaces its own rows.
+    """
+    store = ReleaseStore(spark, _sub(out_root, "published"))
+    locations, labels = _sub(out_root, "locations"), _sub(out_root, "labels")
+
+    def feed(table: str, schema: T.StructType) -> DataFrame:
+        rows = raw_stream(spark, root, table, schema, max_files_per_trigger)
+        columns = [F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in _FEED_COLUMNS]
+        return rows.select(F.lit("event" in rows.columns).alias("label"), *columns)
+
+    geo_schema, label_schema = (T.StructType([f for f in s if f.name != "file_id"]) for s in (GEO_SCHEMA, LABEL_SCHEMA))
+    stream = feed("geo_records", GEO_SCHEMA)
+    for table, schema in (("metro_geo_records", geo_schema), ("label_records", LABEL_SCHEMA), ("metro_label_records", label_schema)):
+        stream = stream.unionByName(feed(table, schema))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        first = first_daily_rows(batch.where(~F.col("label")))
+        _land(first, locations, batch_id, ("load_date",))
+        named = batch.where(F.col("label") & F.col("ID").isNotNull() & F.col("event").isNotNull())
+        _land(named.select("ID", F.col("event").cast("int").alias("event"), "load_date").distinct(), labels, batch_id, ("load_date",))
+        days = sorted(r[0] for r in batch.select("load_date").distinct().collect() if r[0])  # a few days at a time
+        batch.unpersist()
+        if not days:
+            return
+        touched = F.col("load_date").isin(days)
+        pairs = daily_pairs(
+            _landed(spark, locations, geo_schema).where(touched), _landed(spark, labels, label_schema).where(touched), radius
+        )
+        run = store.write({"summary": (daily_summary(pairs), "processing_date")})
+        store.release([("summary", day, run) for day in days], {"batch": batch_id})
+
+    _run(stream, handle, _sub(out_root, "_checkpoint"))
+    return store.read("summary", STORED_SUMMARY)
 
 
 _ARRIVALS = T.StructType(

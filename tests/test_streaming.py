@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from nearfield.operators import cleaning
 from nearfield.streaming import jobs as st
 from tests.conftest import data_dir
@@ -81,3 +83,34 @@ def test_geo_stream_results_do_not_depend_on_batching(spark):
         one = rows(job(spark, root, tempfile.mkdtemp(prefix="nearfield-one-")).collect())
         many = rows(job(spark, src, tempfile.mkdtemp(prefix="nearfield-many-"), max_files_per_trigger=1).collect())
         assert one == many, job.__name__
+
+
+def test_label_changes_are_compacted_without_loss(spark, monkeypatch):
+    root = str(data_dir() / "sf0.001")
+    src, out = tempfile.mkdtemp(prefix="nearfield-src-"), tempfile.mkdtemp(prefix="nearfield-stream-")
+    labels = spark.read.parquet(f"{root}/label_records.parquet")
+    labels.repartitionByRange(5, "landed_at").write.parquet(f"{src}/label_records.parquet")
+    monkeypatch.setattr(st, "COMPACT_EVERY", 2)
+    got = st.stream_label_sets(spark, src, out, max_files_per_trigger=1)
+    assert rows(got.select("ID", "events").collect()) == rows(cleaning.label_sets(labels).collect())
+    assert spark.read.parquet(f"{out}/compacted").select("batch").distinct().count() == 2
+
+
+def test_summary_stream_survives_a_stop_and_any_batching(spark, monkeypatch):
+    root = str(data_dir() / "sf0.001")
+    src, out = tempfile.mkdtemp(prefix="nearfield-src-"), tempfile.mkdtemp(prefix="nearfield-stream-")
+    for table, files in (("geo_records", 2), ("metro_geo_records", 1), ("label_records", 3), ("metro_label_records", 2)):
+        spark.read.parquet(f"{root}/{table}.parquet").repartition(files).write.parquet(f"{src}/{table}.parquet")
+    whole = rows(st.stream_proximity_summary(spark, root, tempfile.mkdtemp(prefix="nearfield-one-")).collect())
+    release, stops = st.ReleaseStore.release, [2]
+
+    def stop(store, changes, note=None):
+        if note["batch"] in stops:
+            raise RuntimeError("stopped")
+        return release(store, changes, note)
+
+    monkeypatch.setattr(st.ReleaseStore, "release", stop)
+    with pytest.raises(Exception, match="stopped"):
+        st.stream_proximity_summary(spark, src, out, max_files_per_trigger=1)
+    stops.clear()
+    assert rows(st.stream_proximity_summary(spark, src, out, max_files_per_trigger=1).collect()) == whole
