@@ -13,6 +13,7 @@ from nearfield.functions.columns import (
     out_of_range,
     round_half_up,
     to_date_col,
+    z_order,
 )
 
 __all__ = [
@@ -28,4 +29,5 @@ __all__ = [
     "out_of_range",
     "round_half_up",
     "to_date_col",
+    "z_order",
 ]

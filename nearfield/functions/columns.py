@@ -78,6 +78,21 @@ def cell_index(c: str | Column, size: float) -> Column:
     return F.floor(_c(c) / F.lit(float(size))).cast("bigint")
 
 
+def z_order(x: str | Column, y: str | Column) -> Column:
+    """Position of a grid cell along a Z-order curve, which keeps cells that are close on both axes together.
+
+    The bits of both indices take turns. Indices may lie within 2**30 of zero.
+    """
+
+    def spread(c: Column) -> Column:
+        c = c.cast("bigint") + F.lit(1 << 30)
+        for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            c = c.bitwiseOR(F.shiftleft(c, shift)).bitwiseAND(F.lit(mask))
+        return c
+
+    return spread(_c(x)).bitwiseOR(F.shiftleft(spread(_c(y)), 1))
+
+
 def monday_on_or_before(d: str | Column) -> Column:
     """The Monday on or before a date (ISO weeks start on Monday)."""
     return F.trunc(_c(d), "week")

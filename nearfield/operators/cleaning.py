@@ -79,7 +79,7 @@ def first_record_key() -> Column:
     )
 
 
-def _latest_key() -> Column:
+def latest_record_key() -> Column:
     # latest load_date, latest landed_at; remaining ties as in the first rule.
     # Negating the epoch values lets one ``min`` serve both rules.
     return _order_key(
@@ -201,7 +201,7 @@ def survivors_from_groups(per: DataFrame) -> DataFrame:
 
 def clean_geo_latest(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """One clean location per customer ID, keeping its most recent valid record."""
-    return _survivor(valid_geo(geo, bounds), _latest_key())
+    return _survivor(valid_geo(geo, bounds), latest_record_key())
 
 
 def clean_geo_most_frequent(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
@@ -244,7 +244,7 @@ def first_and_latest(geo: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFra
         .groupBy("ID")
         .agg(
             F.min(F.struct(first_record_key().alias("o"), pos.alias("p"))).alias("f"),
-            F.min(F.struct(_latest_key().alias("o"), pos.alias("p"))).alias("l"),
+            F.min(F.struct(latest_record_key().alias("o"), pos.alias("p"))).alias("l"),
             F.count_distinct("load_date").alias("days_seen"),
         )
         .select(

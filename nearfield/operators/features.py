@@ -46,8 +46,9 @@ def radius_pairs(
     """Every unordered pair of labelled points within ``radius``, lower ID first.
 
     Position and commune are the lower-ID customer's; both event arrays are
-    kept, with the nearby customer's commune as ``nearby_comuna`` so that
-    commune-level features need no second join.
+    kept, with the nearby customer's commune and position (``nearby_comuna``,
+    ``nearby_east_m``, ``nearby_north_m``), so that features and lookups of
+    either side need no second join.
     """
     p = radius_join(
         points,
@@ -68,6 +69,8 @@ def radius_pairs(
         F.col("events_b").alias("nearby_events"),
         F.col("distance").alias("distance_m"),
         F.col("comuna_b").alias("nearby_comuna"),
+        F.col("x_b").alias("nearby_east_m"),
+        F.col("y_b").alias("nearby_north_m"),
     )
 
 

@@ -28,6 +28,7 @@ from nearfield.operators import profiling as prof
 from nearfield.operators import quality as qual
 from nearfield.operators import regions as reg
 from nearfield.operators import spatial as spa
+from nearfield.plans import incremental as inc
 from nearfield.plans import jobs
 from nearfield.plans import releases as rel
 from nearfield.plans import reports
@@ -512,11 +513,35 @@ def radius_pairs_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clustered_pair_store(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Publish a run's pair table range-clustered by grid cell."""
+    """Publish a run's pair table clustered by grid cell."""
+    return _stored_pairs(spark, root, run_date).drop(*jobs.NEARBY_POSITION)
+
+
+def _stored_pairs(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
     out = job_root(spark, "clustered_pair_store", root)
     return jobs.clustered_pair_store(_geo(spark, root), _labels(spark, root), run_date, out)
 
 
+def area_pair_lookup(
+    spark: SparkSession,
+    root: str,
+    min_east: float | None = None,
+    max_east: float | None = None,
+    min_north: float | None = None,
+    max_north: float | None = None,
+) -> DataFrame:
+    """All pairs with a customer in a rectangle of the map, from the stored pair table.
+
+    A side that isn't given is the middle half's of the stored pairs' extent.
+    """
+    pairs = _stored_pairs(spark, root)
+    extent = pairs.agg(F.min("east_m"), F.max("east_m"), F.min("north_m"), F.max("north_m")).first()
+    west, east, south, north = (v or 0.0 for v in extent)
+    sides = (west + (east - west) / 4, east - (east - west) / 4, south + (north - south) / 4, north - (north - south) / 4)
+    given = (min_east, max_east, min_north, max_north)
+    return jobs.area_pairs(pairs, *(s if g is None else g for s, g in zip(sides, given)))
+
+
 def customer_pair_lookup(spark: SparkSession, root: str, customer_ids: Sequence[str] | None = None) -> DataFrame:
     """All neighbours of a campaign's customers in the stored pair table.
 
@@ -598,6 +623,11 @@ def joint_publish_job(spark: SparkSession, root: str, start: str = BACKFILL_STAR
     return rel.joint_publish_job(*_both_feeds(spark, root), start, end, job_root(spark, "joint_publish_job", root))
 
 
+def incremental_pairs_job(spark: SparkSession, root: str, start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
+    """Keep one pair table of both feeds' last seven days up to date, and report each day's changes."""
+    return inc.incremental_pairs_job(*_both_feeds(spark, root), start, end, job_root(spark, "incremental_pairs_job", root))
+
+
 # --- streams --------------------------------------------------------------
 
 

@@ -20,9 +20,11 @@ from pyspark.sql.window import Window
 
 from nearfield.functions import (
     DEFAULT_RADIUS,
+    cell_index,
     in_bounds,
     monday_on_or_before,
     round_half_up,
+    z_order,
 )
 from nearfield.operators.cleaning import clean_geo, dedup_first, drop_null_keys, label_sets, profile_and_clean_geo
 from nearfield.operators.features import (
@@ -43,6 +45,7 @@ from nearfield.sources.history import (
     clustered_write,
     read_history,
     read_run,
+    run_partition_path,
     write_run,
     write_runs,
 )
@@ -61,6 +64,7 @@ SUMMARY_COLUMNS = (
 )
 
 
+NEARBY_POSITION = ("nearby_east_m", "nearby_north_m")
 LOOKUP_IDS = 10  # IDs in one condition; Spark pushes down equality tests for so many by default
 SHORT_LIST = 100  # a longer list is joined as a table, as conditions would outgrow the plan
 
@@ -107,33 +111,45 @@ def clustered_pair_store(
     radius: float = DEFAULT_RADIUS,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Write a run's pair table range-clustered by the lower customer's grid cell.
+    """Write a run's pair table clustered by the lower customer's grid cell.
 
-    Rows are range-partitioned on (cell_x, cell_y, customer_id) and sorted
-    within each file, so each file spans a narrow band of cells and Parquet
-    statistics let a lookup by cell or customer skip most files.
+    Rows are range-partitioned and sorted along a Z-order curve over the cells,
+    so each file spans a small area and its statistics on both coordinates let a
+    lookup by area skip most files. Lookups by customer use bloom filters.
     """
-    from nearfield.functions import cell_index
-    from nearfield.sources.history import run_partition_path
-
     spark = geo.sparkSession
     points = labelled_points(clean_geo(geo), label_sets(labels))
-    feats = pair_features(radius_pairs(points, radius), run_date).withColumns(
-        {"cell_x": cell_index("east_m", radius), "cell_y": cell_index("north_m", radius)}
-    )
-    path = run_partition_path(_sub(out_root, "clustered_pairs"), run_date)
+    pairs = radius_pairs(points, radius).select(*PAIR_COLUMNS, *NEARBY_POSITION)
+    cell = z_order(cell_index("east_m", radius), cell_index("north_m", radius))
     clustered_write(
-        durable(feats.drop("processing_date", "week_start")),
-        path,
-        ["cell_x", "cell_y", "customer_id"],
+        durable(pairs.withColumn("cell", cell)),
+        run_partition_path(_sub(out_root, "clustered_pairs"), run_date),
+        ["cell", "customer_id"],
         rows_per_file,
         lookup=["customer_id", "nearby_customer_id"],
     )
     return read_run(spark, _sub(out_root, "clustered_pairs"), run_date).select(
-        *PAIR_COLUMNS, "processing_date", "week_start"
+        *PAIR_COLUMNS, "processing_date", "week_start", *NEARBY_POSITION
     )
 
 
+def area_pairs(pairs: DataFrame, min_east: float, max_east: float, min_north: float, max_north: float) -> DataFrame:
+    """Pairs of a clustered pair table with at least one customer in a rectangle, edges included.
+
+    The other customer is no farther away than the pair's distance. So the
+    lower one lies within the greatest stored distance of the rectangle, a
+    condition that skips files on both axes.
+    """
+    reach = (pairs.agg(F.max("distance_m")).first()[0] or 0.0) * (1 + 1e-9) + 1e-6  # distances are rounded
+
+    def within(east: str, north: str, margin: float = 0.0) -> Column:
+        return F.col(east).between(min_east - margin, max_east + margin) & F.col(north).between(min_north - margin, max_north + margin)
+
+    near = pairs.where(F.lit(min_east <= max_east and min_north <= max_north)).where(within("east_m", "north_m", reach))
+    found = near.where(within("east_m", "north_m") | within(*NEARBY_POSITION))
+    return found.select("customer_id", "nearby_customer_id", "east_m", "north_m", *NEARBY_POSITION, "distance_m")
+
+
 def customer_pairs(pairs: DataFrame, customer_ids: Sequence[str]) -> DataFrame:
     """Neighbours of the given customers in a stored pair table, whichever side of a pair they are on.
 

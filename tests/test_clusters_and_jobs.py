@@ -98,12 +98,12 @@ def test_clustered_pair_store_files_cover_narrow_cell_ranges(spark):
         meta = pq.ParquetFile(f).metadata
         if meta.num_rows == 0:
             continue
-        col = meta.schema.names.index("cell_x")
+        col = meta.schema.names.index("cell")
         stats = [meta.row_group(i).column(col).statistics for i in range(meta.num_row_groups)]
         ranges.append((min(s.min for s in stats), max(s.max for s in stats)))
     ranges.sort()
     assert len(ranges) > 1
-    # consecutive files share at most their boundary cell column
+    # consecutive files share at most their boundary cell
     assert all(b[0] >= a[1] for a, b in zip(ranges, ranges[1:]))
 
 

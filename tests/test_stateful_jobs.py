@@ -168,3 +168,18 @@ def test_empty_and_missing_communes_stay_apart(spark, tmp_path):
     rows = [(c, k, 2, n, 1.0, 1.0, None, run, monday) for c, k, n in (("a", "", 3), ("b", None, 2), ("c", "7", 1))]
     got = jobs.curated_summary_job(spark.createDataFrame(rows, SUMMARY_SCHEMA), "2025-02-17", str(tmp_path)).collect()
     assert [(r.comuna, r.proximity_events) for r in got] == [("", 3), (None, 2), ("7", 1)]
+
+
+def test_an_area_lookup_reads_few_files(spark, tmp_path):
+    size, far = 16, 100.0  # couples 5 m apart on a square grid
+    places = [(f"{x:02}{y:02}{i}", 500_000 + far * x + 5 * i, 6_000_000 + far * y) for x in range(size) for y in range(size) for i in (0, 1)]
+    geo = [(c, "k", e, n, dt.date(2025, 3, 3), _at(3), 1) for c, e, n in places]
+    labels = [(c, 2, dt.date(2025, 3, 3), _at(3), 1) for c, _, _ in places]
+    feeds = spark.createDataFrame(geo, GEO_SCHEMA), spark.createDataFrame(labels, LABEL_SCHEMA)
+    pairs = jobs.clustered_pair_store(*feeds, "2025-03-03", str(tmp_path), rows_per_file=size)
+    east, north = 500_000 + 3 * far, 6_000_000 + 5 * far
+    found = jobs.area_pairs(pairs, east + 5, east + far, north, north)  # its west edge runs through a higher customer
+    assert sorted(r.customer_id for r in found.collect()) == ["03050", "04050"]
+    assert jobs.area_pairs(pairs, east + far, east, north, north).count() == 0
+    files = pairs.groupBy(F.input_file_name()).agg(*[f(c) for c in ("east_m", "north_m") for f in (F.min, F.max)]).collect()
+    assert len(files) >= 12 and sum(r[2] - r[1] < far * size / 2 and r[4] - r[3] < far * size / 2 for r in files) >= len(files) * 0.8
