@@ -12,12 +12,13 @@ from __future__ import annotations
 import re
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearfield.sources.tables import read_table
 
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 # Kinds in the order in which equal starts are listed. Each has a pattern, the
 # group whose length counts and the least length of that group.
@@ -25,10 +26,10 @@ RULES = (
     ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 8),
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     ("hex", re.compile(r"[0-9a-f]{32,}"), 0, 32),
-    ("private_key", re.compile(r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]{1,20000}-----END [A-Z ]{0,30}PRIVATE KEY-----"), 0, 1),
+    ("private_key", re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:[^-]|-(?!----))++-----END (?:[A-Z]+ )*PRIVATE KEY-----"), 0, 1),
     ("jwt", re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"), 0, 1),
     ("service_token", re.compile(r"(?:gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20,}|glpat-[A-Za-z0-9_-]{20,})"), 0, 1),
-    ("url_login", re.compile(r"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@[A-Za-z0-9.-]+"), 0, 1),
+    ("url_login", re.compile(r"://[^\s/:@]++:[^\s/:@]{3,}+@[A-Za-z0-9.-]+"), 0, 1),
 )
 BASE_KINDS = ("assign", "access", "hex")
 # An assignment can match only where one of these stands, in either case.
@@ -91,15 +92,37 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text")
     names = [part.split()[0] for part in FINDINGS.split(", ")]
     keep = [c for c in versions.columns if c not in (text, "blob_id", *names)]
     found = ledger.where((F.col("rules_version") == RULES_VERSION) & (F.col("spans") != "")).select("blob_id", *names)
+    found = found.dropDuplicates(["blob_id"])  # two runs at once may both have scanned a content
     joined = versions.select(*keep, blob_id(text).alias("blob_id")).join(found, "blob_id", "left")
     filled = [F.coalesce(F.col(n), F.lit(0 if n.startswith("n_") else "")).alias(n) for n in names]
     return joined.select(*keep, "blob_id", *filled)
 
 
+def update_ledger(versions: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """Scan what the ledger stored at ``path`` doesn't cover yet, add it there, and return the whole ledger."""
+    spark = versions.sparkSession
+    stored = spark.read.schema(f"blob_id string, rules_version int, {FINDINGS}")
+    try:
+        ledger = stored.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None
+    scan_unseen(versions, ledger, text).write.mode("append").parquet(path)
+    return stored.parquet(path)
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in every document: counts and digest of the base kinds, and all spans."""
+    """Secrets in every document: counts and digest of the base kinds, and all spans.
+
+    The ledger lies in the session's shared folder, so a later run scans only
+    contents that no earlier one has seen.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    found = findings_by_path(docs, scan_unseen(docs))
+    found = findings_by_path(docs, update_ledger(docs, f"{shared.rstrip('/')}/secret-ledger"))
     return found.select(
         "doc_id",
         "n_assign",
