@@ -118,11 +118,11 @@ def neighbor_summary(pairs: DataFrame, run_date: str, with_max: bool = False) ->
     Pairs are aggregated per customer first (partial aggregates), and only
     then exploded over the customer's own event array, so the explode runs
     on one row per customer instead of one per pair. Customers that are
-    never the lower ID of a pair have no row.
+    never the lower ID of a pair have no row. A customer's commune and events
+    are the same in all its pairs. They are grouping keys because aggregates of
+    strings or arrays would sort all pairs first.
     """
-    per_customer = pairs.groupBy("customer_id").agg(
-        F.any_value("comuna").alias("comuna"),
-        F.any_value("customer_events").alias("events"),
+    per_customer = pairs.groupBy("customer_id", "comuna", F.col("customer_events").alias("events")).agg(
         F.count(F.lit(1)).alias("nearby_count"),
         F.avg("distance_m").alias("avg_d"),
         F.min("distance_m").alias("min_d"),

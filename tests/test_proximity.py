@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from nearfield.operators import cleaning, features
@@ -86,3 +87,10 @@ def test_nearest_and_top3(spark):
     top = features.top_neighbors(pairs, 3).where(F.col("customer_id") == "A").orderBy("rank").collect()
     assert [r.neighbour_id for r in top] == ["D", "E", "B"]
     assert math.isclose(top[1].distance_m, math.sqrt(2))
+
+
+@pytest.mark.parametrize("summary", [lambda p: features.neighbor_summary(p, "2025-03-30")])
+def test_summaries_do_not_sort_the_pairs(spark, summary):
+    pairs = spark.createDataFrame([], "customer_id string, comuna string, customer_events array<int>, nearby_customer_id string, nearby_comuna string, nearby_events array<int>, distance_m double")
+    plan = summary(pairs.repartition(2))._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
