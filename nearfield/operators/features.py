@@ -163,9 +163,9 @@ def _both_orientations(pairs: DataFrame) -> DataFrame:
 
 def neighbor_summary_symmetric(pairs: DataFrame) -> DataFrame:
     """Per customer and own event type, all neighbours, each pair credited to both."""
-    per_customer = _both_orientations(pairs).groupBy("me").agg(
-        F.any_value("my_comuna").alias("comuna"),
-        F.any_value("my_events").alias("events"),
+    # Grouped by commune and events as in ``neighbor_summary``.
+    keys = ("me", F.col("my_comuna").alias("comuna"), F.col("my_events").alias("events"))
+    per_customer = _both_orientations(pairs).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("nearby_count"),
         F.avg("distance_m").alias("avg_distance_m"),
         F.min("distance_m").alias("min_distance_m"),

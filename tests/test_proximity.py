@@ -89,7 +89,7 @@ def test_nearest_and_top3(spark):
     assert math.isclose(top[1].distance_m, math.sqrt(2))
 
 
-@pytest.mark.parametrize("summary", [lambda p: features.neighbor_summary(p, "2025-03-30")])
+@pytest.mark.parametrize("summary", [lambda p: features.neighbor_summary(p, "2025-03-30"), features.neighbor_summary_symmetric])
 def test_summaries_do_not_sort_the_pairs(spark, summary):
     pairs = spark.createDataFrame([], "customer_id string, comuna string, customer_events array<int>, nearby_customer_id string, nearby_comuna string, nearby_events array<int>, distance_m double")
     plan = summary(pairs.repartition(2))._jdf.queryExecution().sparkPlan().toString()
