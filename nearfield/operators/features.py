@@ -59,6 +59,10 @@ def radius_pairs(
         carry=("comuna", "events"),
         metric=metric,
     )
+    return _named_pairs(p)
+
+
+def _named_pairs(p: DataFrame) -> DataFrame:
     return p.select(
         F.col("id_a").alias("customer_id"),
         F.col("x_a").alias("east_m"),
@@ -248,6 +252,26 @@ def events_within_radius(
     )
 
 
+def close_pairs(points: DataFrame, k: int, radius: float = DEFAULT_RADIUS) -> tuple[DataFrame, DataFrame]:
+    """The pairs that hold every customer's ``k`` nearest neighbours, and each customer's number of neighbours.
+
+    Ranking all pairs would sort them, and in a crowded place their number grows
+    with the square of its customers. So a first join only keeps, per customer,
+    the least distance to each of several parts of its neighbours. The ``k``-th
+    least of these bounds what the second join returns.
+    """
+    points = durable(points)
+    parts = 1 if k == 1 else 4 * k
+    least = _both_orientations(radius_pairs(points, radius)).groupBy("me", F.pmod(F.xxhash64("other"), F.lit(parts)).alias("part")).agg(
+        F.min("distance_m").alias("least"), F.count(F.lit(1)).alias("n")
+    )
+    reach = F.coalesce(F.get(F.array_sort(F.collect_list("least")), F.lit(k - 1)), F.lit(float(radius)))
+    bounds = durable(least.groupBy(F.col("me").alias("ID")).agg(reach.alias("reach"), F.sum("n").alias("neighbours")))
+    pairs = radius_join(points.join(bounds.select("ID", "reach"), "ID"), radius=radius, carry=("comuna", "events", "reach"))
+    near = _named_pairs(pairs.where(F.col("distance") <= F.greatest("reach_a", "reach_b")))
+    return near, bounds.select(F.col("ID").alias("customer_id"), "neighbours")
+
+
 def event_colocation(pairs: DataFrame) -> DataFrame:
     """How often event types meet within the radius, per unordered type pair.
 

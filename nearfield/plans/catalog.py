@@ -316,7 +316,7 @@ def nearest_labelled_neighbor(spark: SparkSession, root: str) -> DataFrame:
 
 def top3_neighbors(spark: SparkSession, root: str) -> DataFrame:
     """Each labelled customer's three closest labelled neighbours within 50 m."""
-    return fea.top_neighbors(_pairs(spark, root), 3)
+    return fea.top_neighbors(fea.close_pairs(_points(spark, root), 3)[0], 3)
 
 
 def hot_cells_topk(spark: SparkSession, root: str) -> DataFrame:

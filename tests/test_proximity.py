@@ -1,6 +1,7 @@
 """The proximity core on a hand-checkable example, and its laws."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +95,16 @@ def test_summaries_do_not_sort_the_pairs(spark, summary):
     pairs = spark.createDataFrame([], "customer_id string, comuna string, customer_events array<int>, nearby_customer_id string, nearby_comuna string, nearby_events array<int>, distance_m double")
     plan = summary(pairs.repartition(2))._jdf.queryExecution().sparkPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_close_pairs_hold_the_nearest_neighbours_and_few_others(spark, k):
+    rng = random.Random(k)
+    rows = [(f"c{i:03}", "x", 10.0 * rng.randrange(4), rng.random() * 30, [1]) for i in range(200)] + [("far", "x", 900.0, 0.0, [2]), ("near", "x", 910.0, 0.0, [2])]
+    points = spark.createDataFrame(rows, "ID string, comuna string, east double, north double, events array<int>")
+    pairs = features.radius_pairs(points)
+    close, counts = features.close_pairs(points, k)
+    assert sorted(features.top_neighbors(close, k).collect()) == sorted(features.top_neighbors(pairs, k).collect())
+    expected = {(r.customer_id, r.neighbours) for r in features.nearest_labelled_neighbor(pairs).collect()}
+    assert {tuple(r) for r in counts.collect()} == expected
+    assert close.count() < pairs.count() / 5
