@@ -311,7 +311,9 @@ def pair_volume_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_labelled_neighbor(spark: SparkSession, root: str) -> DataFrame:
     """Each labelled customer's closest labelled neighbour within 50 m."""
-    return fea.nearest_labelled_neighbor(_pairs(spark, root))
+    pairs, counts = fea.close_pairs(_points(spark, root), 1)
+    nearest = fea.nearest_labelled_neighbor(pairs).drop("neighbours")
+    return nearest.join(counts, "customer_id")
 
 
 def top3_neighbors(spark: SparkSession, root: str) -> DataFrame:
