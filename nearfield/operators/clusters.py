@@ -15,9 +15,13 @@ cutting the lineage so that a lost executor recomputes one round only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearfield.functions import DEFAULT_RADIUS, cell_index, finite
+from nearfield.functions.columns import z_order
+from nearfield.operators.spatial import durable, radius_join
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
@@ -102,3 +106,29 @@ def proximity_clusters(pairs: DataFrame, checkpoint_root: str | None = None) ->
             "cluster_pairs",
         )
     )
+
+
+def point_clusters(points: DataFrame, radius: float = DEFAULT_RADIUS, checkpoint_root: str | None = None) -> DataFrame:
+    """``proximity_clusters`` of the points' pairs within ``radius``, without storing the pairs.
+
+    All points of a cell whose diagonal is below ``radius`` are neighbours. So it
+    is enough to link cells, and to count the pairs between each two of them.
+    """
+    spark = points.sparkSession
+    if checkpoint_root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root)
+    side = radius / 2**0.5 * (1 - 1e-9)
+
+    def cell(x: str, y: str) -> Column:
+        return z_order(cell_index(x, side), cell_index(y, side))
+
+    points = durable(points.where(F.col("ID").isNotNull() & finite("east") & finite("north")).select("ID", "east", "north"))
+    pairs = radius_join(points, radius=radius)
+    links = _checkpoint(pairs.groupBy(cell("x_a", "y_a").alias("a"), cell("x_b", "y_b").alias("b")).agg(F.count(F.lit(1)).alias("n")))
+    roots = component_labels(links, "a", "b")
+    cells = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(roots, "node", "left")
+    cells = _checkpoint(cells.select("node", F.coalesce("root", "node").alias("root")))
+    nodes = points.select("ID", cell("east", "north").alias("node")).join(cells, "node")
+    sizes = nodes.groupBy("root").agg(F.min("ID").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    counts = links.withColumnRenamed("a", "node").join(cells, "node").groupBy("root").agg(F.sum("n").alias("cluster_pairs"))
+    return nodes.join(sizes, "root").join(counts, "root").select(F.col("ID").alias("customer_id"), "cluster_id", "cluster_size", "cluster_pairs")

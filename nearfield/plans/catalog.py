@@ -353,9 +353,9 @@ def pair_persistence(spark: SparkSession, root: str) -> DataFrame:
 
 def proximity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Connected groups of labelled customers linked by pairs within 50 m."""
-    from nearfield.operators.clusters import proximity_clusters as pc
+    from nearfield.operators.clusters import point_clusters
 
-    return pc(spa.durable(_pairs(spark, root)), work_root(spark))
+    return point_clusters(_points(spark, root), checkpoint_root=work_root(spark))
 
 
 # --- profiling ------------------------------------------------------------

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from nearfield.operators import cleaning, features
+from nearfield.operators import cleaning, clusters, features
 from tests.fixtures import geo_df, labels_df
 
 
@@ -108,3 +108,11 @@ def test_close_pairs_hold_the_nearest_neighbours_and_few_others(spark, k):
     expected = {(r.customer_id, r.neighbours) for r in features.nearest_labelled_neighbor(pairs).collect()}
     assert {tuple(r) for r in counts.collect()} == expected
     assert close.count() < pairs.count() / 5
+
+
+def test_point_clusters_equal_those_of_the_pairs(spark):
+    rng = random.Random(5)
+    rows = [(f"c{i:03}", None, rng.random() * 900, rng.random() * 900, [1]) for i in range(150)] + [(f"d{i}", None, 5000.0 + i, 0.0, [1]) for i in range(9)]
+    points = spark.createDataFrame(rows, "ID string, comuna string, east double, north double, events array<int>")
+    expected = clusters.proximity_clusters(features.radius_pairs(points)).collect()
+    assert sorted(clusters.point_clusters(points).collect()) == sorted(expected)
